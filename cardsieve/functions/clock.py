@@ -8,15 +8,16 @@ MICROS_PER_HOUR = 3_600 * MICROS_PER_SECOND
 MICROS_PER_DAY = 24 * MICROS_PER_HOUR
 
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_MICROSECOND = "INTERVAL '0.000001' SECOND"
 
 
 def to_micros(time: Column) -> Column:
     """Microseconds on the wall clock since the start of 1970."""
-    return ((time - F.expr(_EPOCH)).cast("decimal(19,6)") * MICROS_PER_SECOND).cast("bigint")
+    return F.call_function("div", time - F.expr(_EPOCH), F.expr(_MICROSECOND))
 
 
 def from_micros(micros: Column) -> Column:
-    return F.expr(_EPOCH) + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return F.expr(_EPOCH) + F.expr(_MICROSECOND) * micros
 
 
 def to_event_time(time: Column) -> Column:

@@ -67,7 +67,8 @@ class Boosting:
     seed: int = DEFAULT_SEED
 
     def within(self, budget: Budget) -> Boosting:
-        return replace(self, rounds=_at_most(self.rounds, budget.rounds), max_depth=_at_most(self.max_depth, budget.depth))
+        rounds, depth = _at_most(self.rounds, budget.rounds), _at_most(self.max_depth, budget.depth)
+        return replace(self, rounds=rounds, max_depth=depth)
 
     def fit(self, train: TrainingRows, validation: DataFrame) -> Fit:
         weighted = train.matrix.withColumn("weight", F.when(F.col(LABEL) == 1, train.fraud_weight).otherwise(1.0))
@@ -108,7 +109,8 @@ class Forest:
     seed: int = DEFAULT_SEED
 
     def within(self, budget: Budget) -> Forest:
-        return replace(self, trees=_at_most(self.trees, budget.trees), max_depth=_at_most(self.max_depth, budget.depth))
+        trees, depth = _at_most(self.trees, budget.trees), _at_most(self.max_depth, budget.depth)
+        return replace(self, trees=trees, max_depth=depth)
 
     def fit(self, train: TrainingRows, validation: DataFrame) -> Fit:
         forest = RandomForestClassifier(

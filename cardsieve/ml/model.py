@@ -11,7 +11,6 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import ClassificationModel, LogisticRegressionModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardsieve.functions.verdicts import FALLBACK_THRESHOLD
 from cardsieve.ml.preprocessor import Preprocessor

@@ -210,5 +210,7 @@ def _vector_size(size: int) -> dict:
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     """No SQL function builds a sparse vector, but `from_json` reads one from its storage form (type 0)."""
-    stored = F.struct(F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values"))
+    stored = F.struct(
+        F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    )
     return F.from_json(F.to_json(F.array(stored)), ArrayType(VectorUDT()))[0]

@@ -150,8 +150,8 @@ class Levels:
 
         # Fewer levels than there are tasks can each hold more than one task's share of the rows.
         share_of_tasks = F.ceil(F.col("n_rows") / self.n_rows * task_count(rows.sparkSession))
-        own = self.table.where(F.col("column_name") == column)
-        hot = F.broadcast(own.select(F.col("level").alias("_level"), share_of_tasks.alias("_salts")).where("_salts > 1"))
+        oversized = self.table.where((F.col("column_name") == column) & (share_of_tasks > 1))
+        hot = F.broadcast(oversized.select(F.col("level").alias("_level"), share_of_tasks.alias("_salts")))
         salts = F.coalesce("_salts", F.lit(1))
         salted = keyed.join(hot, "_level", "left").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), salts))
         copies = entries.join(hot, "_level", "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from cardsieve.functions.constants import literal_array
 from cardsieve.session import task_count
+from cardsieve.sources.tables import small_table
 
 SEGMENT = "_segment"
 
@@ -66,14 +67,18 @@ class Segments:
 
     def of(self, *key: Column | str) -> Column:
         """The segment of a key, by binary search. For a leading part of a key: the last one it reaches."""
-        cuts = literal_array(self.cuts, self.key_type[: len(key)].simpleString())
-        steps = [2**power for power in reversed(range(max(len(self.cuts).bit_length(), 1)))]
-        wanted = _key(key)
-        return F.aggregate(
-            F.lit(steps),
-            F.lit(0),
-            lambda passed, step: F.when(F.get(cuts, passed + step - 1) <= wanted, passed + step).otherwise(passed),
-        )
+        cut_type = self.key_type[: len(key)].simpleString()
+        cuts = literal_array(self.cuts, cut_type)
+        steps = literal_array([2**power for power in reversed(range(len(self.cuts).bit_length()))], "int")
+
+        def search(wanted: Column) -> Column:
+            def advance(passed: Column, step: Column) -> Column:
+                return F.when(F.get(cuts, passed + step - 1) <= wanted, passed + step).otherwise(passed)
+
+            return F.aggregate(steps, F.lit(0), advance)
+
+        # As the argument of a lambda, the key is built once per row and not once per step.
+        return F.transform(F.array(_key(key).cast(cut_type)), search)[0]
 
 
 def running_totals(
@@ -136,6 +141,17 @@ def add_rank(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     return number_rows(frame, order, name).withColumn(name, (F.col(name) + 1).cast("int"))
 
 
+def rank_listed(results: DataFrame, key: str, listed: Sequence[str], merit: Column, name: str) -> DataFrame:
+    """One row for each of a short list of keys, ranked from 1 by falling `merit`, nulls last, ties by key.
+
+    A key that `results` lacks gets nulls.
+    """
+    keys = small_table(results.sparkSession, [{key: value} for value in listed], f"{key} string")
+    entry = F.struct(F.coalesce(-merit, F.lit(math.inf)), F.col(key), F.struct(*results.columns).alias("row"))
+    ordered = keys.join(results, key, "left").agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    return ordered.select(F.posexplode("entries")).select("col.row.*", (F.col("pos") + 1).alias(name))
+
+
 def _segmented(
     frame: DataFrame, by: Sequence[str], order: Sequence[Column]
 ) -> tuple[DataFrame, list[str], Segments]:

@@ -70,7 +70,9 @@ def compare_smoothings(
     areas = Ranking(counts, ["column_name", "smoothing"]).areas()
 
     # The built-in median keeps one entry per distinct count, and n rows allow only sqrt(2n) of those.
-    per_level = evidence.groupBy("column_name", "level").agg(F.sum("n_rows").alias("rows"), F.sum("n_fraud").alias("fraud"))
+    per_level = evidence.groupBy("column_name", "level").agg(
+        F.sum("n_rows").alias("rows"), F.sum("n_fraud").alias("fraud")
+    )
     typical = per_level.groupBy("column_name").agg(
         F.median("rows").alias("median_rows_per_level"), F.median("fraud").alias("median_fraud_per_level")
     )

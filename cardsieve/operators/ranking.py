@@ -11,7 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.numeric import is_probability, ratio_or_zero, sum_or_zero
+from cardsieve.functions.numeric import is_probability, ratio_or_zero, sum_or_zero, varies
 from cardsieve.names import LABEL
 from cardsieve.operators.ordering import running_totals
 from cardsieve.sources.scratch import materialize
@@ -159,7 +159,9 @@ def estimate_areas(scores: DataFrame, by: Sequence[str]) -> DataFrame:
     log_odds = F.log(probability) - F.log1p(-probability)
     at_either_end = F.signum(probability - 0.5) * float("inf")
     bins = scores.groupBy(*by, F.coalesce(F.rint(log_odds * BINS_PER_LOG_ODDS), at_either_end).alias("bin")).agg(
-        F.sum(LABEL).alias("frauds"), F.sum(1 - F.col(LABEL)).alias("legit"), (F.min(probability) < F.max(probability)).alias("mixed")
+        F.sum(LABEL).alias("frauds"),
+        F.sum(1 - F.col(LABEL)).alias("legit"),
+        varies(probability).alias("mixed"),
     )
     so_far = Window.partitionBy(*by).orderBy(F.desc("bin"))
     points = bins.withColumns({"tp": F.sum("frauds").over(so_far), "fp": F.sum("legit").over(so_far)})

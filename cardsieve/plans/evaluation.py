@@ -118,7 +118,8 @@ def _votes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[voting.M
     results = evaluate_models(spark, data_dir, models=voting.TREE_MODELS).select("model", "threshold", "pr_auc")
     found = {row.model: voting.Member(*row) for row in results.collect()}
     members = [found.get(name, voting.Member(name)) for name in voting.TREE_MODELS]
-    votes = voting.add_votes(voting.line_up(in_split(read_table(spark, data_dir, "model_scores"), VALIDATION), members), members)
+    logged = in_split(read_table(spark, data_dir, "model_scores"), VALIDATION)
+    votes = voting.add_votes(voting.line_up(logged, members), members)
     return votes.select("trans_num", LABEL, "votes", *voting.VOTINGS.values()), members
 
 

@@ -1,21 +1,16 @@
 """Row and card-history features, and what they say about fraud."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cardsieve.functions.features import add_row_features
-from cardsieve.functions.numeric import snap
-from cardsieve.names import BOTH_FILES, CARD, HISTORY_FEATURES, LABEL, ROW_FEATURES, ROW_KEY, TIME, TRAIN
+from cardsieve.names import BOTH_FILES, CARD, HISTORY_FEATURES, ROW_FEATURES, ROW_KEY, TIME, TRAIN
 from cardsieve.operators.card_events import HISTORY_INPUTS
 from cardsieve.operators.card_state import CardStateTable
 from cardsieve.operators.history import add_card_history
-from cardsieve.operators.ordering import add_rank
-from cardsieve.operators.ranking import Ranking
-from cardsieve.operators.risk_factors import compare_classes_by_category
+from cardsieve.operators.risk_factors import compare_classes_by_category, rank_features_by_signal
 from cardsieve.operators.splits import add_time_gaps, file_order, in_split, split_on_time
 from cardsieve.plans.inputs import clean_files
-from cardsieve.sources.scratch import materialize, output_folder
-from cardsieve.sources.tables import small_table
+from cardsieve.sources.scratch import output_folder
 
 
 def row_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +44,8 @@ def category_history_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_signal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC-AUC of each of the twenty features on its own, ranked by distance from chance."""
-    features = [*ROW_FEATURES, *HISTORY_FEATURES]
     history = add_card_history(split_on_time(clean_files(spark, data_dir)), file_order())
-    values = add_row_features(in_split(history, TRAIN)).unpivot(LABEL, features, "feature", "value")
-    areas = Ranking.of(values.withColumn("value", snap(F.col("value"), 9)), ["feature"], "value").areas()
-
-    listed = small_table(spark, [{"feature": name} for name in features], "feature string")
-    signals = listed.join(areas, "feature", "left").select("feature", F.zeroifnull("n_rows").alias("n_rows"), "roc_auc")
-    strength = F.coalesce(snap(F.abs(F.col("roc_auc") - 0.5), 14), F.lit(-1.0))
-    return add_rank(materialize(signals), [-strength, F.col("feature")], "signal_rank")
+    return rank_features_by_signal(add_row_features(in_split(history, TRAIN)), ROW_FEATURES + HISTORY_FEATURES)
 
 
 def card_state_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

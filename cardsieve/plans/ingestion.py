@@ -72,7 +72,8 @@ def sample_transactions(
 
     def sample_one(source: str) -> DataFrame:
         drawn = sample_exactly(read_table(spark, data_dir, source), share, seed)
-        written = out.write_table(f"{source}.parquet", drawn.orderBy(parse_time(F.col(TIME)).asc_nulls_last(), "row_id"))
+        in_time_order = drawn.orderBy(parse_time(F.col(TIME)).asc_nulls_last(), "row_id")
+        written = out.write_table(f"{source}.parquet", in_time_order)
         return written.select(F.lit(source).alias("source"), "row_id", TIME, CARD, "trans_num", LABEL)
 
     return union_all(concurrently(spark, sample_one, BOTH_FILES))

@@ -100,7 +100,8 @@ def early_stopping_curve(
     ModelStore(output_folder(spark, out_dir) / "models" / model.name).publish(model)
     curve = model.metadata["validation_curve"]
     shared = {"round_limit": candidate.learner.rounds, "n_valid_rows": model.validation["n_rows"]}
-    records = [{**point, **shared, "is_best": point["boost_round"] == curve[-1]["best_round_so_far"]} for point in curve]
+    best = curve[-1]["best_round_so_far"]
+    records = [{**point, **shared, "is_best": point["boost_round"] == best} for point in curve]
     return result_table(
         spark, records, ["boost_round", "round_limit", "n_valid_rows", "pr_auc", "best_round_so_far", "is_best"]
     )
@@ -111,7 +112,7 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = load_dataset(spark, data_dir, ONLY_TRAINING_FILE)
     terms = []
     if dataset.counts[TRAIN].fraud and dataset.counts[TRAIN].legit:
-        model = train(Candidate("linear", Logistic(max_iterations=2000, tolerance=1e-8)), dataset)
+        model = train(Candidate("linear", Logistic(max_iterations=2000, tolerance=1e-6)), dataset)
         linear, objective = model.classifier, _penalised_log_loss(model, dataset)
         weights = [(linear.intercept, None), *zip(linear.coefficients.toArray(), model.importances())]
         has_weights = linear.coefficients.numNonzeros() > 0

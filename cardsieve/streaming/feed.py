@@ -1,4 +1,4 @@
-"""The live feed repeats and delays deliveries. These queries pass each transaction on once, and account for the rest."""
+"""Passing each transaction of the live feed on once, and accounting for its repeated and late deliveries."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

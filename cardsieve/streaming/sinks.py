@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.scratch import cached
+from cardsieve.sources.tables import small_table
 from cardsieve.sources.versions import Versions
 
 
@@ -50,7 +51,7 @@ class KeyedTable:
     def read(self) -> DataFrame:
         latest = self._snapshots.latest()
         if latest is None:
-            return self._folder.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self._schema])
+            return small_table(self._folder.spark, [], self._schema.toDDL())
         return latest.read_table("rows", self._schema)
 
 
