@@ -66,7 +66,7 @@ def _reading(default: Any) -> dict[str, Any]:
     if isinstance(default, bool):
         return {"action": argparse.BooleanOptionalAction, **shown}
     if isinstance(default, Budget):
-        return {"type": parse_budget, "help": f"{parse_budget.__doc__} Default: quick"}
+        return {"type": parse_budget, "help": f"{parse_budget.__doc__} Default: %(default)s"}
     if isinstance(default, tuple):
         return {"type": type(default[0]), "nargs": "+", **shown}
     return {} if default is None else {"type": type(default), **shown}

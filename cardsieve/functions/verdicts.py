@@ -1,5 +1,7 @@
 """What an analyst sees of a score: the verdict, a risk band and plain reasons."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,19 +38,40 @@ def reasons(probability: Column) -> Column:
 
     The rules restate known risk factors; they do not interpret the model.
     """
+    return F.concat_ws(",", *_reason_slots(probability, F.lit))
+
+
+def reasons_in_words(probability: Column) -> Column:
+    """The same reasons as sentences that quote the row's own figures."""
+    sentences = {
+        "night": F.lit("It was made at night, between 22:00 and 04:00."),
+        "high_amount": F.format_string("The amount of $%s is unusually high.", F.format_number("amt", 2)),
+        "far_from_merchant": F.format_string("The merchant is %s km from home.", F.format_number("distance_km", 0)),
+        "round_amount": F.lit("The amount is a round number of dollars."),
+        "under_25": F.lit("The cardholder is younger than 25."),
+        "risky_category": F.format_string("Fraud is especially common in the category %s.", "category"),
+        "no_single_factor": F.lit("No single factor stands out."),
+        "nothing_unusual": F.lit("The score is low."),
+    }
+    return F.concat_ws(" ", *_reason_slots(probability, sentences.get))
+
+
+def _reason_slots(probability: Column, spell: Callable[[str], Column]) -> list[Column]:
+    """The list of reasons, with nulls for those that do not apply. A low score keeps only its first finding."""
     amount = finite_or_null(F.col("amt"))
-    findings = [
-        F.when(F.col("is_night") == 1, "night"),
-        F.when(amount > HIGH_AMOUNT, "high_amount"),
-        F.when(F.col("distance_km") > FAR_KM, "far_from_merchant"),
-        F.when((F.col("amt_is_round") == 1) & (amount >= ROUND_AMOUNT_FROM), "round_amount"),
-        F.when(F.col("age") < YOUNG_BELOW, "under_25"),
-        F.when(F.col("category").isin(*RISKY_CATEGORIES), "risky_category"),
+    rules = {
+        "night": F.col("is_night") == 1,
+        "high_amount": amount > HIGH_AMOUNT,
+        "far_from_merchant": F.col("distance_km") > FAR_KM,
+        "round_amount": (F.col("amt_is_round") == 1) & (amount >= ROUND_AMOUNT_FROM),
+        "under_25": F.col("age") < YOUNG_BELOW,
+        "risky_category": F.col("category").isin(*RISKY_CATEGORIES),
+    }
+    findings = [F.when(applies, spell(code)) for code, applies in rules.items()]
+    first, is_low = F.coalesce(*findings), probability < UNREMARKABLE_BELOW
+    return [
+        F.when(is_low, spell("nothing_unusual")),
+        F.when(is_low, first),
+        *[F.when(~is_low, finding) for finding in findings],
+        F.when(first.isNull(), spell("no_single_factor")),
     ]
-    first, nothing = F.coalesce(*findings), F.lit("no_single_factor")
-    reassurance = F.concat(F.lit("nothing_unusual,"), F.coalesce(first, nothing))
-    return (
-        F.when(probability < UNREMARKABLE_BELOW, reassurance)
-        .when(first.isNull(), nothing)
-        .otherwise(F.concat_ws(",", *findings))
-    )

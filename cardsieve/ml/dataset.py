@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from cardsieve.ml.preprocessor import DEFAULT_SCHEME, FEATURES, Preprocessor
 from cardsieve.names import LABEL, ROW_FEATURES, ROW_KEY, SPLITS, TEST, TIME, TRAIN, VALIDATION
 from cardsieve.operators.resampling import ClassCounts
-from cardsieve.operators.splits import in_split
+from cardsieve.operators.splits import in_split, start_of_last
 from cardsieve.sources.scratch import materialize
 
 ROW_IDENTITY = (*ROW_KEY, "split", LABEL)
+STOPPING = "stopping"
 
 
 def encode_splits(
@@ -43,9 +44,14 @@ class Dataset:
     def build(cls, featured: DataFrame, scheme: str = DEFAULT_SCHEME, numeric: Sequence[str] = ROW_FEATURES) -> Dataset:
         preprocessor, encoded = encode_splits(featured, scheme, numeric)
         stored = materialize(encoded)
-        found = stored.groupBy("split").agg(*ClassCounts.aggregates()).collect()
-        counts = dict.fromkeys(SPLITS, ClassCounts()) | {split: ClassCounts(*own) for split, *own in found}
-        return cls(preprocessor, stored, counts)
+        return cls(preprocessor, stored, _count_splits(stored))
+
+    def with_stopping_slice(self, share: float) -> Dataset:
+        """Set the last `share` of the train split aside for early stopping, which then never sees validation."""
+        is_train = F.col("split") == TRAIN
+        is_late = F.col(TIME) >= start_of_last(self.rows(TRAIN), share)
+        divided = self.encoded.withColumn("split", F.when(is_train & is_late, STOPPING).otherwise(F.col("split")))
+        return replace(self, encoded=divided, counts=_count_splits(divided))
 
     def with_scheme(self, scheme: str) -> Dataset:
         """The same rows under a scheme that has the same blocks or fewer."""
@@ -62,3 +68,11 @@ class Dataset:
 
     def matrix(self, *splits: str) -> DataFrame:
         return self.preprocessor.assemble(self.rows(*splits)).select(*ROW_IDENTITY, FEATURES)
+
+    def stopping_matrix(self) -> DataFrame:
+        return self.matrix(STOPPING if STOPPING in self.counts else VALIDATION)
+
+
+def _count_splits(rows: DataFrame) -> dict[str, ClassCounts]:
+    found = rows.groupBy("split").agg(*ClassCounts.aggregates()).collect()
+    return dict.fromkeys(SPLITS, ClassCounts()) | {split: ClassCounts(*counts) for split, *counts in found}

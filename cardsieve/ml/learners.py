@@ -28,13 +28,17 @@ class Budget:
     """Upper limits on model size for one run; None leaves a setting as it is."""
 
     rounds: int | None = None
-    trees: int | None = None
     depth: int | None = None
+    forest_trees: int | None = None
+    forest_depth: int | None = None
 
 
-FULL = Budget()
 # MLlib runs one Spark job per level of every boosted tree, so full-size fits take long even on little data.
-QUICK = Budget(rounds=10, trees=100)
+# With few rounds the first tree dominates, and a shallow one overfits less.
+FULL = Budget()
+QUICK = Budget(rounds=12, depth=5, forest_trees=100)
+# For comparing settings, of which depth is one.
+FEW_ROUNDS = Budget(rounds=10)
 
 
 @dataclass(frozen=True)
@@ -109,7 +113,7 @@ class Forest:
     seed: int = DEFAULT_SEED
 
     def within(self, budget: Budget) -> Forest:
-        trees, depth = _at_most(self.trees, budget.trees), _at_most(self.max_depth, budget.depth)
+        trees, depth = _at_most(self.trees, budget.forest_trees), _at_most(self.max_depth, budget.forest_depth)
         return replace(self, trees=trees, max_depth=depth)
 
     def fit(self, train: TrainingRows, validation: DataFrame) -> Fit:

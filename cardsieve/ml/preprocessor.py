@@ -42,7 +42,7 @@ class Preprocessor:
     """`encode` gives a matrix row as plain columns, and `assemble` packs those into a sparse vector."""
 
     scheme: str
-    scales: Mapping[str, Sequence[float]]
+    scales: Mapping[str, Sequence[float | None]]
     levels: Levels
     smoothing: float = SMOOTHING
     kept_slots: Sequence[int] | None = None
@@ -200,7 +200,7 @@ def _blocks_of(scheme: str) -> tuple[str, ...]:
 def _centre_and_scale(value: Column) -> Column:
     """Mean and population standard deviation. A constant column is centred on itself and divided by 1."""
     return F.when(varies(value), F.array(F.avg(value), F.stddev_pop(value))).otherwise(
-        F.array(F.zeroifnull(F.min(value)), F.lit(1.0))
+        F.array(F.min(value), F.lit(1.0))
     )
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 from time import perf_counter
 from typing import Any
@@ -19,7 +19,7 @@ from cardsieve.names import LABEL, TRAIN, VALIDATION
 from cardsieve.operators.neighbours import EXACT
 from cardsieve.operators.ranking import METRICS, Ranking
 from cardsieve.operators.resampling import ClassCounts, synthesize_frauds, undersample
-from cardsieve.session import concurrently, task_count
+from cardsieve.session import MAX_CONCURRENT_JOBS, concurrently, task_count
 from cardsieve.sources.scratch import cached, enable_checkpoints
 
 # Rows per training task: enough to outweigh a task's overhead, few enough to stay in memory once binned.
@@ -51,6 +51,7 @@ class Undersampling:
 class Smote:
     ratio: float
     reach_share: float = EXACT
+    blend_levels: bool = True
 
     def planned(self, counts: ClassCounts) -> ClassCounts:
         return counts.oversampled(self.ratio)
@@ -59,10 +60,8 @@ class Smote:
         return enlarged_matrix(dataset, self.synthesize(dataset, seed))
 
     def synthesize(self, dataset: Dataset, seed: int) -> DataFrame:
-        layout = dataset.preprocessor
-        return synthesize_frauds(
-            dataset.rows(TRAIN), layout.dense_columns, layout.slot_columns, self.ratio, seed, self.reach_share
-        )
+        columns = dataset.preprocessor.dense_columns, dataset.preprocessor.slot_columns
+        return synthesize_frauds(dataset.rows(TRAIN), *columns, self.ratio, seed, self.reach_share, self.blend_levels)
 
 
 Resampling = AllRows | Undersampling | Smote
@@ -117,7 +116,7 @@ def train(candidate: Candidate, dataset: Dataset) -> FraudModel:
     started = perf_counter()
     with cached(_spread(candidate.resampling.matrix(dataset, candidate.learner.seed), planned.rows)) as matrix:
         seen = ClassCounts.of(matrix)
-        fit = candidate.learner.fit(TrainingRows(matrix, seen, fraud_weight), dataset.matrix(VALIDATION))
+        fit = candidate.learner.fit(TrainingRows(matrix, seen, fraud_weight), dataset.stopping_matrix())
 
     model = FraudModel(candidate.name, fit.classifier, dataset.preprocessor, threshold=None, metadata={
         "settings": asdict(candidate.learner),
@@ -134,8 +133,22 @@ def train(candidate: Candidate, dataset: Dataset) -> FraudModel:
     return replace(model, threshold=validation["threshold"]).with_metadata(validation=validation)
 
 
+def train_each(fits: Sequence[tuple[Candidate, Dataset]]) -> list[FraudModel]:
+    """Run several fits, as many at once as the cluster has room for.
+
+    A small fit is a long chain of short stages that leaves most cores idle. Large ones would only push each
+    other's rows out of memory.
+    """
+    if not fits:
+        return []
+    spark = fits[0][1].encoded.sparkSession
+    largest = max(dataset.counts[TRAIN].rows for _, dataset in fits)
+    room = spark.sparkContext.defaultParallelism * MAX_TASK_ROWS // max(largest, 1)
+    return concurrently(spark, lambda fit: train(*fit), fits, at_once=min(max(room, 1), MAX_CONCURRENT_JOBS))
+
+
 def train_all(candidates: Iterable[Candidate], dataset: Dataset) -> list[FraudModel]:
-    return concurrently(dataset.encoded.sparkSession, lambda candidate: train(candidate, dataset), candidates)
+    return train_each([(candidate, dataset) for candidate in candidates])
 
 
 def evaluate(model: FraudModel, dataset: Dataset, split: str) -> dict[str, Any]:

@@ -28,12 +28,17 @@ from cardsieve.sources.tables import union_all
 from cardsieve.sources.versions import Versions
 
 
+def state_of_cards_in(state: DataFrame, transactions: DataFrame) -> DataFrame:
+    return state.join(transactions.select(CARD).distinct(), CARD, "left_semi")
+
+
 def merge_state(state: DataFrame | None, transactions: DataFrame, tie_break: Column) -> DataFrame:
-    """The state after clean `transactions`, none of which may already be in `state`."""
-    events = as_events(transactions, tie_break)
+    """The state after clean `transactions`, none of which may already be in it. Other cards pass through."""
+    events, untouched = as_events(transactions, tie_break), []
     if state is not None:
-        events = union_all([events, state])
-    return union_all([recent_digest(events, [CARD]), _last_day(events), category_digest(events, [CARD])])
+        events = union_all([events, state_of_cards_in(state, transactions)])
+        untouched = [state.join(transactions.select(CARD).distinct(), CARD, "left_anti")]
+    return union_all([recent_digest(events, [CARD]), _last_day(events), category_digest(events, [CARD]), *untouched])
 
 
 def describe_cards(state: DataFrame) -> DataFrame:

@@ -92,9 +92,10 @@ class Levels:
         """The training fraud rate."""
         return None if self.n_fraud is None else self.n_fraud / self.n_rows
 
-    def known(self, column: str) -> DataFrame:
-        """The levels of one column, sorted by code point."""
-        return self.table.where(F.col("column_name") == column).orderBy("level_index").select("level")
+    def known(self, *columns: str) -> DataFrame:
+        """The levels of some columns, by default of all, each column's sorted by code point."""
+        listed = self.table.where(F.col("column_name").isin(*(columns or self.columns)))
+        return listed.select("column_name", "level_index", "level").orderBy("column_name", "level_index")
 
     def encode(self, rows: DataFrame, smoothing: float = SMOOTHING, unseen_as_commonest: bool = True) -> DataFrame:
         """Add X_index, X_count, X_freq and X_target for every fitted column X.

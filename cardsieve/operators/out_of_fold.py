@@ -28,12 +28,23 @@ def with_folds(train: DataFrame, folds: int = FOLDS) -> DataFrame:
 
 
 def encode_out_of_fold(
-    train: DataFrame, levels: Levels, columns: Sequence[str] = TARGET_ENCODED, smoothing: float = SMOOTHING
+    train: DataFrame,
+    levels: Levels,
+    columns: Sequence[str] = TARGET_ENCODED,
+    smoothing: float = SMOOTHING,
+    overall_prior_if_absent: bool = False,
 ) -> DataFrame:
-    """Set `fold` and X_target on the rows that `levels` was fitted on."""
+    """Set `fold` and X_target on the rows that `levels` was fitted on.
+
+    A level that the other folds lack gets their prior. `overall_prior_if_absent` gives it that of all rows
+    instead, as frozen encoding would, at the price of a trace of the row's own label.
+    """
     rows = with_folds(train).drop(*[f"{name}_target" for name in columns])
     evidence, n_folds = _evidence(rows, columns)
-    rates = materialize(evidence.select("column_name", "level", "fold", _rate(smoothing).alias("rate")))
+    rate = _rate(smoothing)
+    if overall_prior_if_absent:
+        rate = F.when(F.col("other_rows") > 0, rate).otherwise(levels.prior)
+    rates = materialize(evidence.select("column_name", "level", "fold", rate.alias("rate")))
     for name in columns:
         rows = levels.look_up(rows, name, rates, {"rate": f"{name}_target"}, ["fold"], n_folds)
     return rows

@@ -68,11 +68,12 @@ def synthesize_frauds(
     ratio: float,
     seed: int = DEFAULT_SEED,
     reach_share: float = EXACT,
+    blend_levels: bool = True,
 ) -> DataFrame:
     """SMOTE (Chawla et al., 2002): the new frauds, each on the line from a real one to a near neighbour.
 
-    `one_hot` holds the blended one-hot block as (slot, value) entries. With no `slots`, only the numeric
-    columns are compared and blended.
+    `one_hot` holds the one-hot block as (slot, value) entries. It is blended like the rest, or without
+    `blend_levels` copied from the real fraud, so that no row is partly at two merchants.
     """
     spark = rows.sparkSession
     counts = ClassCounts.of(rows)
@@ -93,7 +94,7 @@ def synthesize_frauds(
         uniform_fraction(number, seed, "step").alias("step"),
     )
     base, neighbour, step = F.col("base"), F.col("neighbour"), F.col("step")
-    entries = [_blend_one_hot(base[name], neighbour[name], step) for name in slots]
+    entries = [_blend_one_hot(base[name], (neighbour if blend_levels else base)[name], step) for name in slots]
     return draws.join(lines, ["base_no", "neighbour_rank"]).select(
         "synthetic_no",
         F.col("row_id").alias("base_row_id"),

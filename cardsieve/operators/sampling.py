@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.chance import lottery_number
 from cardsieve.names import DEFAULT_SEED, LABEL, TRAIN, VALIDATION
+from cardsieve.operators.ordering import number_rows
 from cardsieve.operators.quantiles import OrderStatistics, exact_share
 
 
@@ -56,6 +57,12 @@ def sample_exactly(rows: DataFrame, share: float, seed: int = DEFAULT_SEED) -> D
     return rows.where(lottery.draw({"all": round(exact_share(share) * lottery.size("all"))}))
 
 
+def take_earliest(rows: DataFrame, time: Column, share: float) -> DataFrame:
+    """As many rows as `sample_exactly` draws, but the first by `time` and row_id. Null times come last."""
+    placed = number_rows(rows, [time.isNull(), time, F.col("row_id")], "place")
+    return placed.where(F.col("place") < round(exact_share(share) * rows.count())).drop("place")
+
+
 def split_stratified(rows: DataFrame, validation_share: float, seed: int = DEFAULT_SEED) -> DataFrame:
     """Add a random `split` that keeps the fraud rate on both sides, as closely as whole rows allow."""
     lottery = Lottery(rows, {label: F.col(LABEL) == label for label in (0, 1)}, seed, "split")

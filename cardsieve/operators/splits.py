@@ -25,6 +25,15 @@ def in_split(rows: DataFrame, *splits: str) -> DataFrame:
     return rows.where(F.col("split").isin(*splits))
 
 
+def start_of_last(rows: DataFrame, share: float) -> Column:
+    """The first time at or after the exact (1 - `share`) quantile of the rows' times; null without rows."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"a share of the period must lie in [0, 1], not {share}")
+    times = OrderStatistics(rows, {TIME: to_micros(F.col(TIME))})
+    rank = math.ceil((1 - exact_share(share)) * (times.size(TIME) - 1))
+    return _time(times.at({TIME: [rank]})[TIME][rank] if times.size(TIME) else None)
+
+
 def split_on_time(
     rows: DataFrame, validation_share: float = VALIDATION_SHARE, for_fitting: Column | None = None
 ) -> DataFrame:
@@ -32,14 +41,10 @@ def split_on_time(
 
     By default the fitting period is the training file. Rows with equal times stay together.
     """
-    if not 0 <= validation_share <= 1:
-        raise ValueError(f"the validation share must lie in [0, 1], not {validation_share}")
     if for_fitting is None:
         for_fitting = F.col("source") == TRAIN_FILE
-    times = OrderStatistics(rows.where(for_fitting), {TIME: to_micros(F.col(TIME))})
-    rank = math.ceil((1 - exact_share(validation_share)) * (times.size(TIME) - 1))
-    cut = times.at({TIME: [rank]})[TIME][rank] if times.size(TIME) else None
-    return rows.withColumn("split", F.when(for_fitting, _side_of(_time(cut))).otherwise(TEST))
+    cut = start_of_last(rows.where(for_fitting), validation_share)
+    return rows.withColumn("split", F.when(for_fitting, _side_of(cut)).otherwise(TEST))
 
 
 def split_at_file_boundary(rows: DataFrame, validation_share: float = VALIDATION_SHARE) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.features import add_row_features
 from cardsieve.functions.numeric import is_probability
-from cardsieve.functions.verdicts import reasons, verdict_columns
+from cardsieve.functions.verdicts import reasons, reasons_in_words, verdict_columns
 from cardsieve.names import LABEL, TEST, TIME, VALIDATION
 from cardsieve.operators import fold_statistics, voting
 from cardsieve.operators.deliveries import first_deliveries, served_probabilities
@@ -75,10 +75,14 @@ def verdicts_and_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule-based reasons why each transaction that the served model scored looks unusual."""
-    fields = [TIME, "amt", "category", "dob", "city_pop", "lat", "long", "merch_lat", "merch_long"]
-    transactions = add_row_features(first_deliveries(read_table(spark, data_dir, "txn_feed"), fields))
-    scored = transactions.join(served_probabilities(read_table(spark, data_dir, "model_scores")), "trans_num")
-    return scored.select("trans_num", "probability", reasons(F.col("probability")).alias("reasons"))
+    explanation = reasons(F.col("probability")).alias("reasons")
+    return _scored_transactions(spark, data_dir).select("trans_num", "probability", explanation)
+
+
+def explain_scores_in_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reasons of `explain_scores` as sentences with the transaction's figures, for an analyst to read."""
+    explanation = reasons_in_words(F.col("probability")).alias("explanation")
+    return _scored_transactions(spark, data_dir).select("trans_num", "probability", explanation)
 
 
 def ensemble_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,14 +98,19 @@ def ensemble_study(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return out.write_report("voting", materialize(voting.compare_votings(votes, members)).orderBy(F.desc("pr_auc")))
 
 
+def cv_fold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and ranking quality of each configuration and fold of a logged cross-validation."""
+    return Ranking.of(usable_scores(read_table(spark, data_dir, "cv_scores")), ["config", "fold"]).areas()
+
+
 def cv_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Level and spread of each configuration's quality over the folds of a logged cross-validation."""
-    return fold_statistics.summarize_folds(_quality_per_fold(spark, data_dir))
+    return fold_statistics.summarize_folds(cv_fold_metrics(spark, data_dir))
 
 
 def cv_paired_test(spark: SparkSession, data_dir: str, *, baseline: str = "untuned") -> DataFrame:
     """Whether a configuration beats the baseline fold by fold, or differs only by noise."""
-    return fold_statistics.compare_with_baseline(materialize(_quality_per_fold(spark, data_dir)), baseline)
+    return fold_statistics.compare_with_baseline(materialize(cv_fold_metrics(spark, data_dir)), baseline)
 
 
 def _scores(spark: SparkSession, data_dir: str, split: str | None = None) -> DataFrame:
@@ -123,5 +132,8 @@ def _votes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[voting.M
     return votes.select("trans_num", LABEL, "votes", *voting.VOTINGS.values()), members
 
 
-def _quality_per_fold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Ranking.of(usable_scores(read_table(spark, data_dir, "cv_scores")), ["config", "fold"]).areas()
+def _scored_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first delivery of each transaction, unvalidated, with its row features and served probability."""
+    fields = [TIME, "amt", "category", "dob", "city_pop", "lat", "long", "merch_lat", "merch_long"]
+    transactions = add_row_features(first_deliveries(read_table(spark, data_dir, "txn_feed"), fields))
+    return transactions.join(served_probabilities(read_table(spark, data_dir, "model_scores")), "trans_num")

@@ -4,32 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.parsing import parse_time
-from cardsieve.names import BOTH_FILES, CARD, DEFAULT_SEED, LABEL, TIME
+from cardsieve.names import BOTH_FILES, CARD, DEFAULT_SEED, LABEL, ROW_KEY, TIME
 from cardsieve.operators import cleaning
-from cardsieve.operators.sampling import sample_exactly
+from cardsieve.operators.sampling import sample_exactly, take_earliest
 from cardsieve.plans.inputs import per_file
 from cardsieve.session import concurrently, together
 from cardsieve.sources.csv_export import parse_csv_lines, read_csv_lines
-from cardsieve.sources.schemas import CSV_LINE
+from cardsieve.sources.schemas import CSV_LINE, TRANSACTION
 from cardsieve.sources.scratch import materialize, output_folder
 from cardsieve.sources.tables import read_table, union_all
 
+_SAMPLE_COLUMNS = (*ROW_KEY, TIME, CARD, "trans_num", LABEL)
+
 
 def ingest_transaction_csv(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, csv_path: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    csv_path: str | None = None,
+    table: str = "transactions",
 ) -> DataFrame:
     """Type exported CSV lines, and set aside those of the wrong shape or with an unreadable number.
 
-    Reads the CSV files at `csv_path` if given, else the table of lines. Writes 'transactions' and
-    'quarantine', and returns every line's status and values.
+    Reads the CSV files at `csv_path` if given, else the table of lines, and returns every line's status and
+    values. Writes '<table>.parquet', in the form that the other jobs read, and '<table>_quarantine'.
     """
     out = output_folder(spark, out_dir)
     lines = read_csv_lines(spark, csv_path) if csv_path else read_table(spark, data_dir, "csv_lines")
     parsed, is_ok = materialize(parse_csv_lines(lines)), F.col("status") == "ok"
+    typed = parsed.where(is_ok).select(F.col("line_id").alias("row_id"), *TRANSACTION.names, "file_name")
     together(
         spark,
-        lambda: out.write_table("transactions", parsed.where(is_ok).drop("line", "status")),
-        lambda: out.write_table("quarantine", parsed.where(~is_ok).select(*CSV_LINE.names, "status")),
+        lambda: out.write_table(f"{table}.parquet", typed),
+        lambda: out.write_table(f"{table}_quarantine", parsed.where(~is_ok).select(*CSV_LINE.names, "status")),
     )
     return parsed.drop("line")
 
@@ -61,6 +69,18 @@ def clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_file(spark, data_dir, lambda raw: cleaning.audit(cleaning.screen(raw)))
 
 
+def dropped_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row that cleaning drops, by source and row_id, with the first rule it failed."""
+    dropped = per_file(spark, data_dir, lambda raw: cleaning.dropped_rows(raw, cleaning.screen(raw)))
+    return dropped.select(*ROW_KEY, "trans_num", "failed_rule")
+
+
+def earliest_transactions(spark: SparkSession, data_dir: str, *, share: float = 0.3) -> DataFrame:
+    """The first share of each raw file in time. Unlike a random sample, it leaves card histories whole."""
+    earliest = per_file(spark, data_dir, lambda raw: take_earliest(raw, parse_time(F.col(TIME)), share))
+    return earliest.select(*_SAMPLE_COLUMNS)
+
+
 def sample_transactions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, share: float = 0.3, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -69,11 +89,13 @@ def sample_transactions(
     The samples are written in time order under the input tables' names, so `out_dir` can serve as a `data_dir`.
     """
     out = output_folder(spark, out_dir)
+    if out.is_at(data_dir):
+        raise ValueError("the samples would replace the tables they are drawn from; choose another out_dir")
 
     def sample_one(source: str) -> DataFrame:
         drawn = sample_exactly(read_table(spark, data_dir, source), share, seed)
         in_time_order = drawn.orderBy(parse_time(F.col(TIME)).asc_nulls_last(), "row_id")
         written = out.write_table(f"{source}.parquet", in_time_order)
-        return written.select(F.lit(source).alias("source"), "row_id", TIME, CARD, "trans_num", LABEL)
+        return written.withColumn("source", F.lit(source)).select(*_SAMPLE_COLUMNS)
 
     return union_all(concurrently(spark, sample_one, BOTH_FILES))

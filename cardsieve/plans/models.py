@@ -25,10 +25,23 @@ SERVED = "served_model"
 
 
 def boosted_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, budget: Budget = QUICK, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    budget: Budget = QUICK,
+    seed: int = DEFAULT_SEED,
+    stopping_share: float = 0.0,
 ) -> DataFrame:
-    """Train class-weighted boosted trees with early stopping, save them, and score the later periods."""
-    model, scored = _train_save_and_score(spark, data_dir, out_dir, BOOSTED.sized(budget, seed))
+    """Train class-weighted boosted trees with early stopping, save them, and score the later periods.
+
+    Stopping watches validation, which flatters its score a little, unless a `stopping_share` of the train
+    split is set aside for that.
+    """
+    dataset = load_dataset(spark, data_dir)
+    if stopping_share:
+        dataset = dataset.with_stopping_slice(stopping_share)
+    model, scored = _train_save_and_score(BOOSTED.sized(budget, seed), dataset, out_dir)
     return scored.withColumn("threshold", F.lit(model.threshold).cast("double"))
 
 
@@ -36,21 +49,21 @@ def leafwise_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, budget: Budget = QUICK, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train boosted trees of at most 64 leaves with 20 rows each, save them, and score the later periods."""
-    return _train_save_and_score(spark, data_dir, out_dir, LEAFWISE.sized(budget, seed))[1]
+    return _train_save_and_score(LEAFWISE.sized(budget, seed), load_dataset(spark, data_dir), out_dir)[1]
 
 
 def forest_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, budget: Budget = QUICK, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train a random forest on a balanced under-sample, save it, and score the later periods."""
-    return _with_rows_seen(*_train_save_and_score(spark, data_dir, out_dir, FOREST.sized(budget, seed)))
+    return _with_rows_seen(*_train_save_and_score(FOREST.sized(budget, seed), load_dataset(spark, data_dir), out_dir))
 
 
 def logistic_smote_model(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, budget: Budget = QUICK, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Train a logistic regression on over-sampled rows, save it, and score the later periods."""
-    return _with_rows_seen(*_train_save_and_score(spark, data_dir, out_dir, LOGISTIC.sized(budget, seed)))
+    return _with_rows_seen(*_train_save_and_score(LOGISTIC.sized(budget, seed), load_dataset(spark, data_dir), out_dir))
 
 
 def voting_model(spark: SparkSession, data_dir: str, *, budget: Budget = QUICK, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -126,12 +139,9 @@ def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _train_save_and_score(
-    spark: SparkSession, data_dir: str, out_dir: str | None, candidate: Candidate
-) -> tuple[FraudModel, DataFrame]:
-    dataset = load_dataset(spark, data_dir)
+def _train_save_and_score(candidate: Candidate, dataset: Dataset, out_dir: str | None) -> tuple[FraudModel, DataFrame]:
     model = train(candidate, dataset)
-    ModelStore(output_folder(spark, out_dir) / "models" / model.name).publish(model)
+    ModelStore(output_folder(dataset.encoded.sparkSession, out_dir) / "models" / model.name).publish(model)
     return model, model.score(dataset.matrix(VALIDATION, TEST)).select(*ROW_IDENTITY, "probability")
 
 

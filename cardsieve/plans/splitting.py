@@ -32,6 +32,11 @@ def time_series_folds(
     return folded.drop(TIME)
 
 
+def fold_report(spark: SparkSession, data_dir: str, *, folds: int = FOLDS) -> DataFrame:
+    """How many rows each of those folds trains and validates on, and when both sides start."""
+    return splits.describe_folds(splits.add_time_folds(_training_file(spark, data_dir, TIME), folds), folds)
+
+
 def stratified_split(
     spark: SparkSession, data_dir: str, *, validation_share: float = VALIDATION_SHARE, seed: int = DEFAULT_SEED
 ) -> DataFrame:
@@ -100,10 +105,11 @@ def smote_oversample(
     ratio: float = 0.2,
     seed: int = DEFAULT_SEED,
     reach_share: float = EXACT,
+    blend_levels: bool = True,
 ) -> DataFrame:
     """Synthesise frauds between neighbouring real ones. Writes them with the real rows as 'training_matrix'."""
     dataset = load_dataset(spark, data_dir, ONLY_TRAINING_FILE)
-    synthetic = materialize(Smote(ratio, reach_share).synthesize(dataset, seed))
+    synthetic = materialize(Smote(ratio, reach_share, blend_levels).synthesize(dataset, seed))
     output_folder(spark, out_dir).write_table("training_matrix", enlarged_matrix(dataset, synthetic))
     return synthetic.drop("one_hot")
 

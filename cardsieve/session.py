@@ -13,6 +13,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -33,10 +34,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks share a shuffle: the configured partitions, or the cores if none are configured."""
-    configured = spark.conf.get("spark.sql.shuffle.partitions", None)
-    return int(configured) if configured else spark.sparkContext.defaultParallelism
+    """How many tasks share a shuffle. On a single machine, Spark's default of 200 gives way to the cores."""
+    if is_single_machine(spark) and spark.conf.get(SHUFFLE_PARTITIONS, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager
@@ -56,12 +63,11 @@ def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
                     spark.conf.set(key, value)
 
 
-def concurrently(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Submit independent Spark work side by side and return the results in the order of `items`.
-
-    A model fit is a long chain of short stages, and one alone leaves most of a cluster idle.
-    """
-    with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
+def concurrently(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = MAX_CONCURRENT_JOBS
+) -> list[Result]:
+    """Submit independent Spark work side by side and return the results in the order of `items`."""
+    with ThreadPoolExecutor(at_once) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
         return [future.result() for future in futures]
 

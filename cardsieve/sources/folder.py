@@ -25,6 +25,12 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def is_at(self, path: str) -> bool:
+        """Whether `path` is another spelling of this folder's."""
+        folders = self.resolve(), Folder(self.spark, str(path)).resolve()
+        own, other = (file_system.makeQualified(location) for file_system, location in folders)
+        return own.equals(other)
+
     def exists(self) -> bool:
         file_system, location = self.resolve()
         return file_system.exists(location)

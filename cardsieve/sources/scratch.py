@@ -13,6 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.session import is_single_machine
 from cardsieve.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,11 +24,10 @@ _run_folders_lock = threading.Lock()
 
 def shared_root(spark: SparkSession) -> str:
     """The configured shared folder. Only a single-machine session may do without one."""
-    context = spark.sparkContext
-    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
         return configured
-    if context.master == "local" or context.master.startswith("local["):
+    if is_single_machine(spark):
         return Path(tempfile.gettempdir()).as_uri()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
 

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from cardsieve.functions.clock import to_micros
 from cardsieve.functions.constants import literal_array
 from cardsieve.operators.quantiles import OrderStatistics
-from cardsieve.session import overridden, task_count
+from cardsieve.session import SHUFFLE_PARTITIONS, overridden, task_count
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.versions import Versions
 from cardsieve.streaming.sinks import AppendedTable, KeyedTable
@@ -59,7 +59,7 @@ class StreamingJob:
     ) -> None:
         spark = self.out.spark
         writer = stream.writeStream.outputMode(mode).trigger(processingTime=self._interval).foreachBatch(write)
-        with overridden(spark, {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(task_count(spark))}):
+        with overridden(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(spark))}):
             self._queries.append(writer.start(checkpointLocation=self.checkpoint(name).path))
 
     def append(self, name: str, stream: DataFrame, mode: str = "append") -> AppendedTable:

@@ -70,6 +70,21 @@ def test_flipping_a_label_changes_nothing_in_its_own_fold(train):
     assert all((before[row_id] == after[row_id]) == (row_id % 5 == flipped_id % 5) for row_id in before)
 
 
+def test_the_other_fallbacks_for_unseen_levels(featured, train):
+    levels = Levels.fit(train, ["merchant"])
+    seen_once = train.groupBy("merchant").count().where("count = 1")
+    encoded = encode_out_of_fold(train, levels, ["merchant"], overall_prior_if_absent=True)
+    assert {row.merchant_target for row in encoded.join(seen_once, "merchant").collect()} == {levels.prior}
+    unseen = levels.encode(featured, unseen_as_commonest=False).where("merchant_index IS NULL")
+    assert {row.merchant_freq for row in unseen.collect()} == {0.0}
+
+
+def test_constant_and_empty_features_are_not_scaled(train):
+    fitted = Preprocessor.fit(train.withColumns({"amt": F.lit(0.1), "age": F.lit(None).cast("double")}))
+    later = fitted.encode(train.withColumn("amt", F.lit(2.1))).first()
+    assert (later.amt, later.age) == (2.0, 0.0)
+
+
 def test_a_given_fold_assignment_is_used(spark, odd_dir):
     folds = splitting.random_folds(spark, odd_dir, folds=3)
     encoded = datasets.target_encoding_out_of_fold(spark, odd_dir, assignment=folds).dropna()

@@ -10,12 +10,13 @@ from cardsieve.ml.early_stopping import first_trees, follow_until_stop, quality_
 from cardsieve.ml.learners import Boosting, Budget
 from cardsieve.ml.model import ModelStore
 from cardsieve.ml.training import Candidate, evaluate, train
+from cardsieve.operators.splits import describe_splits
 from cardsieve.plans import live, models, serving
 from cardsieve.plans.inputs import clean_files, featured_splits, load_dataset
 from cardsieve.sources.folder import Folder
 from tests.checks import assert_far_better_than_chance, average_precision, best_f1_threshold, by_key, records
 
-SMALL = Budget(rounds=3, trees=20, depth=5)
+SMALL = Budget(rounds=3, depth=5, forest_trees=20, forest_depth=5)
 
 
 @pytest.fixture(scope="module")
@@ -80,6 +81,15 @@ def test_boosting_stops_long_before_its_limit(dataset):
     assert model.validation["pr_auc"] == pytest.approx(max(curve))
 
 
+def test_a_stopping_slice_is_the_end_of_the_train_split(dataset):
+    sliced = dataset.with_stopping_slice(0.25)
+    assert sliced.counts["validation"] == dataset.counts["validation"]
+    assert sliced.stopping_matrix().count() == dataset.counts["train"].rows - sliced.counts["train"].rows
+    assert sliced.counts["stopping"].rows == pytest.approx(dataset.counts["train"].rows / 4, abs=3)
+    periods = by_key(describe_splits(sliced.encoded), "split")
+    assert periods["train"]["ends"] < periods["stopping"]["starts"]
+
+
 def test_the_model_kept_with_a_curve_ends_at_its_best_point(spark, data_dir, folder):
     curve = records(models.early_stopping_curve(spark, data_dir, folder.path, budget=SMALL))
     (best,) = (row for row in curve if row["is_best"])

@@ -74,6 +74,13 @@ def test_one_fraud_is_too_few_to_synthesise_from(spark):
     assert synthesize_frauds(rows, ["a"], [], 0.2).count() == 0
 
 
+def test_levels_can_be_copied_instead_of_blended(spark):
+    rows = spark.range(100).selectExpr("id AS row_id", "int(id < 3) AS is_fraud", "double(id) AS a", "int(id) AS slot")
+    synthetic = synthesize_frauds(rows, ["a"], ["slot"], 0.2, blend_levels=False).collect()
+    assert len(synthetic) == 97 // 5 - 3
+    assert all(row.one_hot == [(row.base_row_id, 1.0)] for row in synthetic)
+
+
 def test_synthetic_frauds_lie_between_neighbours(spark, odd_dir, tmp_path):
     synthetic = by_key(splitting.smote_oversample(spark, odd_dir, str(tmp_path), ratio=1.0), "synthetic_no")
     matrix = by_key(spark.read.parquet(str(tmp_path / "training_matrix")), "source", "row_id")

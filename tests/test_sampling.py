@@ -11,6 +11,7 @@ from cardsieve.operators.resampling import undersample
 from cardsieve.operators.sampling import deal_folds, sample_exactly, split_stratified
 from cardsieve.plans import ingestion, splitting
 from tests.checks import by_key, records
+from tests.samples import write_tables
 
 
 def labelled(spark, size):
@@ -59,6 +60,11 @@ def test_samples_are_written_whole_and_in_time_order(spark, data_dir, tmp_path):
         assert times == sorted(times)
 
 
+def test_a_sample_never_replaces_its_own_input(spark, tmp_path):
+    with pytest.raises(ValueError, match="another out_dir"):
+        ingestion.sample_transactions(spark, write_tables(tmp_path), f"{tmp_path.as_uri()}/")
+
+
 def test_random_jobs_draw_from_the_right_rows(spark, data_dir):
     clean = by_key(splitting.chronological_split(spark, data_dir).where("source = 'txn_train'"), "row_id")
     train = {row_id for row_id, row in clean.items() if row["split"] == "train"}

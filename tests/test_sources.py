@@ -13,6 +13,7 @@ from cardsieve.sources.csv_export import parse_csv_lines
 from cardsieve.sources.requests import parse_requests
 from cardsieve.sources.schemas import RECORD, TRANSACTION
 from cardsieve.sources.scratch import materialize, shared_root
+from cardsieve.sources.tables import read_table
 from cardsieve.sources.versions import Versions
 from tests.checks import by_key, records
 from tests.samples import TRANSACTION_VALUES, csv_line, frame, record, request
@@ -64,11 +65,11 @@ def test_a_folder_of_csv_files_can_be_ingested_twice(spark, tmp_path):
     (exports / "a.csv").write_text("\r\n".join([header, csv_line(amt=1), "1,cut off", ""]))
     (exports / "b.csv").write_text("\n".join([header, csv_line(amt=2)]))
     for _ in range(2):
-        result = ingest_transaction_csv(spark, str(tmp_path), str(out), csv_path=str(exports))
+        result = ingest_transaction_csv(spark, str(tmp_path), str(out), csv_path=str(exports), table="txn_test")
     lines = sorted(result.select("line_id", "file_name", "amt").collect())
     assert lines == [(1, "a.csv", 1), (2, "a.csv", None), (4, "b.csv", 2)]
-    assert spark.read.parquet(str(out / "transactions")).count() == 2
-    quarantine = spark.read.parquet(str(out / "quarantine"))
+    assert read_table(spark, str(out), "txn_test").count() == 2
+    quarantine = spark.read.parquet(str(out / "txn_test_quarantine"))
     assert quarantine.select("line", "status").collect() == [("1,cut off", "bad_shape")]
 
 

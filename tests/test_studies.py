@@ -12,7 +12,7 @@ from cardsieve.plans import analysis, datasets, splitting, studies, tuning
 from tests.checks import assert_far_better_than_chance, by_key, records
 from tests.samples import write_tables
 
-SMALL = Budget(rounds=2, trees=20, depth=4)
+SMALL = Budget(rounds=2, depth=4, forest_trees=20, forest_depth=4)
 
 
 @pytest.fixture(scope="module")
