@@ -129,7 +129,7 @@ def train(candidate: Candidate, dataset: Dataset) -> FraudModel:
         "fit_seconds": round(perf_counter() - started, 1),
         "validation_curve": [asdict(point) for point in fit.curve],
     })
-    validation = _only_row(_ranking(model, dataset, VALIDATION).at_best_f1())
+    validation = as_metrics(_ranking(model, dataset, VALIDATION).at_best_f1())
     return replace(model, threshold=validation["threshold"]).with_metadata(validation=validation)
 
 
@@ -153,7 +153,13 @@ def train_all(candidates: Iterable[Candidate], dataset: Dataset) -> list[FraudMo
 
 def evaluate(model: FraudModel, dataset: Dataset, split: str) -> dict[str, Any]:
     """The metrics of one split at the model's own threshold."""
-    return _only_row(_ranking(model, dataset, split).at(model.decision_threshold))
+    return as_metrics(_ranking(model, dataset, split).at(model.decision_threshold))
+
+
+def as_metrics(of_one_split: DataFrame) -> dict[str, Any]:
+    """A split's row of metrics as it goes into a model's metadata. An empty split has none."""
+    rows = of_one_split.drop("split").collect()
+    return rows[0].asDict() if rows else {"n_rows": 0, "n_fraud": 0, **dict.fromkeys(METRICS)}
 
 
 def best_of(models: Iterable[FraudModel]) -> FraudModel:
@@ -184,8 +190,3 @@ def _spread(matrix: DataFrame, n_rows: int) -> DataFrame:
 
 def _ranking(model: FraudModel, dataset: Dataset, split: str) -> Ranking:
     return Ranking.of(model.score(dataset.matrix(split)), ["split"])
-
-
-def _only_row(metrics: DataFrame) -> dict[str, Any]:
-    rows = metrics.drop("split").collect()
-    return rows[0].asDict() if rows else {"n_rows": 0, "n_fraud": 0, **dict.fromkeys(METRICS)}

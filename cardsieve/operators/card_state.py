@@ -32,13 +32,18 @@ def state_of_cards_in(state: DataFrame, transactions: DataFrame) -> DataFrame:
     return state.join(transactions.select(CARD).distinct(), CARD, "left_semi")
 
 
+def condense(events: DataFrame) -> DataFrame:
+    """The smallest state for some events, which may be transactions, earlier states, or both."""
+    return union_all([recent_digest(events, [CARD]), _last_day(events), category_digest(events, [CARD])])
+
+
 def merge_state(state: DataFrame | None, transactions: DataFrame, tie_break: Column) -> DataFrame:
     """The state after clean `transactions`, none of which may already be in it. Other cards pass through."""
-    events, untouched = as_events(transactions, tie_break), []
-    if state is not None:
-        events = union_all([events, state_of_cards_in(state, transactions)])
-        untouched = [state.join(transactions.select(CARD).distinct(), CARD, "left_anti")]
-    return union_all([recent_digest(events, [CARD]), _last_day(events), category_digest(events, [CARD]), *untouched])
+    events = as_events(transactions, tie_break)
+    if state is None:
+        return condense(events)
+    untouched = state.join(transactions.select(CARD).distinct(), CARD, "left_anti")
+    return union_all([condense(union_all([events, state_of_cards_in(state, transactions)])), untouched])
 
 
 def describe_cards(state: DataFrame) -> DataFrame:

@@ -1,12 +1,15 @@
 """The whole study in one run, from the raw files to the final test score."""
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.ml.dataset import Dataset
 from cardsieve.ml.learners import QUICK, Budget
 from cardsieve.ml.model import TOP_FEATURES, FraudModel
-from cardsieve.ml.training import CANDIDATES, best_of, train_all
+from cardsieve.ml.training import CANDIDATES, as_metrics, best_of, train_all
 from cardsieve.ml.voting import as_members, vote
 from cardsieve.names import DEFAULT_SEED, LABEL, TEST, VALIDATION
 from cardsieve.operators.ranking import Ranking, report_classes
@@ -69,12 +72,14 @@ def full_analysis_run(
         models = train_all([boosted, *others], dataset)
 
     winner = best_of(models)
-    stages = [lambda: _test_once(winner, dataset, out / TEST), lambda: promote_best(models, out)]
+    predictions, test_metrics = _test_once(winner, dataset, out / TEST)
+    finished = [model.with_metadata(test=test_metrics) if model is winner else model for model in models]
+    stages = [lambda: promote_best(finished, out)]
     if with_resampling_study:
         stages.append(lambda: compare_resampling(boosted, dataset, out))
     if with_voting_study:
         stages.append(lambda: _write_voting_study(models, dataset, out))
-    predictions, *_ = together(spark, *stages)
+    together(spark, *stages)
 
     constants = {"model": winner.name, **choice.decisions, "threshold": winner.decision_threshold}
     described = [F.lit(value).alias(name) for name, value in constants.items()]
@@ -82,7 +87,10 @@ def full_analysis_run(
 
 
 def _write_profiles(data_dir: str, out: Folder) -> None:
-    concurrently(out.spark, lambda job: out.write_report(job.__name__, job(out.spark, data_dir)), _PROFILES)
+    def write(profile: Callable[[SparkSession, str], DataFrame]) -> None:
+        out.write_report(profile.__name__, profile(out.spark, data_dir), one_file=False)
+
+    concurrently(out.spark, write, _PROFILES)
 
 
 def _write_voting_study(models: list[FraudModel], dataset: Dataset, out: Folder) -> None:
@@ -91,7 +99,8 @@ def _write_voting_study(models: list[FraudModel], dataset: Dataset, out: Folder)
     out.write_report("voting", materialize(study).orderBy(F.desc("pr_auc")))
 
 
-def _test_once(model: FraudModel, dataset: Dataset, out: Folder) -> DataFrame:
+def _test_once(model: FraudModel, dataset: Dataset, out: Folder) -> tuple[DataFrame, dict[str, Any]]:
+    """Write the test reports, and return the predictions and their metrics."""
     predicted = (F.col("probability") >= model.decision_threshold).cast("int").alias("predicted")
     scored = model.score(dataset.matrix(TEST)).select("row_id", "split", LABEL, "probability", predicted)
     predictions = out.write_table("predictions", scored)
@@ -106,4 +115,4 @@ def _test_once(model: FraudModel, dataset: Dataset, out: Folder) -> DataFrame:
         lambda: out.write_table("precision_recall_curve", ranking.curve()),
         lambda: out.write_report("top_features", model.ranked_features(TOP_FEATURES)),
     )
-    return predictions
+    return predictions, as_metrics(metrics)

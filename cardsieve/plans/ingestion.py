@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.parsing import parse_time
-from cardsieve.names import BOTH_FILES, CARD, DEFAULT_SEED, LABEL, ROW_KEY, TIME
+from cardsieve.names import CARD, DEFAULT_SEED, LABEL, ROW_KEY, TIME
 from cardsieve.operators import cleaning
 from cardsieve.operators.sampling import sample_exactly, take_earliest
-from cardsieve.plans.inputs import per_file
-from cardsieve.session import concurrently, together
+from cardsieve.plans.inputs import CLEAN, per_file, per_source
+from cardsieve.session import together
 from cardsieve.sources.csv_export import parse_csv_lines, read_csv_lines
 from cardsieve.sources.schemas import CSV_LINE, TRANSACTION
 from cardsieve.sources.scratch import materialize, output_folder
-from cardsieve.sources.tables import read_table, union_all
+from cardsieve.sources.tables import read_table
 
 _SAMPLE_COLUMNS = (*ROW_KEY, TIME, CARD, "trans_num", LABEL)
 
@@ -55,13 +55,13 @@ def clean_transactions(spark: SparkSession, data_dir: str, out_dir: str | None =
         kept = cleaning.kept_rows(screened)
         written, *_ = together(
             spark,
-            lambda: (out / "clean").write_table(source, cleaning.fill_gaps(kept, cleaning.fit_medians(kept))),
+            lambda: (out / CLEAN).write_table(source, cleaning.fill_gaps(kept, cleaning.fit_medians(kept))),
             lambda: (out / "quarantine").write_table(source, cleaning.dropped_rows(raw, screened)),
             lambda: (out / "audit").write_json(source, cleaning.audit(screened).first().asDict()),
         )
-        return written.select(F.lit(source).alias("source"), "*")
+        return written
 
-    return union_all(concurrently(spark, clean_one, BOTH_FILES))
+    return per_source(spark, clean_one)
 
 
 def clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +95,6 @@ def sample_transactions(
     def sample_one(source: str) -> DataFrame:
         drawn = sample_exactly(read_table(spark, data_dir, source), share, seed)
         in_time_order = drawn.orderBy(parse_time(F.col(TIME)).asc_nulls_last(), "row_id")
-        written = out.write_table(f"{source}.parquet", in_time_order)
-        return written.withColumn("source", F.lit(source)).select(*_SAMPLE_COLUMNS)
+        return out.write_table(f"{source}.parquet", in_time_order)
 
-    return union_all(concurrently(spark, sample_one, BOTH_FILES))
+    return per_source(spark, sample_one).select(*_SAMPLE_COLUMNS)

@@ -7,32 +7,32 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.features import add_row_features
 from cardsieve.ml.dataset import Dataset
+from cardsieve.ml.preprocessor import DEFAULT_SCHEME
 from cardsieve.names import BOTH_FILES, DEFAULT_SEED, LABEL, TIME, TRAIN, TRAIN_FILE
 from cardsieve.operators.cleaning import clean
 from cardsieve.operators.history import add_card_history
 from cardsieve.operators.sampling import sample_exactly
 from cardsieve.operators.splits import VALIDATION_SHARE, file_order, in_split, split_at_file_boundary, split_on_time
 from cardsieve.session import concurrently
+from cardsieve.sources.folder import Folder
 from cardsieve.sources.schemas import RECORD
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import read_table, union_all
 
 MODEL_INPUTS = (*RECORD.names, LABEL)
 ONLY_TRAINING_FILE = (TRAIN_FILE,)
+CLEAN = "clean"
 
 
-def per_file(
-    spark: SparkSession,
-    data_dir: str,
-    operator: Callable[[DataFrame], DataFrame],
-    sources: Sequence[str] = BOTH_FILES,
-) -> DataFrame:
-    """Apply an operator to each raw file on its own, and stack the results under their `source`."""
+def per_source(spark: SparkSession, make: Callable[[str], DataFrame], sources: Sequence[str] = BOTH_FILES) -> DataFrame:
+    """Make a frame for each source, side by side, and stack them under the column `source`."""
+    frames = concurrently(spark, make, sources)
+    return union_all(frame.select(F.lit(source).alias("source"), "*") for source, frame in zip(sources, frames))
 
-    def apply(source: str) -> DataFrame:
-        return operator(read_table(spark, data_dir, source)).select(F.lit(source).alias("source"), "*")
 
-    return union_all(concurrently(spark, apply, sources))
+def per_file(spark: SparkSession, data_dir: str, operator: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an operator to each raw file on its own."""
+    return per_source(spark, lambda source: operator(read_table(spark, data_dir, source)))
 
 
 def clean_files(
@@ -43,8 +43,20 @@ def clean_files(
     sample_share: float = 1.0,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """source, row_id and `columns` of the clean transactions."""
-    return per_file(spark, data_dir, lambda raw: clean(sample_exactly(raw, sample_share, seed), columns), sources)
+    """source, row_id and `columns` of the clean transactions.
+
+    To clean only once, give the output folder of `clean_transactions` as `data_dir`. Raw tables take
+    precedence where a folder has both, as they may be newer.
+    """
+    folder = Folder(spark, str(data_dir))
+
+    def load(source: str) -> DataFrame:
+        if (folder / CLEAN / source).exists() and not (folder / f"{source}.parquet").exists():
+            stored = spark.read.parquet((folder / CLEAN / source).path)
+            return sample_exactly(stored, sample_share, seed).select("row_id", *columns)
+        return clean(sample_exactly(read_table(spark, data_dir, source), sample_share, seed), columns)
+
+    return per_source(spark, load, sources)
 
 
 def train_split(spark: SparkSession, data_dir: str, columns: Sequence[str] = ()) -> DataFrame:
@@ -69,5 +81,7 @@ def load_dataset(
     sources: Sequence[str] = BOTH_FILES,
     sample_share: float = 1.0,
     seed: int = DEFAULT_SEED,
+    scheme: str = DEFAULT_SCHEME,
 ) -> Dataset:
-    return Dataset.build(featured_splits(clean_files(spark, data_dir, MODEL_INPUTS, sources, sample_share, seed)))
+    rows = clean_files(spark, data_dir, MODEL_INPUTS, sources, sample_share, seed)
+    return Dataset.build(featured_splits(rows), scheme)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cardsieve.ml.dataset import ROW_IDENTITY, Dataset
 from cardsieve.ml.learners import QUICK, Budget, Logistic
 from cardsieve.ml.model import FraudModel, ModelStore
+from cardsieve.ml.preprocessor import DEFAULT_SCHEME
 from cardsieve.ml.training import BOOSTED, CANDIDATES, FOREST, LEAFWISE, LOGISTIC, Candidate, best_of, train, train_all
 from cardsieve.ml.voting import vote
 from cardsieve.names import DEFAULT_SEED, LABEL, TEST, TRAIN, VALIDATION
@@ -31,6 +32,7 @@ def boosted_model(
     *,
     budget: Budget = QUICK,
     seed: int = DEFAULT_SEED,
+    scheme: str = DEFAULT_SCHEME,
     stopping_share: float = 0.0,
 ) -> DataFrame:
     """Train class-weighted boosted trees with early stopping, save them, and score the later periods.
@@ -38,7 +40,7 @@ def boosted_model(
     Stopping watches validation, which flatters its score a little, unless a `stopping_share` of the train
     split is set aside for that.
     """
-    dataset = load_dataset(spark, data_dir)
+    dataset = load_dataset(spark, data_dir, scheme=scheme)
     if stopping_share:
         dataset = dataset.with_stopping_slice(stopping_share)
     model, scored = _train_save_and_score(BOOSTED.sized(budget, seed), dataset, out_dir)
@@ -83,12 +85,13 @@ def train_and_promote(
     budget: Budget = QUICK,
     seed: int = DEFAULT_SEED,
     sample_share: float = 1.0,
+    scheme: str = DEFAULT_SCHEME,
 ) -> DataFrame:
     """Train the four candidates, each with its imbalance remedy, and serve the best on validation.
 
     Writes 'models/<name>', 'served_model' and 'model_comparison.csv'.
     """
-    dataset = load_dataset(spark, data_dir, ONLY_TRAINING_FILE, sample_share, seed)
+    dataset = load_dataset(spark, data_dir, ONLY_TRAINING_FILE, sample_share, seed, scheme)
     models = train_all([candidate.sized(budget, seed) for candidate in CANDIDATES], dataset)
     return promote_best(models, output_folder(spark, out_dir))
 

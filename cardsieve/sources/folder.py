@@ -73,9 +73,9 @@ class Folder:
     def read_table(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet((self / name).path)
 
-    def write_report(self, name: str, summary: DataFrame) -> DataFrame:
-        """Write a summary as CSV with a header, keeping its row order across the part files."""
-        summary.write.csv(
+    def write_report(self, name: str, summary: DataFrame, one_file: bool = True) -> DataFrame:
+        """Write a summary as CSV with a header, in its row order. `one_file` is for those of a fixed size."""
+        (summary.coalesce(1) if one_file else summary).write.csv(
             (self / f"{name}.csv").path, mode="overwrite", header=True, escape='"',
             ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
         )

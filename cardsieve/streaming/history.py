@@ -10,18 +10,22 @@ from pyspark.sql import functions as F
 from cardsieve.functions.geo import is_place
 from cardsieve.functions.numeric import is_positive
 from cardsieve.names import CARD, HISTORY_FEATURES, TIME
-from cardsieve.operators.card_events import HISTORY_INPUTS
-from cardsieve.operators.card_state import merge_state
+from cardsieve.operators.card_events import HISTORY_INPUTS, as_events
+from cardsieve.operators.card_state import condense
 from cardsieve.operators.encoding import as_level
 from cardsieve.operators.history import add_card_history
 from cardsieve.operators.splits import aggregate_time
 from cardsieve.session import together
 from cardsieve.sources.scratch import cached
+from cardsieve.sources.tables import union_all
 from cardsieve.sources.versions import Versions
 from cardsieve.streaming.feed import max_delay
 from cardsieve.streaming.job import StreamingJob
 from cardsieve.streaming.sinks import AppendedTable
 
+# A micro-batch stores the digests of its own rows only. One in this many folds all earlier ones in as well.
+CONDENSE_EVERY = 16
+
 _FEATURE_SCHEMA = (
     "trans_num string, cc_num bigint, card_txn_1h bigint, card_txn_24h bigint, card_amt_ratio double, "
     "card_amt_dev double, card_hours_since_last double, card_dist_from_home_km double, "
@@ -48,27 +52,33 @@ class LiveCardHistory:
         return self.settled.read().where(F.lit(False)) if waiting is None else _features(waiting, state)
 
     def _stored(self) -> tuple[DataFrame | None, DataFrame | None]:
-        latest = self._snapshots.latest()
-        if latest is None:
+        """The card state and the waiting transactions after the last micro-batch."""
+        last = max(self._snapshots.numbers(), default=None)
+        if last is None:
             return None, None
-        return self._spark.read.parquet((latest / "digests").path), self._spark.read.parquet((latest / "waiting").path)
+        since_condensed = range(last - last % CONDENSE_EVERY, last + 1)
+        state = self._spark.read.parquet(*[(self._snapshots[number] / "digests").path for number in since_condensed])
+        return state, self._spark.read.parquet((self._snapshots[last] / "waiting").path)
 
     def _settle(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in self._snapshots:
             return
         state, waiting = self._stored()
         unsettled = batch if waiting is None else batch.unionByName(waiting)
+        folded_in = [state] if state is not None and batch_id % CONDENSE_EVERY == 0 else []
+
         # The snapshot appears last. After a stop, the batch is redone from the one before, to the same effect.
         with cached(unsettled), self._snapshots.publish(batch_id) as draft:
             is_due = F.col(TIME) < aggregate_time(unsettled, F.max("arrived_at") - max_delay())
             due = unsettled.where(is_due)
+            digests = condense(union_all([as_events(due, F.col("delivery_id")), *folded_in]))
             together(
                 self._spark,
                 lambda: self.settled.write(_features(due, state), batch_id),
-                lambda: draft.write_table("digests", merge_state(state, due, F.col("delivery_id"))),
+                lambda: draft.write_table("digests", digests),
                 lambda: draft.write_table("waiting", unsettled.where(~is_due)),
             )
-        self._snapshots.drop_superseded()
+        self._snapshots.drop_superseded(keep=CONDENSE_EVERY + 1)
 
 
 def _features(transactions: DataFrame, state: DataFrame | None) -> DataFrame:

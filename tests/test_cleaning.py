@@ -8,8 +8,9 @@ import pytest
 from cardsieve.functions.features import add_row_features
 from cardsieve.names import BOTH_FILES
 from cardsieve.operators import cleaning
+from cardsieve.plans.features import category_history_risk
 from cardsieve.plans.ingestion import clean_transactions
-from tests.checks import by_key, records
+from tests.checks import assert_matches_statement, by_key, records
 from tests.samples import as_arrow, frame, transaction, write_tables
 
 
@@ -67,6 +68,11 @@ def test_tables_quarantine_and_audit_agree_after_a_rerun(spark, odd_dir, tmp_pat
         assert (audit["rows_in"], audit["rows_out"]) == (len(raw_ids), len(kept["row_id"]))
 
 
+def test_later_jobs_can_start_from_the_clean_tables(spark, odd_dir, tmp_path):
+    clean_transactions(spark, odd_dir, str(tmp_path))
+    assert_matches_statement(category_history_risk(spark, str(tmp_path)), "category_history_risk", odd_dir)
+
+
 def test_row_features_of_a_saturday_night_purchase(spark):
     (row,) = features_of(spark, [transaction()])
     expected = {

@@ -1,6 +1,7 @@
 """Streams give the batch answer however they are cut, stopped and restarted."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -19,21 +20,27 @@ from tests.samples import START, delivery, frame, write_tables
 MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 
 
+def land(data_dir, landing, start, end):
+    """Let a stretch of the feed arrive, all at once."""
+    deliveries = pq.read_table(f"{data_dir}/txn_feed.parquet").sort_by("delivery_id").sort_by("arrived_at")
+    pq.write_table(deliveries[start:end], landing / "_arriving")
+    (landing / "_arriving").rename(landing / f"{start}.parquet")
+
+
 @pytest.fixture(scope="module")
 def interrupted(spark, odd_dir, tmp_path_factory):
     """The tables of all feed queries after three runs, of which the first two stop before their last commit."""
     root = tmp_path_factory.mktemp("interrupted")
     (root / "landing").mkdir()
-    deliveries = pq.read_table(f"{odd_dir}/txn_feed.parquet").sort_by("delivery_id").sort_by("arrived_at")
     probabilities = served_probabilities(read_table(spark, odd_dir, "model_scores"))
     threshold = evaluation.evaluate_models(spark, odd_dir, models=["boosted"]).first().threshold
 
-    for start, end in ((0, 190), (190, 330), (330, len(deliveries))):
+    for start, end in ((0, 190), (190, 330), (330, None)):
         for commits in root.glob("out/checkpoints/*/commits"):
             last = max(int(commit.name) for commit in commits.iterdir() if commit.name.isdigit())
             (commits / str(last)).unlink()
             (commits / f".{last}.crc").unlink()
-        pq.write_table(deliveries[start:end], root / "landing" / f"{start}.parquet")
+        land(odd_dir, root / "landing", start, end)
         with StreamingJob(Folder(spark, str(root / "landing")), Folder(spark, str(root / "out"))) as job:
             accepted = feed.start_accepting(job)
             quarantine, counts = feed.start_quarantine(job), feed.start_delivery_counts(job, accepted)
@@ -69,6 +76,17 @@ def test_the_quarantine_holds_what_the_audit_counts(interrupted):
     )
 
 
+def test_card_history_across_condensed_and_dropped_snapshots(spark, odd_dir, folder, monkeypatch):
+    monkeypatch.setattr("cardsieve.streaming.history.CONDENSE_EVERY", 2)
+    with StreamingJob(folder / "landing", folder) as job:
+        history = LiveCardHistory(job, feed.start_accepting(job))
+        for start in range(0, 500, 125):
+            land(odd_dir, Path(job.landing.path), start, start + 125)
+            job.catch_up()
+    assert len((folder / "card_state").entries()) == 3
+    assert_matches_statement(history.settled.read().union(history.provisional()), "stream_card_history", odd_dir)
+
+
 def test_a_delivery_at_the_very_limit_joins_two_sessions(spark, tmp_path):
     bridge = START + 30 * MINUTE
     data_dir = write_tables(tmp_path, txn_feed=[

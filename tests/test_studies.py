@@ -1,4 +1,3 @@
-import json
 from collections import Counter
 
 import pyarrow.parquet as pq
@@ -9,6 +8,7 @@ from cardsieve.ml.model import ModelStore
 from cardsieve.ml.preprocessor import Preprocessor
 from cardsieve.ml.search import SEARCH_SPACE, draw_settings, load_settings
 from cardsieve.plans import analysis, datasets, splitting, studies, tuning
+from cardsieve.sources.folder import Folder
 from tests.checks import assert_far_better_than_chance, by_key, records
 from tests.samples import write_tables
 
@@ -122,5 +122,6 @@ def test_the_whole_analysis_is_blind_to_test_labels(spark, data_dir, tmp_path):
     reports = ["profiles/clean_audit", "encoding_comparison", "model_comparison", "resampling", "voting"]
     reports += ["test/metrics", "test/classes", "test/confusion_matrix", "test/top_features"]
     assert all((out / f"{name}.csv" / "_SUCCESS").exists() for name in reports)
-    (metadata,) = out.glob("served_model/*/metadata.json")
-    assert {row["model"] for row in rows.values()} == {json.loads(metadata.read_text())["name"]}
+    served = ModelStore(Folder(spark, str(out)) / "served_model").metadata()
+    assert {row["model"] for row in rows.values()} == {served["name"]}
+    assert served["test"]["flagged"] == sum(row["predicted"] for row in rows.values())
