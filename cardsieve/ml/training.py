@@ -178,12 +178,16 @@ def beats(model: FraudModel, baseline: FraudModel, margin: float = 0.0) -> bool:
 
 
 def _spread(matrix: DataFrame, n_rows: int) -> DataFrame:
-    """Even tasks in a fixed row order. MLlib samples by position, so this makes a fit repeatable."""
+    """Even tasks in a fixed row order. MLlib samples by position, so this makes a fit repeatable.
+
+    The order is by amount: neighbouring rows then mostly reach the same tree node, whose counters stay in cache.
+    """
+    amount = F.get(F.unwrap_udt(FEATURES)["values"], 0)
     busy_tasks = min(task_count(matrix.sparkSession), math.ceil(n_rows / MIN_TASK_ROWS))
     label = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     return (
         matrix.repartition(max(busy_tasks, math.ceil(n_rows / MAX_TASK_ROWS)), "row_id")
-        .sortWithinPartitions("row_id", "source")
+        .sortWithinPartitions(amount, "row_id", "source")
         .select(label, FEATURES)
     )
 

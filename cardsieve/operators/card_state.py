@@ -20,6 +20,7 @@ from cardsieve.operators.card_events import (
     TALLY,
     as_events,
     category_digest,
+    of_cards_in,
     recent_digest,
     tally_digest,
 )
@@ -28,10 +29,6 @@ from cardsieve.sources.tables import union_all
 from cardsieve.sources.versions import Versions
 
 
-def state_of_cards_in(state: DataFrame, transactions: DataFrame) -> DataFrame:
-    return state.join(transactions.select(CARD).distinct(), CARD, "left_semi")
-
-
 def condense(events: DataFrame) -> DataFrame:
     """The smallest state for some events, which may be transactions, earlier states, or both."""
     return union_all([recent_digest(events, [CARD]), _last_day(events), category_digest(events, [CARD])])
@@ -43,7 +40,7 @@ def merge_state(state: DataFrame | None, transactions: DataFrame, tie_break: Col
     if state is None:
         return condense(events)
     untouched = state.join(transactions.select(CARD).distinct(), CARD, "left_anti")
-    return union_all([condense(union_all([events, state_of_cards_in(state, transactions)])), untouched])
+    return union_all([condense(union_all([events, of_cards_in(state, transactions)])), untouched])
 
 
 def describe_cards(state: DataFrame) -> DataFrame:

@@ -100,12 +100,12 @@ def _plan_cells(points: DataFrame, n_points: int, n_numeric: int) -> CellTree:
     """Lay out the cells on a probe of bounded size. The layout affects the cost of an exact search only."""
     enough_for_all_tasks = min(task_count(points.sparkSession), n_points // MIN_CELL_ROWS)
     n_cells = min(MAX_CELLS, max(n_points // CELL_ROWS, enough_for_all_tasks))
-    probe = []
+    probe = np.empty((0, 0))
     if n_cells > 1:
         # Chosen by a hash of the id, so that an approximate search does not depend on storage order either.
-        share = min(1.0, n_cells * SAMPLES_PER_CELL / n_points)
-        probe = points.where(uniform_fraction(F.col("row_id"), 0, "cells") < share).select("point").collect()
-    return CellTree.grow(np.array([row.point for row in probe]), n_numeric, leaf_size=SAMPLES_PER_CELL * 3 // 2)
+        chosen = uniform_fraction(F.col("row_id"), 0, "cells") < n_cells * SAMPLES_PER_CELL / n_points
+        probe = np.array(list(points.where(chosen).toArrow()["point"].to_numpy()))
+    return CellTree.grow(probe, n_numeric, leaf_size=SAMPLES_PER_CELL * 3 // 2)
 
 
 def _boxes(members: DataFrame) -> list[tuple[int, list, list]]:

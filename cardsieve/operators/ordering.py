@@ -25,6 +25,7 @@ SEGMENT = "_segment"
 
 MIN_SEGMENT_ROWS = 4096
 SEGMENTS_PER_TASK = 4
+MAX_SEGMENTS = 65_536
 SAMPLES_PER_SEGMENT = 32
 
 
@@ -44,7 +45,7 @@ class Segments:
         keys = frame.select(_key([*by, *order]).alias("key"))
         key_type = keys.schema["key"].dataType
         n_rows = frame.count()
-        n_segments = SEGMENTS_PER_TASK * task_count(frame.sparkSession)
+        n_segments = min(MAX_SEGMENTS, SEGMENTS_PER_TASK * task_count(frame.sparkSession))
         segment_rows = max(MIN_SEGMENT_ROWS, math.ceil(n_rows / n_segments))
         if n_rows <= segment_rows:
             return cls(key_type, [])

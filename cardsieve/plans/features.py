@@ -1,14 +1,15 @@
 """Row and card-history features, and what they say about fraud."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.functions.features import add_row_features
-from cardsieve.names import BOTH_FILES, CARD, HISTORY_FEATURES, ROW_FEATURES, ROW_KEY, TIME, TRAIN
+from cardsieve.names import BOTH_FILES, CARD, HISTORY_FEATURES, ROW_FEATURES, ROW_KEY, TIME, TRAIN_FILE
 from cardsieve.operators.card_events import HISTORY_INPUTS
 from cardsieve.operators.card_state import CardStateTable
 from cardsieve.operators.history import add_card_history
 from cardsieve.operators.risk_factors import compare_classes_by_category, rank_features_by_signal
-from cardsieve.operators.splits import add_time_gaps, file_order, in_split, split_on_time
+from cardsieve.operators.splits import VALIDATION_SHARE, add_time_gaps, file_order, start_of_last
 from cardsieve.plans.inputs import clean_files
 from cardsieve.sources.scratch import output_folder
 
@@ -43,9 +44,12 @@ def category_history_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_signal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ROC-AUC of each of the twenty features on its own, ranked by distance from chance."""
-    history = add_card_history(split_on_time(clean_files(spark, data_dir)), file_order())
-    return rank_features_by_signal(add_row_features(in_split(history, TRAIN)), ROW_FEATURES + HISTORY_FEATURES)
+    """The ROC-AUC of each of the twenty features on the train split, ranked by distance from chance."""
+    rows, in_training_file = clean_files(spark, data_dir), F.col("source") == TRAIN_FILE
+    # Early rows of the test file are history to the train split, though not part of it.
+    early = rows.where(F.col(TIME) < start_of_last(rows.where(in_training_file), VALIDATION_SHARE))
+    train = add_card_history(early, file_order()).where(in_training_file)
+    return rank_features_by_signal(add_row_features(train), ROW_FEATURES + HISTORY_FEATURES)
 
 
 def card_state_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -35,8 +35,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    master = spark.sparkContext.master
-    return master == "local" or master.startswith("local[")
+    return spark.sparkContext.master.startswith("local")
 
 
 def task_count(spark: SparkSession) -> int:

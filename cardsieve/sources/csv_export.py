@@ -21,7 +21,7 @@ FIELDS_PER_RECORD = 1 + len(TRANSACTION)
 
 # One field and its comma, directly after the last match. An unclosed quote ends the run of matches.
 _NEXT_FIELD = r'\G("(?:[^"]++|"")*+"[^,]*+|(?!")[^,]*+),'
-_QUOTED = r'(?s)\A"((?:[^"]++|"")*+)"'
+_QUOTED = r'\A"((?:[^"]++|"")*+)"'
 
 
 def read_csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -71,8 +71,9 @@ def parse_csv_lines(lines: DataFrame) -> DataFrame:
 
 
 def _unquoted(field: Column) -> Column:
-    inner = F.replace(F.regexp_replace(field, _QUOTED, "$1"), F.lit('""'), F.lit('"'))
-    return F.when(~field.isin("", '""'), F.when(field.startswith('"'), inner).otherwise(field))
+    enclosed = F.replace(F.regexp_extract(field, _QUOTED, 1), F.lit('""'), F.lit('"'))
+    text = F.when(field.startswith('"'), F.concat(enclosed, F.regexp_replace(field, _QUOTED, ""))).otherwise(field)
+    return F.when(~field.isin("", '""'), text)
 
 
 def _converted(text: Column, data_type: DataType) -> Column:

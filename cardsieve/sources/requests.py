@@ -26,6 +26,8 @@ UNREADABLE_BODY = -1
 _UNTYPED_RECORD = StructType([
     StructField(field.name, VariantType() if field.dataType == StringType() else StringType()) for field in RECORD
 ])
+# A JSON number with an exponent is parsed as a double, which cannot hold a card number. Quoted, it stays exact.
+_WHOLE_FIELD_WITH_EXPONENT = r'("(?:cc_num|city_pop)"\s*:\s*)(-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d++)'
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -46,10 +48,12 @@ def with_elements(requests: DataFrame) -> DataFrame:
     # JSON may repeat a key, and the last value counts. Without this Spark calls such a body malformed.
     requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
+    body = F.regexp_replace("body", _WHOLE_FIELD_WITH_EXPONENT, '$1"$2"')
+
     # The parser ignores whatever follows the first value. Inside a list that ends with the body's own
     # hash, the body has to be exactly one value for the hash to come out second.
     seal = F.xxhash64("body").cast("string")
-    sealed = F.try_parse_json(F.concat(F.lit("["), "body", F.lit(","), seal, F.lit("]")))
+    sealed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(","), seal, F.lit("]")))
     intact = F.try_variant_get("sealed", "$[1]", "string") == seal
     record_type = _UNTYPED_RECORD.simpleString()
     listed = F.try_variant_get("sealed", "$[0].transactions", f"array<{record_type}>")

@@ -13,9 +13,9 @@ def records(frame):
     return [row.asDict() for row in frame.collect()]
 
 
-def by_key(frame, *key):
-    """The rows by their key, which must be unique."""
-    rows = records(frame)
+def by_key(table, *key):
+    """The rows of a frame or a list by their key, which must be unique."""
+    rows = table if isinstance(table, list) else records(table)
     found = {row[key[0]] if len(key) == 1 else tuple(row[name] for name in key): row for row in rows}
     assert len(found) == len(rows)
     return found

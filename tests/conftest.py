@@ -4,9 +4,10 @@ from pathlib import Path
 import pytest
 
 from cardsieve.operators import ordering
-from cardsieve.session import build_session
+from cardsieve.session import build_session, concurrently
 from cardsieve.sources.folder import Folder
 from tests import samples
+from tests.checks import records
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,22 @@ def odd_dir(tmp_path_factory):
     return samples.write_tables(tmp_path_factory.mktemp("odd"), **samples.odd_tables())
 
 
+@pytest.fixture(scope="session")
+def run_jobs(spark, data_dir, tmp_path_factory):
+    """Runs jobs that take an out_dir side by side, and gives each one's rows and output folder."""
+
+    def run(options_by_job):
+        root = Folder(spark, str(tmp_path_factory.mktemp("jobs")))
+
+        def run_one(job):
+            out = root / job.__name__
+            return records(job(spark, data_dir, out.path, **options_by_job[job])), out
+
+        return dict(zip(options_by_job, concurrently(spark, run_one, options_by_job)))
+
+    return run
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))

@@ -1,3 +1,6 @@
+import re
+from pathlib import Path
+
 from cardsieve.cli import build_parser, find_jobs
 from cardsieve.ml.learners import FULL, Budget
 from cardsieve.plans import studies
@@ -8,6 +11,11 @@ def test_every_job_explains_itself():
     assert "card_velocity" in build_parser().format_help()
 
 
+def test_the_job_list_is_complete():
+    listed = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert set(re.findall(r"^\| \[?`(\w+)`", listed, re.MULTILINE)) == set(find_jobs())
+
+
 def test_options_take_the_type_of_their_default():
     parse = build_parser().parse_args
     options = parse("top_k_feature_sweep in --out-dir out --sizes 5 9 --sample-share 0.5 --budget rounds=7".split())

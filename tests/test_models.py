@@ -1,6 +1,5 @@
 """Trained models have no exact answer, so they are held to held-out quality and to exact round trips."""
 
-import json
 from dataclasses import replace
 
 import numpy as np
@@ -34,6 +33,20 @@ def unstopped(dataset):
     return train(Candidate("unstopped", Boosting(rounds=4, max_depth=3, patience=None)), dataset)
 
 
+@pytest.fixture(scope="module")
+def results(run_jobs):
+    """The four models at their default size, and smaller runs of the jobs built on them."""
+    return run_jobs({
+        models.boosted_model: {},
+        models.leafwise_model: {},
+        models.forest_model: {},
+        models.logistic_smote_model: {},
+        models.early_stopping_curve: {"budget": SMALL},
+        models.train_and_promote: {"budget": SMALL},
+        serving.model_card: {"budget": SMALL},
+    })
+
+
 def pairs(rows, score="probability", **conditions):
     return [(row["is_fraud"], row[score]) for row in rows if conditions.items() <= row.items()]
 
@@ -44,8 +57,9 @@ def pairs(rows, score="probability", **conditions):
     (models.forest_model, "forest"),
     (models.logistic_smote_model, "logistic"),
 ])
-def test_a_model_finds_fraud_and_scores_alike_when_reloaded(spark, data_dir, dataset, later_rows, folder, job, name):
-    scored = by_key(job(spark, data_dir, folder.path), "source", "row_id")
+def test_a_model_finds_fraud_and_scores_alike_when_reloaded(results, dataset, later_rows, job, name):
+    rows, folder = results[job]
+    scored = by_key(rows, "source", "row_id")
     for split in ("validation", "test"):
         assert_far_better_than_chance(pairs(scored.values(), split=split))
 
@@ -90,8 +104,8 @@ def test_a_stopping_slice_is_the_end_of_the_train_split(dataset):
     assert periods["train"]["ends"] < periods["stopping"]["starts"]
 
 
-def test_the_model_kept_with_a_curve_ends_at_its_best_point(spark, data_dir, folder):
-    curve = records(models.early_stopping_curve(spark, data_dir, folder.path, budget=SMALL))
+def test_the_model_kept_with_a_curve_ends_at_its_best_point(results):
+    curve, folder = results[models.early_stopping_curve]
     (best,) = (row for row in curve if row["is_best"])
     assert [row["boost_round"] for row in curve] == [1, 2, 3]
     assert best == max(curve, key=lambda row: row["pr_auc"])
@@ -127,8 +141,8 @@ def test_the_voting_model(spark, data_dir):
         assert row["hard_vote"] == (row["votes"] >= 2)
 
 
-def test_the_promoted_model_reproduces_its_row(spark, data_dir, dataset, folder):
-    best, *others = records(models.train_and_promote(spark, data_dir, folder.path, budget=SMALL))
+def test_the_promoted_model_reproduces_its_row(results, dataset):
+    (best, *others), folder = results[models.train_and_promote]
     assert best["promoted"] and not any(row["promoted"] or row["pr_auc"] > best["pr_auc"] for row in others)
     assert (folder / "models").entries() == ["boosted", "forest", "leafwise", "logistic"]
     served = ModelStore(folder / "served_model").load()
@@ -177,9 +191,9 @@ def test_batch_and_stream_score_requests_alike(spark, odd_dir, unstopped, folder
         assert row["reasons"].startswith("nothing_unusual,") == (row["fraud_probability"] < 0.2)
 
 
-def test_the_model_card(spark, data_dir, dataset, tmp_path):
-    rows = records(serving.model_card(spark, data_dir, str(tmp_path), budget=SMALL))
-    shares, card = [row["importance"] for row in rows], json.loads((tmp_path / "model_card.json").read_text())
+def test_the_model_card(results, dataset):
+    rows, folder = results[serving.model_card]
+    shares, card = [row["importance"] for row in rows], folder.read_json("model_card")
     assert [row["feature_rank"] for row in rows] == list(range(1, 16))
     assert shares == sorted(shares, reverse=True) and sum(shares) < 1.0001
     assert {"amt", "amt_log"} & {row["feature"] for row in rows}

@@ -1,6 +1,8 @@
 """Reading CSV lines and JSON requests. The broken input here is made up."""
 
+import csv
 import json
+import random
 from datetime import date, datetime
 from types import SimpleNamespace
 
@@ -37,6 +39,16 @@ def test_csv_text_survives_a_round_trip(spark):
     ]
 
 
+def test_damaged_csv_lines_are_split_as_the_standard_library_splits_them(spark):
+    chance, good = random.Random(6), csv_line(merchant='A, "B"')
+    places = [chance.randrange(35, 60) for _ in range(300)]
+    lines = [good[:place] + "".join(chance.choices('",x', k=2)) + good[place + 1 :] for place in places]
+    for line, row in zip(lines, parsed_lines(spark, lines)):
+        fields, *next_line = csv.reader([line, "a line that an unclosed quote would swallow"])
+        assert (row["status"] != "bad_shape") == (len(fields) == 23 and bool(next_line))
+        assert row["status"] != "ok" or [row["merchant"] or "", row["category"] or ""] == fields[3:5]
+
+
 def test_csv_statuses(spark):
     good = csv_line()
     cases = {
@@ -103,6 +115,12 @@ def test_field_names_match_exactly_and_the_last_repeat_counts(spark):
     assert [(row["record_no"], row["amt"]) for row in rows] == [(0, None), (0, 2.0)]
 
 
+def test_a_card_number_with_an_exponent_stays_exact(spark):
+    quoted = json.dumps({"merchant": '"cc_num": 1e3'})
+    card, text = parsed_bodies(spark, ['{"cc_num": 9.900000000000001e15}', quoted])
+    assert (card["cc_num"], text["merchant"]) == (9900000000000001, '"cc_num": 1e3')
+
+
 def test_validation_names_every_fault_and_includes_the_limits(spark):
     at_limits = record(amt=100_000, lat=-90, merch_long=180, city_pop=0, merchant="\U0001f6d2" * 200, dob="2024-04-08")
     beyond = record(

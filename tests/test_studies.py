@@ -22,8 +22,22 @@ def floor(spark, data_dir):
     return 10 * validation.agg({"is_fraud": "avg"}).first()[0]
 
 
-def test_each_strategy_fits_the_planned_rows_and_none_touches_validation(spark, data_dir, floor):
-    study = by_key(studies.resampling_study(spark, data_dir, budget=SMALL), "strategy")
+@pytest.fixture(scope="module")
+def results(run_jobs):
+    return run_jobs({
+        studies.resampling_study: {"budget": SMALL},
+        studies.encoding_scheme_study: {"budget": SMALL},
+        studies.history_feature_study: {"budget": SMALL},
+        studies.shuffle_inflation_study: {"budget": SMALL},
+        studies.top_k_feature_sweep: {"budget": SMALL, "sizes": (50, 5, 10**6)},
+        tuning.tune_random_search: {"budget": SMALL, "trials": 2},
+        tuning.cross_validate_tuning: {"budget": SMALL, "folds": 3},
+        tuning.cross_validate_history: {"budget": SMALL, "folds": 3},
+    })
+
+
+def test_each_strategy_fits_the_planned_rows_and_none_touches_validation(spark, data_dir, results, floor):
+    study = by_key(results[studies.resampling_study][0], "strategy")
     for strategy, planned in by_key(splitting.resampling_plan(spark, data_dir), "strategy").items():
         row = study[strategy]
         assert (row["train_rows_seen"], row["fraud_share"]) == (planned["train_rows_seen"], planned["fraud_share"])
@@ -32,8 +46,8 @@ def test_each_strategy_fits_the_planned_rows_and_none_touches_validation(spark,
     assert study["none"]["pr_auc"] >= floor
 
 
-def test_encoding_study(spark, data_dir, floor):
-    one_hot, frequency, target = rows = records(studies.encoding_scheme_study(spark, data_dir, budget=SMALL))
+def test_encoding_study(results, floor):
+    one_hot, frequency, target = rows = results[studies.encoding_scheme_study][0]
     assert [row["n_features"] - one_hot["n_features"] for row in rows] == [0, 4, 7]
     for row in rows:
         assert row["pr_auc"] >= floor and row["gain"] == row["pr_auc"] - one_hot["pr_auc"]
@@ -41,8 +55,8 @@ def test_encoding_study(spark, data_dir, floor):
         assert row["use_target"] == (target["pr_auc"] - frequency["pr_auc"] > 0.002)
 
 
-def test_history_study(spark, data_dir, floor, folder):
-    row_level, history = records(studies.history_feature_study(spark, data_dir, folder.path, budget=SMALL))
+def test_history_study(spark, data_dir, results, floor):
+    (row_level, history), folder = results[studies.history_feature_study]
     importances = spark.read.csv((folder / "history_importances.csv").path, header=True, escape='"').collect()
     share = sum(float(row.importance) for row in importances if row.feature.startswith("card_"))
     own_train = datasets.build_history_dataset(spark, data_dir, (folder / "own").path).where("split = 'train'")
@@ -54,15 +68,17 @@ def test_history_study(spark, data_dir, floor, folder):
     assert min(row_level["pr_auc"], history["pr_auc"]) >= floor
 
 
-def test_shuffle_study(spark, data_dir, floor):
-    on_time, shuffled = records(studies.shuffle_inflation_study(spark, data_dir, budget=SMALL))
+def test_shuffle_study(results, floor):
+    (on_time, shuffled), folder = results[studies.shuffle_inflation_study]
+    assert folder.read_json("shuffle_inflation")["inflation"] == shuffled["inflation"]
     assert on_time["n_train_rows"] + on_time["n_valid_rows"] == shuffled["n_train_rows"] + shuffled["n_valid_rows"]
     assert (on_time["inflation"], shuffled["inflation"]) == (0, shuffled["pr_auc"] - on_time["pr_auc"])
     assert min(on_time["pr_auc"], shuffled["pr_auc"]) >= floor
 
 
-def test_feature_sweep_skips_sizes_beyond_the_matrix(spark, data_dir, floor):
-    rows = records(studies.top_k_feature_sweep(spark, data_dir, sizes=(50, 5, 10**6), budget=SMALL))
+def test_feature_sweep_skips_sizes_beyond_the_matrix(results, floor):
+    rows, folder = results[studies.top_k_feature_sweep]
+    assert {row["decision"] for row in rows} == {folder.read_json("feature_decision")["decision"]}
     assert [(row["k"], row["is_full"]) for row in rows[:-1]] == [(5, False), (50, False)]
     assert [row for row in rows if row["is_best"]] == [max(rows, key=lambda row: row["pr_auc"])]
     assert rows[-1]["is_full"] and rows[-1]["gain"] == 0 and all(row["pr_auc"] >= floor for row in rows)
@@ -74,8 +90,8 @@ def test_trials_are_distinct_seeded_points_of_the_grid():
     assert all({getattr(trial, name) for trial in drawn} == set(values) for name, values in SEARCH_SPACE.items())
 
 
-def test_a_refit_serves_what_the_search_found_and_keeps_other_metadata(spark, data_dir, floor, folder):
-    baseline, *trials = records(tuning.tune_random_search(spark, data_dir, folder.path, trials=2, budget=SMALL))
+def test_a_refit_serves_what_the_search_found_and_keeps_other_metadata(spark, data_dir, results, floor):
+    (baseline, *trials), folder = results[tuning.tune_random_search]
     best = max(trials, key=lambda row: row["pr_auc"])
     assert best["is_best"] and not baseline["is_best"] and best["tuning_helped"] == (best["gain"] > 0.002)
     assert all(getattr(load_settings(folder)["tuned"], name) == best[name] for name in SEARCH_SPACE)
@@ -94,8 +110,9 @@ def test_a_refit_serves_what_the_search_found_and_keeps_other_metadata(spark, da
     (tuning.cross_validate_tuning, "cv_tuning", ("untuned", "tuned"), 0),
     (tuning.cross_validate_history, "cv_history", ("row_level", "history"), 8),
 ])
-def test_each_fold_is_fitted_on_its_own_past(spark, data_dir, folder, job, report, configs, more_features):
-    rows = by_key(job(spark, data_dir, folder.path, folds=3, budget=SMALL), "config", "fold")
+def test_each_fold_is_fitted_on_its_own_past(spark, data_dir, results, job, report, configs, more_features):
+    per_fold, folder = results[job]
+    rows = by_key(per_fold, "config", "fold")
     blocks = Counter(row.valid_fold for row in splitting.time_series_folds(spark, data_dir, folds=3).collect())
     baseline, other = ([rows[config, fold] for fold in (1, 2, 3)] for config in configs)
     for (_, fold), row in rows.items():
