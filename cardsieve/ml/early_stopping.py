@@ -20,6 +20,8 @@ from cardsieve.operators.ranking import Ranking
 
 @dataclass(frozen=True)
 class CurvePoint:
+    """Validation quality after one boosting round; None if validation lacks a class."""
+
     boost_round: int
     pr_auc: float | None
     best_round_so_far: int

@@ -1,9 +1,13 @@
-"""Settings of the MLlib learners. The defaults are the full-size models; a `Budget` lowers them."""
+"""Settings of the MLlib learners. The defaults are the full-size models; a `Budget` lowers them.
+
+A learner's `min_task_rows` is the number of rows from which its work outweighs the overhead of a task.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import ClassVar
 
 from pyspark.ml.classification import (
     ClassificationModel,
@@ -52,6 +56,8 @@ class TrainingRows:
 
 @dataclass(frozen=True)
 class Fit:
+    """A fitted classifier, with its validation curve if it was stopped early."""
+
     classifier: ClassificationModel
     curve: Sequence[CurvePoint] = ()
 
@@ -70,6 +76,8 @@ class Boosting:
     patience: int | None = 50
     seed: int = DEFAULT_SEED
 
+    min_task_rows: ClassVar[int] = 4_000
+
     def within(self, budget: Budget) -> Boosting:
         rounds, depth = _at_most(self.rounds, budget.rounds), _at_most(self.max_depth, budget.depth)
         return replace(self, rounds=rounds, max_depth=depth)
@@ -112,6 +120,8 @@ class Forest:
     max_depth: int = 20
     seed: int = DEFAULT_SEED
 
+    min_task_rows: ClassVar[int] = 500
+
     def within(self, budget: Budget) -> Forest:
         trees, depth = _at_most(self.trees, budget.forest_trees), _at_most(self.max_depth, budget.forest_depth)
         return replace(self, trees=trees, max_depth=depth)
@@ -136,6 +146,8 @@ class Logistic:
     tolerance: float = 1e-3
     seed: int = DEFAULT_SEED
 
+    min_task_rows: ClassVar[int] = 20_000
+
     def within(self, budget: Budget) -> Logistic:
         return self
 

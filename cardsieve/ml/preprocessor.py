@@ -55,6 +55,7 @@ class Preprocessor:
         numeric: Sequence[str] = ROW_FEATURES,
         smoothing: float = SMOOTHING,
     ) -> Preprocessor:
+        """Fit the scales and the levels. One fit serves every scheme; see `with_scheme`."""
         if "target" in _blocks_of(scheme) and LABEL not in train.columns:
             raise ValueError(f"the scheme {scheme!r} needs the label column {LABEL}")
         require_columns(train, [*numeric, *CATEGORICAL])

@@ -22,13 +22,14 @@ from cardsieve.operators.resampling import ClassCounts, synthesize_frauds, under
 from cardsieve.session import MAX_CONCURRENT_JOBS, concurrently, task_count
 from cardsieve.sources.scratch import cached, enable_checkpoints
 
-# Rows per training task: enough to outweigh a task's overhead, few enough to stay in memory once binned.
-MIN_TASK_ROWS = 4_000
+# Few enough rows per training task to stay in memory once MLlib has binned them.
 MAX_TASK_ROWS = 100_000
 
 
 @dataclass(frozen=True)
 class AllRows:
+    """No resampling. Like the others, it can give its class counts beforehand and the training matrix itself."""
+
     def planned(self, counts: ClassCounts) -> ClassCounts:
         return counts
 
@@ -38,6 +39,8 @@ class AllRows:
 
 @dataclass(frozen=True)
 class Undersampling:
+    """Drop legitimate rows at random until there are `ratio` frauds for each."""
+
     ratio: float
 
     def planned(self, counts: ClassCounts) -> ClassCounts:
@@ -49,6 +52,8 @@ class Undersampling:
 
 @dataclass(frozen=True)
 class Smote:
+    """Add synthetic frauds until there are `ratio` frauds for each legitimate row."""
+
     ratio: float
     reach_share: float = EXACT
     blend_levels: bool = True
@@ -114,7 +119,8 @@ def train(candidate: Candidate, dataset: Dataset) -> FraudModel:
     fraud_weight = candidate.fraud_weight or before.class_weight or 1.0
 
     started = perf_counter()
-    with cached(_spread(candidate.resampling.matrix(dataset, candidate.learner.seed), planned.rows)) as matrix:
+    resampled = candidate.resampling.matrix(dataset, candidate.learner.seed)
+    with cached(_spread(resampled, planned.rows, candidate.learner.min_task_rows)) as matrix:
         seen = ClassCounts.of(matrix)
         fit = candidate.learner.fit(TrainingRows(matrix, seen, fraud_weight), dataset.stopping_matrix())
 
@@ -177,13 +183,13 @@ def beats(model: FraudModel, baseline: FraudModel, margin: float = 0.0) -> bool:
     return (gain(model, baseline) or 0.0) > margin
 
 
-def _spread(matrix: DataFrame, n_rows: int) -> DataFrame:
+def _spread(matrix: DataFrame, n_rows: int, min_task_rows: int) -> DataFrame:
     """Even tasks in a fixed row order. MLlib samples by position, so this makes a fit repeatable.
 
     The order is by amount: neighbouring rows then mostly reach the same tree node, whose counters stay in cache.
     """
     amount = F.get(F.unwrap_udt(FEATURES)["values"], 0)
-    busy_tasks = min(task_count(matrix.sparkSession), math.ceil(n_rows / MIN_TASK_ROWS))
+    busy_tasks = min(task_count(matrix.sparkSession), math.ceil(n_rows / min_task_rows))
     label = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     return (
         matrix.repartition(max(busy_tasks, math.ceil(n_rows / MAX_TASK_ROWS)), "row_id")

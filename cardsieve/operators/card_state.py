@@ -95,6 +95,7 @@ class CardStateTable:
         return current.read_json("merged_files") if current else []
 
     def merge(self, file_name: str, transactions: DataFrame, tie_break: Column) -> None:
+        """Publish the state with one more file's clean transactions, unless a file of that name is already in."""
         merged = self.merged_files()
         if file_name in merged:
             return

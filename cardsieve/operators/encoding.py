@@ -43,6 +43,8 @@ def smoothed_rate(frauds: Column, rows: Column, prior: Column, smoothing: Column
 
 @dataclass(frozen=True)
 class LevelSummary:
+    """Of one column: how many levels it has, the rows of its commonest, and the size of its lookup table."""
+
     n_levels: int = 0
     commonest: int = 0
     n_bytes: int = 0
@@ -114,6 +116,12 @@ class Levels:
             helpers += [seen, frauds]
         return rows.withColumns(added).drop(*helpers)
 
+    def rate_table(self, smoothing: float = SMOOTHING) -> DataFrame:
+        """The smoothed fraud rate of every level, and the prior that any other value gets."""
+        prior = F.lit(self.prior).cast("double")
+        rate = smoothed_rate(F.col("n_fraud"), F.col("n_rows"), prior, smoothing)
+        return self.table.select("column_name", "level", rate.alias("rate"), prior.alias("prior"))
+
     def frequency_table(self, later: DataFrame) -> DataFrame:
         """The count and share that every level is encoded with, including those that occur only in `later`."""
         used = count_levels(later, list(self.columns)).select("column_name", "level")

@@ -30,6 +30,7 @@ class CellTree:
 
     @classmethod
     def grow(cls, sample: np.ndarray, n_numeric: int, leaf_size: int) -> CellTree:
+        """Halve the sample until no part has more than `leaf_size` points."""
         parts, nodes = [sample], []
         while len(nodes) < len(parts):
             points = parts[len(nodes)]

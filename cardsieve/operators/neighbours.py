@@ -70,6 +70,7 @@ def nearest_neighbours(
 
 
 def _candidate_pairs(points: DataFrame, n_points: int, n_numeric: int, k: int, reach_share: float) -> DataFrame:
+    """Each point's k best from its own cell and from every cell that it visits."""
     spark = points.sparkSession
     tree = _plan_cells(points, n_points, n_numeric)
     members = points.mapInArrow(

@@ -42,6 +42,7 @@ class Segments:
 
     @classmethod
     def plan(cls, frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> Segments:
+        """Sort a probe of the keys and cut at every 32nd, but only where one group fills the whole stride."""
         keys = frame.select(_key([*by, *order]).alias("key"))
         key_type = keys.schema["key"].dataType
         n_rows = frame.count()

@@ -33,6 +33,7 @@ class _Span:
         return self.below <= rank < self.below + self.size
 
     def bin_of(self, value: Column) -> Column:
+        """Equal bins, or the values themselves once few are left. Halving first keeps the width finite."""
         half_width = self.high / 2 - self.low / 2
         if self.size <= BINS or half_width == 0:
             return value
@@ -84,6 +85,7 @@ class OrderStatistics:
         return {key: [_interpolate(values[key], at) for at in places] for key, places in positions.items()}
 
     def _subdivide(self, spans: Sequence[_Span]) -> dict[_Span, list[_Span]]:
+        """One pass over the frame: the non-empty bins of each span, in rising order."""
         inside, entries = [], []
         for number, span in enumerate(spans):
             value = self._series[span.series]

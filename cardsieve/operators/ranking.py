@@ -110,6 +110,7 @@ class Ranking:
         )
 
     def _with_outcome(self, chosen: DataFrame, *kept: str) -> DataFrame:
+        """Complete the confusion matrix and its rates from tp and fp."""
         tp, fp, n_fraud = F.col("tp"), F.col("fp"), F.col("n_fraud")
         rates = class_rates(correct=tp, predicted=tp + fp, support=n_fraud)
         return chosen.withColumns({
@@ -182,6 +183,7 @@ def _has_both_classes() -> Column:
 
 
 def _areas() -> list[Column]:
+    """Aggregates over a group's curve points. A tie between a fraud and a legitimate row counts one half."""
     frauds, legit = F.col("frauds"), F.col("legit")
     n_fraud, n_legit = F.sum(frauds), F.sum(legit)
     pr_auc = F.when(_has_both_classes(), F.try_divide(F.sum(frauds * _precision()), n_fraud))

@@ -21,6 +21,8 @@ from cardsieve.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class ClassCounts:
+    """The rows of each class, and what resampling would make of them."""
+
     fraud: int = 0
     legit: int = 0
 

@@ -83,15 +83,20 @@ def feature_catalog(spark: SparkSession, data_dir: str, *, schemes: Sequence[str
 
 def frequency_encoding(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The frequency that each level is encoded with, also if it appears only after training. Writes 'encoder'."""
-    levels, later = _fit_levels(spark, data_dir, out_dir, CATEGORICAL)
+    levels, later = _fit_levels(data_dir, output_folder(spark, out_dir), CATEGORICAL)
     return levels.frequency_table(later)
 
 
 def target_encoding_frozen(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, smoothing: float = SMOOTHING
 ) -> DataFrame:
-    """Encode validation and test rows with smoothed fraud rates of the train split. Writes 'encoder'."""
-    levels, later = _fit_levels(spark, data_dir, out_dir, TARGET_ENCODED)
+    """Encode validation and test rows with smoothed fraud rates of the train split.
+
+    Writes the fitted 'encoder', and its rates and prior as the plain table 'target_rates'.
+    """
+    out = output_folder(spark, out_dir)
+    levels, later = _fit_levels(data_dir, out, TARGET_ENCODED)
+    out.write_table("target_rates", levels.rate_table(smoothing))
     return levels.encode(later, smoothing).select(*ROW_KEY, "split", *_TARGET_COLUMNS)
 
 
@@ -130,11 +135,9 @@ def _write_dataset(out: Folder, featured: DataFrame, scheme: str, numeric: Seque
     return matrices
 
 
-def _fit_levels(
-    spark: SparkSession, data_dir: str, out_dir: str | None, columns: Sequence[str]
-) -> tuple[Levels, DataFrame]:
+def _fit_levels(data_dir: str, out: Folder, columns: Sequence[str]) -> tuple[Levels, DataFrame]:
     """The saved levels of the train split, and the later rows."""
-    rows = split_on_time(clean_files(spark, data_dir, [TIME, LABEL, *columns]))
-    folder = output_folder(spark, out_dir) / "encoder"
+    rows = split_on_time(clean_files(out.spark, data_dir, [TIME, LABEL, *columns]))
+    folder = out / "encoder"
     Levels.fit(in_split(rows, TRAIN), columns).save(folder)
     return Levels.load(folder), in_split(rows, VALIDATION, TEST)

@@ -83,5 +83,6 @@ def load_dataset(
     seed: int = DEFAULT_SEED,
     scheme: str = DEFAULT_SCHEME,
 ) -> Dataset:
+    """Clean, split on time, derive the row features and encode."""
     rows = clean_files(spark, data_dir, MODEL_INPUTS, sources, sample_share, seed)
     return Dataset.build(featured_splits(rows), scheme)

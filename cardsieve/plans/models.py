@@ -153,6 +153,7 @@ def _with_rows_seen(model: FraudModel, scored: DataFrame) -> DataFrame:
 
 
 def _penalised_log_loss(model: FraudModel, dataset: Dataset) -> float:
+    """The logistic objective at the model's coefficients, summed in a form that cannot overflow."""
     against_label = vector_to_array("rawPrediction")[1 - F.col(LABEL)]
     loss = F.greatest(against_label, F.lit(0.0)) + F.log1p(F.exp(-F.abs(against_label)))
     summed = model.classifier.transform(dataset.matrix(TRAIN)).agg(F.sum(loss)).collect()[0][0]

@@ -20,6 +20,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:
+    """Raise an error that names every one of the columns that the frame lacks."""
     present = set(frame.columns)
     missing = [name for name in names if name not in present]
     if missing:

@@ -67,6 +67,7 @@ def start_delivery_counts(job: StreamingJob, accepted: AppendedTable) -> KeyedTa
 
 
 def _timeliness() -> Column:
+    """Judged by the delivery's own two times, so that it cannot depend on how the stream is cut."""
     time, arrival = F.col(TIME), F.col("arrived_at")
     return (
         F.when(F.col("trans_num").isNull() | time.isNull(), "incomplete")

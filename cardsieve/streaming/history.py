@@ -61,6 +61,7 @@ class LiveCardHistory:
         return state, self._spark.read.parquet((self._snapshots[last] / "waiting").path)
 
     def _settle(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the features of all that is due, add it to the card state, and keep the rest waiting."""
         if batch_id in self._snapshots:
             return
         state, waiting = self._stored()

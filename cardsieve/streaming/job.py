@@ -49,6 +49,7 @@ class StreamingJob:
             query.stop()
 
     def arrivals(self, schema: StructType) -> DataFrame:
+        """The landing folder as a stream."""
         reader = self.out.spark.readStream.schema(schema)
         if self._max_files:
             reader = reader.option("maxFilesPerTrigger", self._max_files)
@@ -57,6 +58,7 @@ class StreamingJob:
     def start(
         self, name: str, stream: DataFrame, write: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
+        """Start a query with its own checkpoint. `write` must cope with being given a micro-batch twice."""
         spark = self.out.spark
         writer = stream.writeStream.outputMode(mode).trigger(processingTime=self._interval).foreachBatch(write)
         with overridden(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(spark))}):

@@ -114,6 +114,14 @@ def test_the_saved_preprocessor_reproduces_the_saved_matrices(spark, odd_dir, fe
     assert known == sorted({row.merchant for row in train.collect()})
 
 
+def test_the_saved_rates_are_those_that_later_rows_get(spark, odd_dir, featured, folder):
+    encoded = datasets.target_encoding_frozen(spark, odd_dir, folder.path).join(featured, ["source", "row_id"])
+    rates = by_key(spark.read.parquet((folder / "target_rates").path), "column_name", "level")
+    unseen = {"rate": rates["state", "QA"]["prior"]}
+    for row in encoded.collect():
+        assert row.merchant_target == rates.get(("merchant", row.merchant), unseen)["rate"]
+
+
 def test_history_matrices_have_twenty_numeric_features(spark, odd_dir, folder):
     datasets.build_history_dataset(spark, odd_dir, folder.path)
     names = feature_names(Preprocessor.load(folder / "preprocessor"))
