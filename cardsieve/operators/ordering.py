@@ -135,7 +135,9 @@ def number_rows(
         latest = accumulate(ends, lambda earlier, later: earlier if later is None else later)
         end_before = F.get(literal_array([None, *latest], "bigint"), SEGMENT)
         added[step_name] = leading - F.coalesce(F.lag(leading).over(segment), end_before)
-    return rows.withColumns(added).select(*frame.columns, *added)
+    # Dealt out in turn: hashing so few segments would leave some tasks with twice their share.
+    dealt = rows.repartitionById(min(task_count(frame.sparkSession), len(sizes)), SEGMENT)
+    return dealt.withColumns(added).select(*frame.columns, *added)
 
 
 def add_rank(frame: DataFrame, order: Sequence[Column], name: str) -> DataFrame:

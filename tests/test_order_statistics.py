@@ -9,7 +9,7 @@ from cardsieve.operators import quantiles
 from cardsieve.operators.ordering import Segments, number_rows, rank_listed, running_totals
 from cardsieve.operators.quantiles import OrderStatistics
 from cardsieve.sources.tables import small_table
-from tests.checks import by_key
+from tests.checks import by_key, physical_plan
 
 CHANCE = random.Random(1)
 SERIES = {
@@ -64,6 +64,13 @@ def test_row_numbers_and_steps_when_most_times_tie(spark, tiny_segments):
     assert [(found[i]["number"], found[i]["step"]) for i in range(400)] == list(enumerate([None, *steps[1:]]))
 
 
+def test_numbering_takes_one_even_shuffle(spark):
+    numbered = number_rows(spark.range(90_000), [-F.col("id")], "number")
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("number")).collect()
+    assert physical_plan(numbered).count("Exchange") == 1
+    assert len(per_task) == 4 and all(rows < 30_000 for _, rows, _ in per_task)
+
+
 def test_listed_keys_without_a_result_rank_last(spark):
     merits = {"c": 1.0, "b": 1.0, "d": 2.0}
     results = small_table(spark, [{"key": key, "x": x} for key, x in merits.items()], "key string, x double")
