@@ -94,11 +94,15 @@ class CardStateTable:
         current = self._versions.latest()
         return current.read_json("merged_files") if current else []
 
-    def merge(self, file_name: str, transactions: DataFrame, tie_break: Column) -> None:
-        """Publish the state with one more file's clean transactions, unless a file of that name is already in."""
+    def merge(self, file_name: str, transactions: DataFrame, row_order: Column) -> None:
+        """Publish the state with one more file's clean transactions, unless a file of that name is already in.
+
+        Transactions that share a time follow the order in which their files were merged, then `row_order`.
+        """
         merged = self.merged_files()
         if file_name in merged:
             return
+        tie_break = F.struct(F.lit(len(merged)).alias("file"), row_order.alias("row"))
         state = merge_state(self._read("digests") if merged else None, transactions, tie_break)
         with self._versions.publish(len(merged)) as draft:
             draft.write_table("cards", describe_cards(draft.write_table("digests", state)))

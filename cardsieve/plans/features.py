@@ -1,5 +1,7 @@
 """Row and card-history features, and what they say about fraud."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,12 +54,17 @@ def feature_signal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_features_by_signal(add_row_features(train), ROW_FEATURES + HISTORY_FEATURES)
 
 
-def card_state_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the files one by one into the stored 'card_state', skipping those already in it."""
+def card_state_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files: Sequence[str] = BOTH_FILES
+) -> DataFrame:
+    """Merge the files one by one into the stored 'card_state', skipping those already in it.
+
+    `files` names raw transaction tables in `data_dir`. A file is known by its name, so give each new one its own.
+    """
     state = CardStateTable(output_folder(spark, out_dir) / "card_state")
-    for source in BOTH_FILES:
-        if source not in state.merged_files():
-            state.merge(source, clean_files(spark, data_dir, HISTORY_INPUTS, [source]), file_order())
+    for name in files:
+        if name not in state.merged_files():
+            state.merge(name, clean_files(spark, data_dir, HISTORY_INPUTS, [name]), F.col("row_id"))
     return state.cards()
 
 

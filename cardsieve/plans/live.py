@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.verdicts import FALLBACK_THRESHOLD
 from cardsieve.ml.learners import QUICK, Budget
+from cardsieve.ml.model import ModelStore
 from cardsieve.names import CARD, TIME
 from cardsieve.operators.deliveries import SERVED_MODEL, served_probabilities
 from cardsieve.plans.evaluation import evaluate_models
+from cardsieve.plans.models import SERVED
 from cardsieve.plans.serving import served_model
 from cardsieve.session import together
 from cardsieve.sources.scratch import materialize, output_folder
@@ -34,8 +36,13 @@ def stream_score_requests(
     budget: Budget = QUICK,
     slices: int = REPLAY_SLICES,
 ) -> DataFrame:
-    """Score requests as they arrive, exactly as `score_requests` does. The model is loaded once, first."""
+    """Score requests as they arrive, exactly as `score_requests` does. The model is loaded once, first.
+
+    Without a `model_dir`, the first run trains the boosted model and a restart goes on with that same one.
+    """
     with _job(spark, out_dir) as job:
+        if not model_dir and ModelStore(job.out / SERVED).metadata():
+            model_dir = (job.out / SERVED).path
         predictions = requests.start_scoring(job, served_model(data_dir, job.out, model_dir, budget))
         _replay_requests(job, data_dir, slices)
     return predictions.read()

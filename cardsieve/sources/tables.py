@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cardsieve.sources.schemas import TABLES
+from cardsieve.sources.schemas import TABLES, TRANSACTION_FILE
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table under its declared schema. Parquet would read an absent column as nulls, so that is refused."""
-    path = f"{data_dir}/{name}.parquet"
-    require_columns(spark.read.parquet(path), TABLES[name].names)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    """A table under its declared schema; one of any other name is a further file of raw transactions."""
+    path, schema = f"{data_dir}/{name}.parquet", TABLES.get(name, TRANSACTION_FILE)
+    # Parquet would silently read an absent column as nulls.
+    require_columns(spark.read.parquet(path), schema.names)
+    return spark.read.schema(schema).parquet(path)
 
 
 def require_columns(frame: DataFrame, names: Iterable[str]) -> None:

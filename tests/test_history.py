@@ -1,5 +1,6 @@
 import math
 import random
+import shutil
 import statistics
 from datetime import timedelta
 
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.card_state import CardStateTable, describe_cards, merge_state
 from cardsieve.operators.history import add_card_history, add_history_as_of
+from cardsieve.plans.features import card_state_upsert
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import small_table
-from tests.checks import assert_same_rows, physical_plan, records
+from tests.checks import assert_matches_statement, assert_same_rows, physical_plan, records
 from tests.samples import START
 
 TIME = "trans_date_trans_time"
@@ -111,6 +113,15 @@ def test_a_card_state_stands_in_for_the_rows_behind_it(table, tiny_segments):
     assert_same_rows(records(add_card_history(table(new), F.col("id"), state)), expected_features(new, rows))
 
 
+def test_a_new_file_is_merged_without_the_earlier_ones(spark, odd_dir, tmp_path):
+    out, arrivals = str(tmp_path / "out"), tmp_path / "arrivals"
+    card_state_upsert(spark, odd_dir, out, files=["txn_train"])
+    arrivals.mkdir()
+    shutil.copy(f"{odd_dir}/txn_test.parquet", arrivals / "march.parquet")
+    cards = card_state_upsert(spark, str(arrivals), out, files=["txn_train", "march"])
+    assert_matches_statement(cards, "card_state_upsert", odd_dir)
+
+
 def test_merging_is_exact_repeatable_and_survives_a_stop(table, folder, monkeypatch):
     rows = purchases(400, 300)
     first, second = table(rows[:250]), table(rows[250:])

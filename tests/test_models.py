@@ -191,6 +191,12 @@ def test_batch_and_stream_score_requests_alike(spark, odd_dir, unstopped, folder
         assert row["reasons"].startswith("nothing_unusual,") == (row["fraud_probability"] < 0.2)
 
 
+def test_a_restarted_scoring_stream_keeps_its_model(spark, odd_dir, folder):
+    first, second = (live.stream_score_requests(spark, odd_dir, folder.path, budget=SMALL).count() for _ in range(2))
+    assert first == second > 0
+    assert len((folder / "served_model").entries()) == 1
+
+
 def test_the_model_card(results, dataset):
     rows, folder = results[serving.model_card]
     shares, card = [row["importance"] for row in rows], folder.read_json("model_card")
