@@ -27,9 +27,12 @@ class Folder:
 
     def is_at(self, path: str) -> bool:
         """Whether `path` is another spelling of this folder's."""
-        folders = self.resolve(), Folder(self.spark, str(path)).resolve()
-        own, other = (file_system.makeQualified(location) for file_system, location in folders)
-        return own.equals(other)
+        return self.uri() == Folder(self.spark, str(path)).uri()
+
+    def uri(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        file_system, location = self.resolve()
+        return file_system.makeQualified(location).toString()
 
     def exists(self) -> bool:
         file_system, location = self.resolve()
@@ -82,25 +85,32 @@ class Folder:
         return summary
 
     def write_json(self, name: str, document: Any) -> None:
-        content = json.dumps(document, indent=2, ensure_ascii=False, default=str).encode()
-        file_system, location = (self / f"{name}.json").resolve()
+        (self / f"{name}.json").write_bytes(json.dumps(document, indent=2, ensure_ascii=False, default=str).encode())
+
+    def read_json(self, name: str) -> Any:
+        return read_json(self.spark, (self / f"{name}.json").path)
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make this path a small file."""
+        file_system, location = self.resolve()
         stream = file_system.create(location, True)
         try:
             stream.write(content)
         finally:
             stream.close()
 
-    def read_json(self, name: str) -> Any:
-        return read_json(self.spark, (self / f"{name}.json").path)
+    def read_bytes(self) -> bytes:
+        """The content of the small file at this path."""
+        file_system, location = self.resolve()
+        if not file_system.exists(location):
+            raise FileNotFoundError(self.path)
+        stream = file_system.open(location)
+        try:
+            return bytes(stream.readAllBytes())
+        finally:
+            stream.close()
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """A small JSON document, such as settings or model metadata."""
-    file_system, location = Folder(spark, path).resolve()
-    if not file_system.exists(location):
-        raise FileNotFoundError(path)
-    stream = file_system.open(location)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    return json.loads(Folder(spark, path).read_bytes())
