@@ -27,10 +27,10 @@ MAX_TERMS = 1024
 STEM_LENGTH = 5
 
 # A term is a feature if it is so many times commoner among the positives, with at least this G statistic.
-MIN_LIFT = 2.0
+MIN_LIFT = 3.0
 MIN_EVIDENCE = 9.0
 
-_STEPS, _RATE, _PENALTY = 400, 0.2, 0.02
+_STEPS, _RATE, _PENALTY = 300, 0.2, 0.05
 
 
 @dataclass(frozen=True)
@@ -69,7 +69,7 @@ def fit_toxicity(
 
     `prior` is the share of all documents that is toxic. The fit uses at most `max_positives` confirmed documents and
     `max_unlabelled` of all. Spark counts their terms and picks the `max_terms` most telling; only those counts reach
-    the driver. Without a confirmed document, the model gives every text a score of 0.
+    the driver. Without a confirmed document, or with a prior of 0, every text gets a score of 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must lie between 0 and 1")
@@ -80,45 +80,47 @@ def fit_toxicity(
     roles = positives.withColumn("positive", F.lit(True)).union(unlabelled.withColumn("positive", F.lit(False)))
     sample = store(texts.join(F.broadcast(roles.distinct()), "doc_id").dropDuplicates(["doc_id", "positive"]))
     sizes = dict(sample.groupBy("positive").count().collect())
-    if True not in sizes:
+    if True not in sizes or not prior:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
 
-    terms = _telling_terms(sample, sizes[True], sizes[False], prior, max_terms)
+    terms, evidence = _telling_terms(sample, sizes[True], sizes[False], prior, max_terms)
     encode, columns = partial(_encode, terms=terms), "slots array<int>, values array<float>"
     encoded = add_columns(sample, ["text"], encode, columns, keep=["doc_id", "positive"])
     rows = encoded.toArrow().sort_by([("doc_id", "ascending"), ("positive", "ascending")])
     slots, values = (rows[name].combine_chunks() for name in ("slots", "values"))
     matrix = slots.flatten().to_numpy(), values.flatten().to_numpy(), bounds_of(slots.value_lengths().to_numpy())
-    parameters = minimise_risk(*matrix, rows["positive"].to_numpy(), prior, len(terms))
+    # An adaptive lasso: the penalty follows the noise of the risk, and is lighter for terms with more evidence.
+    penalties = _PENALTY * prior / np.sqrt(sizes[True] * evidence)
+    parameters = minimise_risk(*matrix, rows["positive"].to_numpy(), prior, penalties)
     return ToxicityModel(terms, parameters[:-1], parameters[-1])
 
 
 def minimise_risk(
-    slots: np.ndarray, values: np.ndarray, bounds: np.ndarray, positive: np.ndarray, prior: float, n_slots: int
+    slots: np.ndarray, values: np.ndarray, bounds: np.ndarray, positive: np.ndarray, prior: float, penalties: np.ndarray
 ) -> np.ndarray:
-    """The weights, and last the bias, for sparse rows that are `positive` or unlabelled, under the logistic loss.
+    """The weights, and last the bias, for sparse rows that are `positive` or unlabelled, under the sigmoid loss.
 
     The risk is prior * R_p(toxic) + max(0, R_u(clean) - prior * R_p(clean)). Where the second part falls below zero
     the model has begun to learn the positives by heart, and the step climbs that part back instead.
     """
-    row = owners(bounds)
+    row, n_slots = owners(bounds), len(penalties)
     as_toxic = np.where(positive, prior / positive.sum(), 0.0)
     as_clean = np.where(positive, 0.0, 1 / (~positive).sum()) - as_toxic
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
-        margins = sums(parameters[slots] * values, bounds) + parameters[-1]
-        toxic = sigmoid(margins)
-        overfitted = as_clean @ np.logaddexp(0, margins) < 0
-        slopes = -as_clean * toxic if overfitted else as_clean * toxic + as_toxic * (toxic - 1)
-        penalty = _PENALTY * prior / positive.sum() * parameters[:-1]
-        return np.append(np.bincount(slots, slopes[row] * values, n_slots) + penalty, slopes.sum())
+        toxic = sigmoid(sums(parameters[slots] * values, bounds) + parameters[-1])
+        clean_risk = as_clean @ toxic
+        slopes = (-as_clean if clean_risk < 0 else as_clean - as_toxic) * toxic * (1 - toxic)
+        return np.append(np.bincount(slots, slopes[row] * values, n_slots) + penalties, slopes.sum())
 
-    floor = np.append(np.zeros(n_slots), -np.inf)
-    return descend(gradient, np.zeros(n_slots + 1), _STEPS, _RATE, floor)
+    start = np.append(np.zeros(n_slots), np.log(prior / max(1 - prior, 1e-6)))
+    return descend(gradient, start, _STEPS, _RATE, floor=np.append(np.zeros(n_slots), -np.inf))
 
 
-def _telling_terms(sample: DataFrame, n_positive: int, n_unlabelled: int, prior: float, max_terms: int) -> np.ndarray:
-    """The terms whose share of documents differs most surely between the positives and the unlabelled."""
+def _telling_terms(
+    sample: DataFrame, n_positive: int, n_unlabelled: int, prior: float, max_terms: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms that are most surely commoner among the positives, and their G statistics."""
     counted = map_chunks(sample, _count_terms, "term bigint, positives bigint, documents bigint")
     counts = counted.groupBy("term").agg(F.sum("positives").alias("positives"), F.sum("documents").alias("documents"))
     positives, unlabelled = F.col("positives"), F.col("documents") - F.col("positives")
@@ -134,8 +136,9 @@ def _telling_terms(sample: DataFrame, n_positive: int, n_unlabelled: int, prior:
     # Where much is toxic, even a term of toxic text alone is no more than 1 / prior times commoner there.
     least_lift = min(MIN_LIFT, max(prior, 1e-9) ** -0.5)
     enriched = positives / n_positive >= least_lift * unlabelled / n_unlabelled
-    best = counts.where(enriched & (evidence >= MIN_EVIDENCE)).orderBy(evidence.desc(), "term").limit(max_terms)
-    return np.array([found.term for found in best.collect()], np.int64)
+    telling = counts.where(enriched & (evidence >= MIN_EVIDENCE)).select("term", evidence.alias("evidence"))
+    best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
+    return best["term"].to_numpy(), best["evidence"].to_numpy()
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
