@@ -7,6 +7,7 @@ leftmost of equals, is merged, and the two pairs that this creates join the agen
 import heapq
 import re
 import sys
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -70,15 +71,20 @@ class PieceModel:
 
     def decode(self, ids: pa.ListArray) -> list[str]:
         """The text of each list of ids. Control ids and nulls spell nothing; a stray byte becomes U+FFFD."""
-        flat = ids.flatten()
-        numbers = flat.fill_null(0).to_numpy()
+        flat, bounds = ids.flatten(), bounds_of(ids.value_lengths().fill_null(0).to_numpy())
+        nulls = np.flatnonzero(flat.is_null().to_numpy(zero_copy_only=False))
+        numbers, bounds = flat.drop_null().to_numpy(), bounds - np.searchsorted(nulls, bounds)
         if len(numbers) and not 0 <= numbers.min() <= numbers.max() < self.size:
             raise ValueError(f"ids must lie between 0 and {self.size - 1}")
-        silent = np.flatnonzero(self._is_control.take(numbers) | flat.is_null().to_numpy(zero_copy_only=False))
-        bounds = bounds_of(ids.value_lengths().fill_null(0).to_numpy())
-        numbers, bounds = np.delete(numbers, silent), bounds - np.searchsorted(silent, bounds)
+        controls = np.flatnonzero(self._is_control.take(numbers))
+        numbers, bounds = np.delete(numbers, controls), bounds - np.searchsorted(controls, bounds)
         numbers[bounds[:-1][np.diff(bounds) > 0]] += self.size
-        return list(map(_as_text, pc.binary_join(as_lists(self._surfaces.take(numbers), bounds), b"").to_pylist()))
+
+        # The bytes of one character cannot reach across a control id, so the stretches between them are read apart.
+        stretches = np.union1d(bounds, controls - np.arange(len(controls)))
+        spelled = pc.binary_join(as_lists(self._surfaces.take(numbers), stretches), b"").to_pylist()
+        of_texts = pairwise(np.searchsorted(stretches, bounds))
+        return ["".join(map(_as_text, spelled[first:end])) for first, end in of_texts]
 
     def _index_characters(self, pieces: dict[str, int]) -> None:
         self._symbol_of = np.arange(self.size, self.size + sys.maxunicode + 1, dtype=np.int32)

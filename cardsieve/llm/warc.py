@@ -8,6 +8,7 @@ from collections.abc import Iterator
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any, BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -183,5 +184,5 @@ def _read_archives(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[Co
 def _open(path: str, content: pa.BinaryScalar) -> BinaryIO:
     if content.is_valid:
         return pa.BufferReader(content.as_buffer())
-    file_system, location = FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    file_system, location = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
     return io.BufferedReader(file_system.open_input_file(location), CHUNK_BYTES)
