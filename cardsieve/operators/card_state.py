@@ -107,6 +107,7 @@ class CardStateTable:
         with self._versions.publish(len(merged)) as draft:
             draft.write_table("cards", describe_cards(draft.write_table("digests", state)))
             draft.write_json("merged_files", [*merged, file_name])
+        self._versions.drop_superseded()
 
     def cards(self) -> DataFrame:
         return self._read("cards")

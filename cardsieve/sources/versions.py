@@ -2,7 +2,7 @@
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 
 from cardsieve.sources.folder import Folder
@@ -19,7 +19,7 @@ class Versions:
 
     def __init__(self, folder: Folder):
         self.folder = folder
-        self._published_here: list[Folder] = []
+        self._published_here: list[int] = []
 
     def __getitem__(self, number: int) -> Folder:
         return self.folder / f"v{number:010d}"
@@ -42,10 +42,11 @@ class Versions:
         draft = (self.folder / f"_draft-{uuid.uuid4().hex}").create()
         yield draft
         draft.rename(self[number])
-        self._published_here.append(self[number])
+        self._published_here.append(number)
 
-    def drop_superseded(self, keep: int = 3) -> None:
-        """Remove all but the last `keep` of the versions that this very object published."""
-        while len(self._published_here) > keep:
-            file_system, location = self._published_here.pop(0).resolve()
+    def drop_superseded(self, keep: int = 3, in_use: Collection[int] = ()) -> None:
+        """Of the versions that this very object published, remove all but the last `keep` and those `in_use`."""
+        for number in [number for number in self._published_here[:-keep] if number not in in_use]:
+            self._published_here.remove(number)
+            file_system, location = self[number].resolve()
             file_system.delete(location, True)

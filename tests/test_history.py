@@ -2,11 +2,14 @@ import math
 import random
 import shutil
 import statistics
+from bisect import bisect_left
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from cardsieve.operators import history, ordering
+from cardsieve.operators.card_events import AT, TIE, as_events
 from cardsieve.operators.card_state import CardStateTable, describe_cards, merge_state
 from cardsieve.operators.history import add_card_history, add_history_as_of
 from cardsieve.plans.features import card_state_upsert
@@ -88,6 +91,24 @@ def test_a_card_cut_into_segments_gets_the_same_features(table, tiny_segments, h
     assert_same_rows(records(add_card_history(table(rows), F.col("id"))), expected_features(rows, rows))
 
 
+def test_a_card_with_a_dense_day_is_really_split(table, monkeypatch):
+    monkeypatch.setattr(ordering, "MIN_SEGMENT_ROWS", 500)
+    size, chance = 8000, random.Random(1)
+    times = [START + timedelta(microseconds=at) for at in sorted(chance.sample(range(86_400 * 10**6), size))]
+    times[-5:] = [START + timedelta(hours=25 + 5 * step) for step in range(5)]
+    rows = [{**row, "cc_num": 1, TIME: time} for row, time in zip(purchases(size, 1), times)]
+
+    parts = history._into_parts(as_events(table(rows), F.col("id")), [AT, TIE])
+    sizes = [part["count"] for part in parts.groupBy(ordering.SEGMENT).count().collect()]
+    assert len(sizes) >= 12 and sum(sizes) < 2.3 * size and max(sizes) < 4 * size / len(sizes)
+
+    found = sorted(records(add_card_history(table(rows), F.col("id"))), key=place)
+    for name, hours in (("card_txn_1h", 1), ("card_txn_24h", 24)):
+        expected = [number - bisect_left(times, time - timedelta(hours=hours)) for number, time in enumerate(times)]
+        assert [row[name] for row in found] == expected
+    assert_same_rows(found[::97], expected_features(rows[::97], rows))
+
+
 def test_later_rows_change_nothing(table):
     rows, moment = purchases(300, 200), START + timedelta(days=2)
     before = add_card_history(table([row for row in rows if row[TIME] <= moment]), F.col("id"))
