@@ -6,7 +6,7 @@ which adds 2 to the squared distance if it differs, just as its one-hot block wo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,6 +17,7 @@ TIE_DECIMALS = 9
 # Screening keeps this much more than it must, so that neither rounding nor a tie can lose a neighbour.
 MARGIN = 1e-6
 PAIRS_PER_STEP = 2**18
+PAIR_COLUMNS = ["row_id", "neighbour_row_id", "distance"]
 
 
 @dataclass(frozen=True)
@@ -94,29 +95,61 @@ def route_visits(
             yield part.take(who[away]).set_column(part.schema.get_field_index("cell"), "cell", target)
 
 
-def search_cells(batches: Iterator[pa.RecordBatch], n_numeric: int, k: int) -> Iterator[pa.RecordBatch]:
+def search_cells(
+    batches: Iterator[pa.RecordBatch], n_numeric: int, k: int, cell_rows: int
+) -> Iterator[pa.RecordBatch]:
     """Find each visitor's `k` nearest members of the cell it visits.
 
     Rows come sorted by cell, members (which have no reach) first. Only one cell's members are held at a
     time; visitors stream past them.
     """
-    cell, members = None, []
+    cell, members, divided = None, [], None
     for batch in batches:
         cells, is_member = batch["cell"].to_numpy(), batch["reach"].is_null().to_numpy(zero_copy_only=False)
         starts = np.flatnonzero(np.diff(2 * cells + is_member, prepend=-1))
         for start, end in zip(starts, [*starts[1:], len(cells)]):
             if cells[start] != cell:
-                cell, members = cells[start], []
+                cell, members, divided = cells[start], [], None
             if is_member[start]:
                 members.append(batch[start:end])
             elif members:
-                together = pa.concat_batches(members)
-                for visitors in _slices(batch[start:end], max(1, PAIRS_PER_STEP // len(together))):
-                    yield _nearest(visitors, together, n_numeric, k)
-
-
-def _nearest(visitors: pa.RecordBatch, members: pa.RecordBatch, n_numeric: int, k: int) -> pa.RecordBatch:
-    """Shortlist by one matrix product, then measure the shortlisted pairs directly."""
+                divided = divided or DividedCell(pa.concat_batches(members), n_numeric, 2 * cell_rows)
+                yield divided.nearest(batch[start:end], k)
+
+
+class DividedCell:
+    """A cell's members in `parts` of at most `part_rows`, so that the work per visitor stays small in any cell."""
+
+    def __init__(self, members: pa.RecordBatch, n_numeric: int, part_rows: int):
+        points = _points(members)
+        self._tree = CellTree.grow(points, n_numeric, part_rows)
+        places = _places_by_value(self._tree.cell_of(points))
+        self.parts = {part: members.take(own) for part, own in places}
+        self._boxes = self._tree.enclose([(part, points[own].min(0), points[own].max(0)) for part, own in places])
+
+    def nearest(self, visitors: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """Search the part in which a visitor falls, and then the others that its tightened reach still touches."""
+        points, reach = _points(visitors), visitors["reach"].to_numpy().copy()
+        home, n_numeric = self._tree.cell_of(points), self._tree.n_numeric
+
+        def visit(who: np.ndarray, where: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+            for part, places in _places_by_value(where):
+                for rows in np.array_split(who[places], -(-len(places) * len(self.parts[part]) // PAIRS_PER_STEP)):
+                    row, *found = _shortlist(visitors.take(rows), reach[rows], self.parts[part], n_numeric, k)
+                    yield rows[row], *found
+
+        row, neighbour, distance = at_home = _best(visit(np.arange(len(points)), home), k)
+        is_kth = np.arange(len(row)) - np.searchsorted(row, row) == k - 1
+        reach[row[is_kth]] = distance[is_kth]
+        who, where = self._tree.cells_within(points, reach, *self._boxes)
+        row, neighbour, distance = _best([at_home, *visit(who[where != home[who]], where[where != home[who]])], k)
+        return pa.record_batch([visitors["row_id"].take(row), neighbour, distance], PAIR_COLUMNS)
+
+
+def _shortlist(
+    visitors: pa.RecordBatch, reach: np.ndarray, members: pa.RecordBatch, n_numeric: int, k: int
+) -> tuple[np.ndarray, ...]:
+    """Visitor, member id and distance: shortlisted by one matrix product, then measured directly."""
     asking, asked = _points(visitors), _points(members)
     asking_ids, asked_ids = visitors["row_id"].to_numpy(), members["row_id"].to_numpy()
     left, right = asking[:, :n_numeric] - asked[0, :n_numeric], asked[:, :n_numeric] - asked[0, :n_numeric]
@@ -128,7 +161,7 @@ def _nearest(visitors: pa.RecordBatch, members: pa.RecordBatch, n_numeric: int,
     squared += LEVEL_MISMATCH * mismatches
 
     # A visitor may itself be a member, hence k + 1.
-    limit = visitors["reach"].to_numpy() ** 2
+    limit = reach**2
     if len(asked) > k:
         limit = np.minimum(limit, np.partition(squared, k, axis=1)[:, k])
     row, column = np.nonzero(squared <= _widened(limit)[:, None])
@@ -136,12 +169,21 @@ def _nearest(visitors: pa.RecordBatch, members: pa.RecordBatch, n_numeric: int,
     row, column = row[others], column[others]
 
     difference = asking[row, :n_numeric] - asked[column, :n_numeric]
-    distance = np.sqrt((difference**2).sum(axis=1) + LEVEL_MISMATCH * mismatches[row, column])
-    order = np.lexsort((asked_ids[column], distance.round(TIE_DECIMALS), row))
-    best = order[np.arange(len(row)) - np.searchsorted(row, row) < k]
-    return pa.record_batch(
-        {"row_id": asking_ids[row[best]], "neighbour_row_id": asked_ids[column[best]], "distance": distance[best]}
-    )
+    return row, asked_ids[column], np.sqrt((difference**2).sum(axis=1) + LEVEL_MISMATCH * mismatches[row, column])
+
+
+def _best(shortlists: Iterable[tuple[np.ndarray, ...]], k: int) -> tuple[np.ndarray, ...]:
+    """Each visitor's `k` nearest, in order."""
+    row, neighbour, distance = map(np.concatenate, zip(*shortlists))
+    order = np.lexsort((neighbour, distance.round(TIE_DECIMALS), row))
+    best = order[np.arange(len(row)) - np.searchsorted(row[order], row[order]) < k]
+    return row[best], neighbour[best], distance[best]
+
+
+def _places_by_value(values: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    order = np.argsort(values, kind="stable")
+    distinct, starts = np.unique(values[order], return_index=True)
+    return list(zip(distinct.tolist(), np.split(order, starts[1:])))
 
 
 def _best_split(points: np.ndarray, n_numeric: int) -> tuple[int, float]:

@@ -2,7 +2,7 @@
 
 Space is divided into cells of about a thousand points. Each point first searches its own cell, which tells
 it how far it needs to look at most. It is then shuffled only to the cells within that reach, and each
-returns no more than its k best.
+returns no more than its k best. Beyond `MAX_CELLS`, the tasks divide their cells further themselves.
 """
 
 import math
@@ -30,6 +30,8 @@ NEIGHBOURS = 5
 EXACT = 1.0
 APPROXIMATE = 0.5
 
+# A small input is still divided into a few cells, so that several tasks share it.
+FEW_CELLS = 8
 MIN_CELL_ROWS = 64
 CELL_ROWS = 1024
 MAX_CELLS = 32_768
@@ -76,14 +78,14 @@ def _candidate_pairs(points: DataFrame, n_points: int, n_numeric: int, k: int, r
     members = points.mapInArrow(
         partial(neighbour_cells.assign_cells, tree=tree), "row_id bigint, point array<double>, cell int"
     )
-    members = materialize(members)
+    members, options = materialize(members), {"n_numeric": n_numeric, "k": k, "cell_rows": CELL_ROWS}
 
     def search(visits: DataFrame) -> DataFrame:
         return (
             members.unionByName(visits, allowMissingColumns=True)
             .repartition(task_count(spark), "cell")
             .sortWithinPartitions("cell", F.col("reach").isNotNull())
-            .mapInArrow(partial(neighbour_cells.search_cells, n_numeric=n_numeric, k=k), _PAIR_SCHEMA)
+            .mapInArrow(partial(neighbour_cells.search_cells, **options), _PAIR_SCHEMA)
         )
 
     at_home = search(members.withColumn("reach", F.lit(math.inf)))
@@ -99,8 +101,7 @@ def _candidate_pairs(points: DataFrame, n_points: int, n_numeric: int, k: int, r
 
 def _plan_cells(points: DataFrame, n_points: int, n_numeric: int) -> CellTree:
     """Lay out the cells on a probe of bounded size. The layout affects the cost of an exact search only."""
-    enough_for_all_tasks = min(task_count(points.sparkSession), n_points // MIN_CELL_ROWS)
-    n_cells = min(MAX_CELLS, max(n_points // CELL_ROWS, enough_for_all_tasks))
+    n_cells = min(MAX_CELLS, max(n_points // CELL_ROWS, min(FEW_CELLS, n_points // MIN_CELL_ROWS)))
     probe = np.empty((0, 0))
     if n_cells > 1:
         # Chosen by a hash of the id, so that an approximate search does not depend on storage order either.

@@ -2,12 +2,15 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cardsieve.operators import neighbours
+from cardsieve.operators.neighbour_cells import DividedCell
 from cardsieve.operators.neighbours import APPROXIMATE, nearest_neighbours
 from cardsieve.operators.resampling import synthesize_frauds
 from cardsieve.plans import datasets, splitting
+from cardsieve.session import SHUFFLE_PARTITIONS, overridden
 from cardsieve.sources.tables import small_table
 from tests.checks import assert_same_rows, by_key, records
 
@@ -50,6 +53,26 @@ def test_the_exact_search_equals_brute_force(spark, monkeypatch, size, copies, c
     assert_same_rows(records(found), by_brute_force(ids, values))
 
 
+def test_beyond_the_most_cells_tasks_divide_them_further(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_CELLS", 3)
+    monkeypatch.setattr(neighbours, "CELL_ROWS", 16)
+    ids, values = points(3000, copies=40)
+    found = nearest_neighbours(as_frame(spark, ids, values), NUMERIC, CODES)
+    assert_same_rows(records(found), by_brute_force(ids, values))
+
+    ids, values = points(3000)
+    divided = DividedCell(pa.record_batch({"row_id": ids, "point": values.tolist()}), len(NUMERIC), 32)
+    assert max(map(len, divided.parts.values())) <= 32
+
+
+def test_approximate_neighbours_do_not_depend_on_the_session(spark):
+    def search(tasks):
+        with overridden(spark, {SHUFFLE_PARTITIONS: tasks}):
+            return records(nearest_neighbours(as_frame(spark, *points(1500)), NUMERIC, CODES, reach_share=0.2))
+
+    assert_same_rows(search("4"), search("8"))
+
+
 def test_the_approximate_search_keeps_its_guarantee(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "CELL_ROWS", 64)
     ids, values = points(3000)
