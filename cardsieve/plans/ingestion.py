@@ -1,5 +1,7 @@
 """Getting transactions in: reading exports, cleaning and sampling."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,10 +77,14 @@ def dropped_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return dropped.select(*ROW_KEY, "trans_num", "failed_rule")
 
 
-def earliest_transactions(spark: SparkSession, data_dir: str, *, share: float = 0.3) -> DataFrame:
-    """The first share of each raw file in time. Unlike a random sample, it leaves card histories whole."""
-    earliest = per_file(spark, data_dir, lambda raw: take_earliest(raw, parse_time(F.col(TIME)), share))
-    return earliest.select(*_SAMPLE_COLUMNS)
+def earliest_transactions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, share: float = 0.3
+) -> DataFrame:
+    """The first share of each raw file in time. Unlike a random sample, it leaves card histories whole.
+
+    It is written as `sample_transactions` writes its own, so `out_dir` can serve as a `data_dir`.
+    """
+    return _write_samples(spark, data_dir, out_dir, lambda raw: take_earliest(raw, parse_time(F.col(TIME)), share))
 
 
 def sample_transactions(
@@ -88,12 +94,18 @@ def sample_transactions(
 
     The samples are written in time order under the input tables' names, so `out_dir` can serve as a `data_dir`.
     """
+    return _write_samples(spark, data_dir, out_dir, lambda raw: sample_exactly(raw, share, seed))
+
+
+def _write_samples(
+    spark: SparkSession, data_dir: str, out_dir: str | None, draw: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     out = output_folder(spark, out_dir)
     if out.is_at(data_dir):
         raise ValueError("the samples would replace the tables they are drawn from; choose another out_dir")
 
     def sample_one(source: str) -> DataFrame:
-        drawn = sample_exactly(read_table(spark, data_dir, source), share, seed)
+        drawn = draw(read_table(spark, data_dir, source))
         in_time_order = drawn.orderBy(parse_time(F.col(TIME)).asc_nulls_last(), "row_id")
         return out.write_table(f"{source}.parquet", in_time_order)
 

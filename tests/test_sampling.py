@@ -49,8 +49,9 @@ def test_undersampling_keeps_every_fraud(spark, ratio, legit):
     assert Counter(row.is_fraud for row in undersample(labelled(spark, 1000), ratio).collect()) == {1: 100, 0: legit}
 
 
-def test_samples_are_written_whole_and_in_time_order(spark, data_dir, tmp_path):
-    drawn = records(ingestion.sample_transactions(spark, data_dir, str(tmp_path), share=0.25))
+@pytest.mark.parametrize("job", [ingestion.sample_transactions, ingestion.earliest_transactions])
+def test_samples_are_written_whole_and_in_time_order(spark, data_dir, tmp_path, job):
+    drawn = records(job(spark, data_dir, str(tmp_path), share=0.25))
     for source, count in Counter(row["source"] for row in drawn).items():
         raw, written = (pq.read_table(f"{folder}/{source}.parquet") for folder in (data_dir, tmp_path))
         assert count == written.num_rows == round(raw.num_rows / 4)
