@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import json
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from importlib import import_module
 from typing import Any
 
@@ -67,6 +68,8 @@ def _reading(default: Any) -> dict[str, Any]:
         return {"action": argparse.BooleanOptionalAction, **shown}
     if isinstance(default, Budget):
         return {"type": parse_budget, "help": f"{parse_budget.__doc__} Default: %(default)s"}
+    if isinstance(default, Mapping):
+        return {"type": json.loads, "help": "a JSON object"}
     if isinstance(default, tuple):
         return {"type": type(default[0]), "nargs": "+", **shown}
     return {} if default is None else {"type": type(default), **shown}

@@ -41,19 +41,23 @@ def reasons(probability: Column) -> Column:
     return F.concat_ws(",", *_reason_slots(probability, F.lit))
 
 
-def reasons_in_words(probability: Column) -> Column:
+def reasons_in_words(probability: Column, separator: str = " ") -> Column:
     """The same reasons as sentences that quote the row's own figures."""
     sentences = {
         "night": F.lit("It was made at night, between 22:00 and 04:00."),
-        "high_amount": F.format_string("The amount of $%s is unusually high.", F.format_number("amt", 2)),
-        "far_from_merchant": F.format_string("The merchant is %s km from home.", F.format_number("distance_km", 0)),
+        "high_amount": F.format_string("The amount of $%s is unusually high.", _figure("amt", 2)),
+        "far_from_merchant": F.format_string("The merchant is %s km from home.", _figure("distance_km", 0)),
         "round_amount": F.lit("The amount is a round number of dollars."),
         "under_25": F.lit("The cardholder is younger than 25."),
         "risky_category": F.format_string("Fraud is especially common in the category %s.", "category"),
         "no_single_factor": F.lit("No single factor stands out."),
         "nothing_unusual": F.lit("The score is low."),
     }
-    return F.concat_ws(" ", *_reason_slots(probability, sentences.get))
+    return F.concat_ws(separator, *_reason_slots(probability, sentences.get))
+
+
+def _figure(name: str, decimals: int) -> Column:
+    return F.replace(F.format_number(name, decimals), F.lit(","))
 
 
 def _reason_slots(probability: Column, spell: Callable[[str], Column]) -> list[Column]:

@@ -8,8 +8,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.ml.preprocessor import DEFAULT_SCHEME, FEATURES, Preprocessor
+from cardsieve.ml.preprocessor import DEFAULT_SCHEME, FEATURES, PACKED_FEATURES, Preprocessor
 from cardsieve.names import LABEL, ROW_FEATURES, ROW_KEY, SPLITS, TEST, TIME, TRAIN, VALIDATION
+from cardsieve.operators.encoding import SMOOTHING
 from cardsieve.operators.resampling import ClassCounts
 from cardsieve.operators.splits import in_split, start_of_last
 from cardsieve.sources.scratch import materialize
@@ -19,11 +20,14 @@ STOPPING = "stopping"
 
 
 def encode_splits(
-    featured: DataFrame, scheme: str = DEFAULT_SCHEME, numeric: Sequence[str] = ROW_FEATURES
+    featured: DataFrame,
+    scheme: str = DEFAULT_SCHEME,
+    numeric: Sequence[str] = ROW_FEATURES,
+    smoothing: float | Mapping[str, float] = SMOOTHING,
 ) -> tuple[Preprocessor, DataFrame]:
     """Fit a preprocessor on the train split alone, and encode all splits with it."""
     train = in_split(featured, TRAIN)
-    preprocessor = Preprocessor.fit(train, scheme, numeric)
+    preprocessor = Preprocessor.fit(train, scheme, numeric, smoothing)
     if preprocessor.has_block("target"):
         later = preprocessor.encode(in_split(featured, VALIDATION, TEST))
         encoded = preprocessor.encode_training(train).unionByName(later)
@@ -41,8 +45,14 @@ class Dataset:
     counts: Mapping[str, ClassCounts]
 
     @classmethod
-    def build(cls, featured: DataFrame, scheme: str = DEFAULT_SCHEME, numeric: Sequence[str] = ROW_FEATURES) -> Dataset:
-        preprocessor, encoded = encode_splits(featured, scheme, numeric)
+    def build(
+        cls,
+        featured: DataFrame,
+        scheme: str = DEFAULT_SCHEME,
+        numeric: Sequence[str] = ROW_FEATURES,
+        smoothing: float | Mapping[str, float] = SMOOTHING,
+    ) -> Dataset:
+        preprocessor, encoded = encode_splits(featured, scheme, numeric, smoothing)
         stored = materialize(encoded)
         return cls(preprocessor, stored, _count_splits(stored))
 
@@ -67,7 +77,7 @@ class Dataset:
         return in_split(self.encoded, *splits)
 
     def matrix(self, *splits: str) -> DataFrame:
-        return self.preprocessor.assemble(self.rows(*splits)).select(*ROW_IDENTITY, FEATURES)
+        return self.preprocessor.assemble(self.rows(*splits)).select(*ROW_IDENTITY, FEATURES, PACKED_FEATURES)
 
     def stopping_matrix(self) -> DataFrame:
         return self.matrix(STOPPING if STOPPING in self.counts else VALIDATION)

@@ -4,18 +4,22 @@ MLlib's own stop watches the loss and gives up at the first round without a gain
 metric that models are chosen by, and has patience.
 """
 
-import re
-from collections.abc import Sequence
+import json
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.functions.constants import literal_array
 from cardsieve.names import LABEL
 from cardsieve.operators.ranking import Ranking
+from cardsieve.sources.scratch import materialize, scratch_folder
+
+BLOCK_ROUNDS = 50
 
 
 @dataclass(frozen=True)
@@ -27,36 +31,28 @@ class CurvePoint:
     best_round_so_far: int
 
 
-def quality_by_round(model: GBTClassificationModel, validation: DataFrame) -> list[float | None]:
-    """The average precision of the first tree, the first two trees, and so on, from one scan of the rows."""
-    # A tree numbers its leaves in the order in which it prints them.
-    leaf_values = [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree.toDebugString)]
-        for tree, weight in zip(model.trees, model.treeWeights)
-    ]
-    steps = F.zip_with(
-        literal_array(leaf_values, "array<double>"), "leaves", lambda values, leaf: values[leaf.cast("int")]
-    )
-
-    def extended(margins: Column, step: Column) -> Column:
-        return F.array_append(margins, F.zeroifnull(F.try_element_at(margins, F.lit(-1))) + step)
-
-    margins = F.aggregate(steps, F.array().cast("array<double>"), extended)
-    counts = (
-        model.transform(validation, {model.leafCol: "leaves"})
-        .groupBy(vector_to_array("leaves").alias("leaves"))
-        .agg(F.sum(LABEL).alias("frauds"), F.sum(1 - F.col(LABEL)).alias("legit"))
-        .select("frauds", "legit", F.posexplode(margins).alias("tree", "score"))
-    )
-    found = dict(Ranking(counts, ["tree"]).areas().select("tree", "pr_auc").collect())
-    return [found.get(tree) for tree in range(len(leaf_values))]
-
-
-def follow_until_stop(qualities: Sequence[float | None], patience: int) -> list[CurvePoint]:
+def quality_by_round(model: GBTClassificationModel, validation: DataFrame) -> Iterator[float | None]:
+    """The average precision of the first tree, the first two trees, and so on.
+
+    One scan stores every row's margins, with a column for each block of rounds. A block is ranked only when the
+    caller gets to it.
+    """
+    starts = range(0, model.getNumTrees, BLOCK_ROUNDS)
+    margins = _margins(validation.sparkSession, model, vector_to_array("leaves"))
+    scored = model.transform(validation, {model.leafCol: "leaves"}).select(LABEL, margins.alias("margins"))
+    blocks = [F.slice("margins", start + 1, BLOCK_ROUNDS).alias(f"from_{start}") for start in starts]
+    stored = materialize(scored.select(LABEL, *blocks))
+    for start in starts:
+        by_tree = stored.select(LABEL, F.posexplode(f"from_{start}").alias("tree", "margin"))
+        found = dict(Ranking.of(by_tree, ["tree"], "margin").areas().select("tree", "pr_auc").collect())
+        yield from map(found.get, range(min(BLOCK_ROUNDS, model.getNumTrees - start)))
+
+
+def follow_until_stop(qualities: Iterable[float | None], patience: int) -> list[CurvePoint]:
     """The curve up to the first round that lies `patience` after the best one, or to its end."""
     curve, best = [], 1
     for number, quality in enumerate(qualities, 1):
-        if quality is not None and quality > qualities[best - 1]:
+        if curve and quality is not None and quality > curve[best - 1].pr_auc:
             best = number
         curve.append(CurvePoint(number, quality, best))
         if number - best >= patience:
@@ -65,11 +61,33 @@ def follow_until_stop(qualities: Sequence[float | None], patience: int) -> list[
 
 
 def first_trees(spark: SparkSession, model: GBTClassificationModel, count: int) -> GBTClassificationModel:
-    """The model as it stood after `count` rounds. Only the JVM class has a constructor from trees."""
+    """The model as it stood after `count` rounds, cut in its saved form, which Spark keeps readable over releases."""
     if count == model.getNumTrees:
         return model
-    whole = model._java_obj
-    shortened = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(
-        model.uid, whole.trees()[:count], whole.treeWeights()[:count], model.numFeatures, model.numClasses
-    )
-    return model._copyValues(GBTClassificationModel(shortened))
+    whole, shortened = scratch_folder(spark), scratch_folder(spark)
+    model.save(whole.path)
+    for name in ("data", "treesMetadata"):
+        by_tree = spark.read.parquet((whole / name).path)
+        shortened.write_table(name, by_tree.where(by_tree[0] < count))
+    metadata = json.loads(spark.read.text((whole / "metadata").path).first().value) | {"numTrees": count}
+    (shortened / "metadata" / "part-00000").write_bytes(json.dumps(metadata).encode())
+    return GBTClassificationModel.load(shortened.path)
+
+
+def _margins(spark: SparkSession, model: GBTClassificationModel, leaves: Column) -> Column:
+    """The running sums of the weighted values of a row's leaves. SQL has no linear-time running sum of an array."""
+    saved = scratch_folder(spark)
+    model.save(saved.path)
+    # A tree numbers its leaves in the order of their node ids.
+    nodes = spark.read.parquet((saved / "data").path).select("treeID", "nodeData.*").where("leftChild = -1")
+    table = nodes.orderBy("treeID", "id").select("treeID", "prediction").toArrow()
+    tree, n_trees = table["treeID"].to_numpy(), model.getNumTrees
+    values = table["prediction"].to_numpy() * np.array(model.treeWeights)[tree]
+    first_leaf = np.searchsorted(tree, np.arange(n_trees))
+
+    @F.arrow_udf("array<double>")
+    def running_sums(reached: pa.Array) -> pa.Array:
+        steps = values[first_leaf + reached.flatten().to_numpy().astype(np.int64).reshape(-1, n_trees)]
+        return pa.ListArray.from_arrays(np.arange(len(reached) + 1) * n_trees, steps.cumsum(axis=1).ravel())
+
+    return running_sums(leaves)

@@ -19,12 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.ml.early_stopping import CurvePoint, first_trees, follow_until_stop, quality_by_round
+from cardsieve.ml.preprocessor import FEATURES, LEVELS_PER_CODE, PACKED_FEATURES
 from cardsieve.names import DEFAULT_SEED, LABEL
 from cardsieve.operators.resampling import ClassCounts
 
-SPLIT_BINS = 128
+SPLIT_BINS = LEVELS_PER_CODE + 1
+PATIENCE = 50
+WATCHED = "watched"
+
 # MLlib refuses a minimum child weight of half the total or more.
-_MAX_WEIGHT_FRACTION = 0.49
+_MAX_WEIGHT_FRACTION = 0.5
 
 
 @dataclass(frozen=True)
@@ -37,17 +41,17 @@ class Budget:
     forest_depth: int | None = None
 
 
-# MLlib runs one Spark job per level of every boosted tree, so full-size fits take long even on little data.
-# With few rounds the first tree dominates, and a shallow one overfits less.
 FULL = Budget()
+# For trying things out: MLlib runs a Spark job per level of every tree, so full fits take long even on little data.
 QUICK = Budget(rounds=12, depth=5, forest_trees=100)
-# For comparing settings, of which depth is one.
-FEW_ROUNDS = Budget(rounds=10)
 
 
 @dataclass(frozen=True)
 class TrainingRows:
-    """A cached matrix with its labels, and what a fraud weighs for the learners that use weights."""
+    """A cached matrix with its labels, and what a fraud weighs for the learners that use weights.
+
+    For a learner that `watches_loss`, the matrix also has the rows to stop on, marked as `WATCHED` and not counted.
+    """
 
     matrix: DataFrame
     counts: ClassCounts
@@ -64,41 +68,49 @@ class Fit:
 
 @dataclass(frozen=True)
 class Boosting:
-    """Class-weighted gradient-boosted trees. A `patience` of None turns early stopping off."""
+    """Class-weighted gradient-boosted trees. They grow level by level, so `max_leaves` acts as a limit on depth.
+
+    With `stop_early`, boosting ends at the first round that lowers the validation loss by less than the share
+    `min_progress` times the learning rate. With a `patience` as well, it ends instead once validation average
+    precision has not risen for that many rounds, which costs those rounds and may cost a second fit.
+    """
 
     rounds: int = 600
     learning_rate: float = 0.05
     max_depth: int = 8
+    max_leaves: int | None = None
     min_child_weight: float = 1.0
     min_leaf_rows: int = 1
     row_share: float = 1.0
     feature_share: float = 1.0
-    patience: int | None = 50
+    stop_early: bool = True
+    min_progress: float = 0.1
+    patience: int | None = None
     seed: int = DEFAULT_SEED
 
-    min_task_rows: ClassVar[int] = 4_000
+    min_task_rows: ClassVar[int] = 16_000
+
+    @property
+    def watches_loss(self) -> bool:
+        return self.stop_early and self.patience is None
 
     def within(self, budget: Budget) -> Boosting:
         rounds, depth = _at_most(self.rounds, budget.rounds), _at_most(self.max_depth, budget.depth)
         return replace(self, rounds=rounds, max_depth=depth)
 
+    def reads(self, n_rows: int) -> str:
+        """The packed form of the matrix, unless there are too few rows for MLlib to accept its nominal columns."""
+        return PACKED_FEATURES if n_rows >= SPLIT_BINS else FEATURES
+
     def fit(self, train: TrainingRows, validation: DataFrame) -> Fit:
-        weighted = train.matrix.withColumn("weight", F.when(F.col(LABEL) == 1, train.fraud_weight).otherwise(1.0))
-        total_weight = train.counts.legit + train.counts.fraud * train.fraud_weight
-        booster = GBTClassifier(
-            labelCol=LABEL,
-            weightCol="weight",
-            stepSize=self.learning_rate,
-            maxDepth=self.max_depth,
-            maxBins=SPLIT_BINS,
-            minInstancesPerNode=self.min_leaf_rows,
-            minWeightFractionPerNode=min(self.min_child_weight / total_weight, _MAX_WEIGHT_FRACTION),
-            subsamplingRate=self.row_share,
-            featureSubsetStrategy="all" if self.feature_share == 1 else str(self.feature_share),
-            seed=self.seed,
-        )
-        if self.patience is None:
-            return Fit(booster.setMaxIter(self.rounds).fit(weighted))
+        # Watched rows keep a weight of 1, so that the loss to stop on is that of transactions as they come.
+        is_weighted = (F.col(LABEL) == 1) & ~F.col(WATCHED)
+        weighted = train.matrix.withColumn("weight", F.when(is_weighted, train.fraud_weight).otherwise(1.0))
+        booster = self._booster(train)
+        if self.watches_loss and not weighted.where(WATCHED).isEmpty():
+            booster.setParams(validationIndicatorCol=WATCHED, validationTol=self.min_progress * self.learning_rate)
+        if self.watches_loss or not self.stop_early:
+            return Fit(booster.fit(weighted))
 
         # A fit cannot be resumed, but a longer one starts with the same trees. Growing the length fourfold
         # wastes at most a third of the work, and saves most of it when the stop comes early.
@@ -111,28 +123,54 @@ class Boosting:
                 return Fit(first_trees(validation.sparkSession, model, last.best_round_so_far), curve)
             rounds = min(self.rounds, 4 * rounds)
 
+    def _booster(self, train: TrainingRows) -> GBTClassifier:
+        child_share = self.min_child_weight / (train.counts.legit + train.counts.fraud * train.fraud_weight)
+        can_split = child_share < _MAX_WEIGHT_FRACTION
+        depth = _at_most(self.max_depth, self.max_leaves and self.max_leaves.bit_length() - 1)
+        return GBTClassifier(
+            featuresCol=self.reads(train.counts.rows),
+            labelCol=LABEL,
+            weightCol="weight",
+            maxIter=self.rounds,
+            stepSize=self.learning_rate,
+            maxDepth=depth if can_split else 0,
+            maxBins=SPLIT_BINS,
+            minInstancesPerNode=self.min_leaf_rows,
+            minWeightFractionPerNode=child_share if can_split else 0.0,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=_subset(self.feature_share),
+            seed=self.seed,
+        )
+
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest without class weights; each split chooses among the square root of the features."""
+    """A random forest without class weights. Without a `feature_share`, a split chooses among their square root."""
 
     trees: int = 300
     max_depth: int = 20
+    min_leaf_rows: int = 1
+    feature_share: float | None = None
     seed: int = DEFAULT_SEED
 
     min_task_rows: ClassVar[int] = 500
+    watches_loss: ClassVar[bool] = False
 
     def within(self, budget: Budget) -> Forest:
         trees, depth = _at_most(self.trees, budget.forest_trees), _at_most(self.max_depth, budget.forest_depth)
         return replace(self, trees=trees, max_depth=depth)
 
+    def reads(self, n_rows: int) -> str:
+        return FEATURES
+
     def fit(self, train: TrainingRows, validation: DataFrame) -> Fit:
         forest = RandomForestClassifier(
             labelCol=LABEL,
             numTrees=self.trees,
             maxDepth=self.max_depth,
             maxBins=SPLIT_BINS,
-            featureSubsetStrategy="sqrt",
+            minInstancesPerNode=self.min_leaf_rows,
+            featureSubsetStrategy=_subset(self.feature_share),
             seed=self.seed,
         )
         return Fit(forest.fit(train.matrix))
@@ -147,10 +185,14 @@ class Logistic:
     seed: int = DEFAULT_SEED
 
     min_task_rows: ClassVar[int] = 20_000
+    watches_loss: ClassVar[bool] = False
 
     def within(self, budget: Budget) -> Logistic:
         return self
 
+    def reads(self, n_rows: int) -> str:
+        return FEATURES
+
     def fit(self, train: TrainingRows, validation: DataFrame) -> Fit:
         # MLlib averages the loss, so the penalty is divided by the number of rows as well.
         regression = LogisticRegression(
@@ -168,3 +210,7 @@ Learner = Boosting | Forest | Logistic
 
 def _at_most(setting: int, limit: int | None) -> int:
     return setting if limit is None else min(setting, limit)
+
+
+def _subset(feature_share: float | None) -> str:
+    return "sqrt" if feature_share is None else "all" if feature_share == 1 else str(feature_share)

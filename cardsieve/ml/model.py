@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 
 from cardsieve.functions.verdicts import FALLBACK_THRESHOLD
-from cardsieve.ml.preprocessor import Preprocessor
+from cardsieve.ml.preprocessor import PACKED_FEATURES, Preprocessor
 from cardsieve.session import together
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.tables import small_table
@@ -72,6 +72,8 @@ class FraudModel:
         is_linear = isinstance(self.classifier, LogisticRegressionModel)
         weights = self.classifier.coefficients if is_linear else self.classifier.featureImportances
         shares = np.abs(weights.toArray())
+        if self.classifier.getFeaturesCol() == PACKED_FEATURES:
+            shares = self.preprocessor.unpack(shares)
         return shares / (shares.sum() or 1.0)
 
     def slots_by_importance(self) -> list[int]:
@@ -98,6 +100,11 @@ class ModelStore:
         with self._versions.publish() as draft:
             model.save(draft)
 
+    def serve(self, model: FraudModel) -> FraudModel:
+        """Publish a model and return the saved copy."""
+        self.publish(model)
+        return self.load()
+
     def load(self) -> FraudModel:
         latest = self._versions.latest()
         if latest is None:

@@ -7,7 +7,9 @@ from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import accumulate
 
+import numpy as np
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +26,11 @@ from cardsieve.sources.tables import require_columns, small_table
 
 FEATURES = "features"
 
+# The same matrix with every run of up to 127 one-hot columns packed into one nominal column, in which 0 stands for
+# none of them. MLlib's trees visit every column of every row, so this form makes them many times cheaper.
+PACKED_FEATURES = "packed_features"
+LEVELS_PER_CODE = 127
+
 # The blocks that follow the numeric one in each encoding scheme, in matrix order.
 SCHEMES = {
     "count": ("one_hot",),
@@ -39,12 +46,15 @@ _SETTINGS = ("scheme", "scales", "smoothing", "kept_slots")
 
 @dataclass(frozen=True)
 class Preprocessor:
-    """`encode` gives a matrix row as plain columns, and `assemble` packs those into a sparse vector."""
+    """`encode` gives a matrix row as plain columns, and `assemble` turns those into vectors.
+
+    `smoothing` names the target-encoded columns, in matrix order, each with its own smoothing.
+    """
 
     scheme: str
     scales: Mapping[str, Sequence[float | None]]
     levels: Levels
-    smoothing: float = SMOOTHING
+    smoothing: Mapping[str, float]
     kept_slots: Sequence[int] | None = None
 
     @classmethod
@@ -53,19 +63,25 @@ class Preprocessor:
         train: DataFrame,
         scheme: str = DEFAULT_SCHEME,
         numeric: Sequence[str] = ROW_FEATURES,
-        smoothing: float = SMOOTHING,
+        smoothing: float | Mapping[str, float] = SMOOTHING,
     ) -> Preprocessor:
-        """Fit the scales and the levels. One fit serves every scheme; see `with_scheme`."""
-        if "target" in _blocks_of(scheme) and LABEL not in train.columns:
+        """Fit the scales and the levels. One fit serves every scheme; see `with_scheme`.
+
+        A single `smoothing` applies to the usual target columns; a mapping chooses the columns as well.
+        """
+        if "target" in blocks_of(scheme) and LABEL not in train.columns:
             raise ValueError(f"the scheme {scheme!r} needs the label column {LABEL}")
-        require_columns(train, [*numeric, *CATEGORICAL])
+        by_column = _by_column(smoothing)
+        encoded = list(dict.fromkeys([*CATEGORICAL, *by_column]))
+        require_columns(train, [*numeric, *encoded])
         moments = train.agg(*[_centre_and_scale(F.col(name).cast("double")) for name in numeric])
-        (scales,), levels = together(train.sparkSession, moments.collect, lambda: Levels.fit(train, CATEGORICAL))
-        return cls(scheme, dict(zip(numeric, map(tuple, scales))), levels, smoothing)
+        (scales,), levels = together(train.sparkSession, moments.collect, lambda: Levels.fit(train, encoded))
+        return cls(scheme, dict(zip(numeric, map(tuple, scales))), levels, by_column)
 
     @classmethod
     def load(cls, folder: Folder) -> Preprocessor:
-        return cls(levels=Levels.load(folder), **folder.read_json("preprocessor"))
+        saved = folder.read_json("preprocessor")
+        return cls(levels=Levels.load(folder), smoothing=_by_column(saved.pop("smoothing")), **saved)
 
     def save(self, folder: Folder) -> None:
         together(folder.spark, lambda: self.levels.save(folder), lambda: folder.write_table("features", self.catalog()))
@@ -73,7 +89,7 @@ class Preprocessor:
 
     def with_scheme(self, scheme: str) -> Preprocessor:
         """The same fit, laid out for another scheme."""
-        _blocks_of(scheme)
+        blocks_of(scheme)
         return replace(self, scheme=scheme)
 
     def keeping(self, slots: Sequence[int]) -> Preprocessor:
@@ -87,7 +103,7 @@ class Preprocessor:
     def dense_blocks(self) -> dict[str, str]:
         """The block of every matrix column before the one-hot ones, in matrix order."""
         blocks = dict.fromkeys(self.scales, "numeric")
-        for block, columns in (("freq", CATEGORICAL), ("target", TARGET_ENCODED)):
+        for block, columns in (("freq", CATEGORICAL), ("target", self.smoothing)):
             if self.has_block(block):
                 blocks |= {f"{name}_{block}": block for name in columns}
         return blocks
@@ -108,20 +124,19 @@ class Preprocessor:
         return len(self.dense_blocks) + sum(self._level_counts.values())
 
     def catalog(self) -> DataFrame:
-        """slot, block and name of every matrix column."""
+        """slot, block and name of every matrix column; if the matrix is narrowed, also its `full_slot`."""
         dense = [
             {"slot": slot, "block": block, "feature": name}
             for slot, (name, block) in enumerate(self.dense_blocks.items())
         ]
-        levels = self.levels.table
-        catalog = small_table(levels.sparkSession, dense, "slot int, block string, feature string")
+        catalog = small_table(self.levels.table.sparkSession, dense, "slot int, block string, feature string")
         if self.has_block("one_hot"):
-            slot = (literal_map(self._first_slots)[F.col("column_name")] + F.col("level_index")).cast("int")
-            catalog = catalog.union(levels.select(slot, F.lit("one_hot"), F.concat_ws("_", "column_name", "level")))
+            name = F.concat_ws("_", "column_name", "level")
+            catalog = catalog.union(self._one_hot_levels().select("slot", F.lit("one_hot"), name))
         if self.kept_slots is None:
             return catalog
         narrowed = F.array_position(literal_array(list(self.kept_slots), "int"), F.col("slot")) - 1
-        return catalog.withColumn("slot", narrowed.cast("int")).where("slot >= 0")
+        return catalog.withColumns({"slot": narrowed.cast("int"), "full_slot": F.col("slot")}).where("slot >= 0")
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Standardise the numeric columns in place and add the encoded ones. Works on streams too."""
@@ -129,6 +144,7 @@ class Preprocessor:
         slots = {
             f"{name}_slot": (F.col(f"{name}_index") + first).cast("int") for name, first in self._first_slots.items()
         }
+        require_columns(rows, [*self.scales, *self.levels.columns])
         encoded = self.levels.encode(rows, self.smoothing).withColumns(scaled | slots)
         untouched = [name for name in rows.columns if name not in scaled]
         return encoded.select(*untouched, *self.dense_columns, *self.slot_columns)
@@ -136,12 +152,13 @@ class Preprocessor:
     def encode_training(self, train: DataFrame) -> DataFrame:
         """`encode` for the rows that were fitted on: their target block comes from the other folds."""
         encoded = self.encode(train)
-        if not self.has_block("target"):
+        if not (self.has_block("target") and self.smoothing):
             return encoded
-        return encode_out_of_fold(encoded, self.levels, smoothing=self.smoothing).select(*encoded.columns)
+        smoothing = literal_map(self.smoothing)[F.col("column_name")]
+        return encode_out_of_fold(encoded, self.levels, list(self.smoothing), smoothing).select(*encoded.columns)
 
     def assemble(self, encoded: DataFrame) -> DataFrame:
-        """Add the sparse `features` vector to encoded rows."""
+        """Add the sparse `features` vector and its packed form. Spark computes only the one that is read."""
         # An unseen value takes one index past the levels, which the encoder drops. With the number of
         # levels in the metadata, the encoder has no need to scan the rows.
         indices = {
@@ -165,7 +182,25 @@ class Preprocessor:
         positions = F.transform("one_hot.slot", lambda slot: slot - offset)
         vector = _sparse_vector(size, positions, F.col("one_hot.value"))
         sized = vector.alias("_one_hot", metadata=_vector_size(size))
-        return self._concatenate(blended.select("*", sized), ["_one_hot"])
+        # A nominal column cannot blend, so it gets the heavier level, as a split at one half would.
+        heavier = F.filter("one_hot", lambda entry: entry["value"] >= 0.5)["slot"]
+        slots = {f"{name}_slot": _lowest_from(heavier, first) for name, first in self._first_slots.items()}
+        return self._concatenate(blended.select("*", sized).withColumns(slots), ["_one_hot"])
+
+    def unpack(self, packed_weights: np.ndarray) -> np.ndarray:
+        """Spread a weight per packed column over the matrix columns.
+
+        A nominal column's goes to its levels, in proportion to the variance of the label that each explains.
+        """
+        n_dense = len(self._kept(range(len(self.dense_blocks))))
+        weights = [packed_weights[:n_dense]]
+        if self._packed_slots:
+            explained = F.pow(F.col("n_fraud") - F.col("n_rows") * self.levels.prior, 2) / F.col("n_rows")
+            by_slot = dict(self._one_hot_levels().select("slot", explained + 1e-12).collect())
+            for weight, (_, slots) in zip(packed_weights[n_dense:], self._packed_slots):
+                shares = np.array([by_slot[slot] for slot in slots])
+                weights.append(weight * shares / shares.sum())
+        return np.concatenate(weights)
 
     def count_non_zero(self) -> Column:
         """The number of non-zero matrix entries of an encoded row."""
@@ -175,29 +210,63 @@ class Preprocessor:
 
     @property
     def _level_counts(self) -> dict[str, int]:
-        one_hot = self.levels.columns if self.has_block("one_hot") else {}
-        return {name: summary.n_levels for name, summary in one_hot.items()}
+        return {name: self.levels.columns[name].n_levels for name in CATEGORICAL if self.has_block("one_hot")}
 
     @property
     def _first_slots(self) -> dict[str, int]:
         counts = self._level_counts
         return dict(zip(counts, accumulate(counts.values(), initial=len(self.dense_blocks))))
 
+    @cached_property
+    def _packed_slots(self) -> list[tuple[str, Sequence[int]]]:
+        """For each nominal column of the packed form: the text column that it is part of, and its slots."""
+        kept = {name: self._kept(range(at, at + self._level_counts[name])) for name, at in self._first_slots.items()}
+        return [
+            (name, slots[start : start + LEVELS_PER_CODE])
+            for name, slots in kept.items()
+            for start in range(0, len(slots), LEVELS_PER_CODE)
+        ]
+
+    def _kept(self, slots: range) -> Sequence[int]:
+        return slots if self.kept_slots is None else [slot for slot in self.kept_slots if slot in slots]
+
+    def _one_hot_levels(self) -> DataFrame:
+        slot = (literal_map(self._first_slots)[F.col("column_name")] + F.col("level_index")).cast("int")
+        return self.levels.table.where(F.col("column_name").isin(*CATEGORICAL)).withColumn("slot", slot)
+
     def _concatenate(self, rows: DataFrame, vectors: Sequence[str]) -> DataFrame:
         whole = FEATURES if self.kept_slots is None else "_all_features"
-        packed = VectorAssembler(inputCols=[*self.dense_columns, *vectors], outputCol=whole).transform(rows)
+        joined = VectorAssembler(inputCols=[*self.dense_columns, *vectors], outputCol=whole).transform(rows)
         if self.kept_slots is not None:
             slicer = VectorSlicer(inputCol=whole, outputCol=FEATURES, indices=list(self.kept_slots))
-            packed = slicer.transform(packed).drop(whole)
-        return packed.drop(*vectors).withMetadata(FEATURES, _vector_size(self.width))
+            joined = slicer.transform(joined).drop(whole)
+        return joined.drop(*vectors).withMetadata(FEATURES, _vector_size(self.width)).select("*", self._packed())
+
+    def _packed(self) -> Column:
+        dense = [F.col(self.dense_columns[slot]) for slot in self._kept(range(len(self.dense_blocks)))]
+        codes, nominal = [], []
+        for place, (name, slots) in enumerate(self._packed_slots, len(dense)):
+            codes.append(F.zeroifnull(F.array_position(literal_array(list(slots), "int"), F.col(f"{name}_slot"))))
+            nominal.append({"idx": place, "num_vals": len(slots) + 1})
+        attributes = {"num_attrs": len(dense) + len(codes)} | ({"attrs": {"nominal": nominal}} if nominal else {})
+        vector = array_to_vector(F.array(*dense, *codes).cast("array<double>"))
+        return vector.alias(PACKED_FEATURES, metadata={"ml_attr": attributes})
 
 
-def _blocks_of(scheme: str) -> tuple[str, ...]:
+def blocks_of(scheme: str) -> tuple[str, ...]:
     if scheme not in SCHEMES:
         raise ValueError(f"unknown encoding scheme {scheme!r}; choose from {', '.join(SCHEMES)}")
     return SCHEMES[scheme]
 
 
+def _by_column(smoothing: float | Mapping[str, float]) -> dict[str, float]:
+    return dict(smoothing) if isinstance(smoothing, Mapping) else dict.fromkeys(TARGET_ENCODED, smoothing)
+
+
+def _lowest_from(slots: Column, first: int) -> Column:
+    return F.array_min(F.filter(slots, lambda slot: slot >= first))
+
+
 def _centre_and_scale(value: Column) -> Column:
     """Mean and population standard deviation. A constant column is centred on itself and divided by 1."""
     return F.when(varies(value), F.array(F.avg(value), F.stddev_pop(value))).otherwise(

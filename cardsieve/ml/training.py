@@ -3,27 +3,32 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, fields, replace
 from time import perf_counter
+from types import MappingProxyType
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.ml.dataset import Dataset
-from cardsieve.ml.learners import Boosting, Budget, Forest, Learner, Logistic, TrainingRows
+from cardsieve.ml.learners import WATCHED, Boosting, Budget, Forest, Learner, Logistic, TrainingRows
 from cardsieve.ml.model import FraudModel
-from cardsieve.ml.preprocessor import FEATURES
+from cardsieve.ml.preprocessor import FEATURES, PACKED_FEATURES
 from cardsieve.names import LABEL, TRAIN, VALIDATION
 from cardsieve.operators.neighbours import EXACT
 from cardsieve.operators.ranking import METRICS, Ranking
 from cardsieve.operators.resampling import ClassCounts, synthesize_frauds, undersample
-from cardsieve.session import MAX_CONCURRENT_JOBS, concurrently, task_count
+from cardsieve.session import MAX_CONCURRENT_JOBS, concurrently
 from cardsieve.sources.scratch import cached, enable_checkpoints
 
 # Few enough rows per training task to stay in memory once MLlib has binned them.
 MAX_TASK_ROWS = 100_000
+# Rows that would fit into fewer tasks are spread over up to this many.
+SMALL_FIT_TASKS = 8
+
+DEFAULT_SETTINGS: Mapping[str, Any] = MappingProxyType({})
 
 
 @dataclass(frozen=True)
@@ -89,13 +94,19 @@ class Candidate:
     resampling: Resampling = AllRows()
     fraud_weight: float | None = None
 
+    def configured(self, settings: Mapping[str, Any]) -> Candidate:
+        """With some fields of the learner set anew, above or below their defaults."""
+        known = [setting.name for setting in fields(self.learner)]
+        if unknown := settings.keys() - known:
+            raise ValueError(f"{self.name!r} has no setting {', '.join(sorted(unknown))}; it has {', '.join(known)}")
+        return replace(self, learner=replace(self.learner, **settings))
+
     def sized(self, budget: Budget, seed: int) -> Candidate:
         return replace(self, learner=replace(self.learner.within(budget), seed=seed))
 
 
 BOOSTED = Candidate("boosted", Boosting())
-# Six levels allow 64 leaves.
-LEAFWISE = Candidate("leafwise", Boosting(max_depth=6, min_leaf_rows=20))
+LEAFWISE = Candidate("leafwise", Boosting(max_leaves=64, min_leaf_rows=20))
 FOREST = Candidate("forest", Forest(), Undersampling(1.0))
 LOGISTIC = Candidate("logistic", Logistic(), Smote(0.2))
 CANDIDATES = (BOOSTED, LEAFWISE, FOREST, LOGISTIC)
@@ -104,7 +115,7 @@ CANDIDATES = (BOOSTED, LEAFWISE, FOREST, LOGISTIC)
 def enlarged_matrix(dataset: Dataset, synthetic: DataFrame) -> DataFrame:
     """Every real train row, plus the synthetic frauds under the source 'synthetic'."""
     added = dataset.preprocessor.assemble_blended(synthetic).select(
-        F.lit("synthetic"), "synthetic_no", F.lit(TRAIN), F.lit(1), FEATURES
+        F.lit("synthetic"), "synthetic_no", F.lit(TRAIN), F.lit(1), FEATURES, PACKED_FEATURES
     )
     return dataset.matrix(TRAIN).union(added)
 
@@ -119,10 +130,13 @@ def train(candidate: Candidate, dataset: Dataset) -> FraudModel:
     fraud_weight = candidate.fraud_weight or before.class_weight or 1.0
 
     started = perf_counter()
-    resampled = candidate.resampling.matrix(dataset, candidate.learner.seed)
-    with cached(_spread(resampled, planned.rows, candidate.learner.min_task_rows)) as matrix:
-        seen = ClassCounts.of(matrix)
-        fit = candidate.learner.fit(TrainingRows(matrix, seen, fraud_weight), dataset.stopping_matrix())
+    learner, stopping = candidate.learner, dataset.stopping_matrix()
+    rows = candidate.resampling.matrix(dataset, learner.seed).withColumn(WATCHED, F.lit(False))
+    if learner.watches_loss:
+        rows = rows.union(stopping.withColumn(WATCHED, F.lit(True)))
+    with cached(_spread(rows, planned.rows, learner)) as matrix:
+        seen = ClassCounts.of(matrix.where(~F.col(WATCHED)))
+        fit = learner.fit(TrainingRows(matrix, seen, fraud_weight), stopping)
 
     model = FraudModel(candidate.name, fit.classifier, dataset.preprocessor, threshold=None, metadata={
         "settings": asdict(candidate.learner),
@@ -183,18 +197,19 @@ def beats(model: FraudModel, baseline: FraudModel, margin: float = 0.0) -> bool:
     return (gain(model, baseline) or 0.0) > margin
 
 
-def _spread(matrix: DataFrame, n_rows: int, min_task_rows: int) -> DataFrame:
-    """Even tasks in a fixed row order. MLlib samples by position, so this makes a fit repeatable.
+def _spread(matrix: DataFrame, n_rows: int, learner: Learner) -> DataFrame:
+    """Even tasks in a fixed row order. MLlib samples by position, so the layout follows from the rows alone.
 
     The order is by amount: neighbouring rows then mostly reach the same tree node, whose counters stay in cache.
     """
-    amount = F.get(F.unwrap_udt(FEATURES)["values"], 0)
-    busy_tasks = min(task_count(matrix.sparkSession), math.ceil(n_rows / min_task_rows))
+    features = learner.reads(n_rows)
+    amount = F.get(F.unwrap_udt(features)["values"], 0)
+    busy_tasks = min(SMALL_FIT_TASKS, math.ceil(n_rows / learner.min_task_rows))
     label = F.col(LABEL).alias(LABEL, metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
     return (
         matrix.repartition(max(busy_tasks, math.ceil(n_rows / MAX_TASK_ROWS)), "row_id")
         .sortWithinPartitions(amount, "row_id", "source")
-        .select(label, FEATURES)
+        .select(label, features, WATCHED)
     )
 
 

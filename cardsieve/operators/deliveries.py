@@ -10,9 +10,10 @@ from cardsieve.functions.numeric import is_probability
 SERVED_MODEL = "boosted"
 
 
-def first_in_arrival_order(columns: Sequence[str]) -> Column:
+def first_in_arrival_order(columns: Sequence[str], among: Column | None = None) -> Column:
     """Aggregate: the given columns of the delivery with the lowest arrived_at, then delivery_id."""
-    return F.min_by(F.struct(*columns), F.struct("arrived_at", "delivery_id"))
+    place = F.struct("arrived_at", "delivery_id")
+    return F.min_by(F.struct(*columns), place if among is None else F.when(among, place))
 
 
 def first_deliveries(feed: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -99,8 +99,10 @@ class Levels:
         listed = self.table.where(F.col("column_name").isin(*(columns or self.columns)))
         return listed.select("column_name", "level_index", "level").orderBy("column_name", "level_index")
 
-    def encode(self, rows: DataFrame, smoothing: float = SMOOTHING, unseen_as_commonest: bool = True) -> DataFrame:
-        """Add X_index, X_count, X_freq and X_target for every fitted column X.
+    def encode(
+        self, rows: DataFrame, smoothing: float | Mapping[str, float] = SMOOTHING, unseen_as_commonest: bool = True
+    ) -> DataFrame:
+        """Add X_index, X_count, X_freq and X_target for every fitted column X. `smoothing` may be given by column.
 
         An unseen value has a null index, the prior as its target, and the count of the commonest level, or
         0 without `unseen_as_commonest`.
@@ -112,7 +114,8 @@ class Levels:
             count = F.coalesce(seen, F.lit(summary.commonest if unseen_as_commonest else 0))
             added[f"{name}_count"] = count
             added[f"{name}_freq"] = count / max(self.n_rows, 1)
-            added[f"{name}_target"] = smoothed_rate(F.col(frauds), F.col(seen), F.lit(self.prior), smoothing)
+            own = smoothing.get(name, SMOOTHING) if isinstance(smoothing, Mapping) else smoothing
+            added[f"{name}_target"] = smoothed_rate(F.col(frauds), F.col(seen), F.lit(self.prior), own)
             helpers += [seen, frauds]
         return rows.withColumns(added).drop(*helpers)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.ml.dataset import Dataset
-from cardsieve.ml.learners import QUICK, Budget
+from cardsieve.ml.learners import FULL, Budget
 from cardsieve.ml.model import TOP_FEATURES, FraudModel
 from cardsieve.ml.training import CANDIDATES, as_metrics, best_of, train_all
 from cardsieve.ml.voting import as_members, vote
@@ -46,7 +46,7 @@ def full_analysis_run(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = DEFAULT_SEED,
     with_resampling_study: bool = False,
     with_voting_study: bool = True,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.ml.dataset import ROW_IDENTITY, encode_splits
-from cardsieve.ml.preprocessor import DEFAULT_SCHEME, FEATURES, SCHEMES, Preprocessor
+from cardsieve.ml.preprocessor import DEFAULT_SCHEME, FEATURES, PACKED_FEATURES, SCHEMES, Preprocessor
 from cardsieve.names import (
     CATEGORICAL,
     DEFAULT_SEED,
@@ -128,7 +128,7 @@ def _write_dataset(out: Folder, featured: DataFrame, scheme: str, numeric: Seque
     preprocessor, encoded = encode_splits(featured, scheme, numeric)
     matrices, *_ = together(
         out.spark,
-        lambda: out.write_table("matrices", preprocessor.assemble(encoded.drop(TIME)), partition_by="split"),
+        lambda: out.write_table("matrices", preprocessor.assemble(encoded).drop(TIME, PACKED_FEATURES), "split"),
         lambda: preprocessor.save(out / "preprocessor"),
         lambda: out.write_report("splits", describe_splits(featured).orderBy("starts")),
     )

@@ -1,31 +1,39 @@
 """The streaming queries, run over an archived table until they have caught up.
 
 Each job lands the table in `slices` of arrival order and returns what its output table then holds. Run
-again with the same `out_dir`, it resumes from its checkpoints. To follow a live folder instead, start the
-same queries on a `StreamingJob` of your own.
+again with the same `out_dir`, it resumes from its checkpoints and takes in the rows that have been added.
+To follow a live folder instead, start the same queries on a `StreamingJob` of your own.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.functions.verdicts import FALLBACK_THRESHOLD
-from cardsieve.ml.learners import QUICK, Budget
+from cardsieve.ml.learners import FULL, Budget
 from cardsieve.ml.model import ModelStore
 from cardsieve.names import CARD, TIME
 from cardsieve.operators.deliveries import SERVED_MODEL, served_probabilities
 from cardsieve.plans.evaluation import evaluate_models
+from cardsieve.plans.inputs import clean_files
 from cardsieve.plans.models import SERVED
-from cardsieve.plans.serving import served_model
-from cardsieve.session import together
-from cardsieve.sources.scratch import materialize, output_folder
+from cardsieve.plans.serving import served_history_model, served_model
+from cardsieve.sources.folder import Folder
+from cardsieve.sources.scratch import output_folder
 from cardsieve.sources.tables import read_table
 from cardsieve.streaming import alerts, feed, requests
-from cardsieve.streaming.history import LiveCardHistory
-from cardsieve.streaming.job import REPLAY_SLICES, StreamingJob
+from cardsieve.streaming.backfill import SLICES, Backfill
+from cardsieve.streaming.history import LiveCardHistory, usable_transactions
+from cardsieve.streaming.job import StreamingJob
+from cardsieve.streaming.scoring import start_feed_scoring
 from cardsieve.streaming.sessions import CardSessions
 from cardsieve.streaming.sinks import KeyedTable
 
+# The archived tables, each with its row id and its time of arrival.
+_FEED = ("txn_feed", "delivery_id", "arrived_at")
+_REQUESTS = ("api_requests", "request_id", "received_at")
+
 
 def stream_score_requests(
     spark: SparkSession,
@@ -33,82 +41,98 @@ def stream_score_requests(
     out_dir: str | None = None,
     *,
     model_dir: str | None = None,
-    budget: Budget = QUICK,
-    slices: int = REPLAY_SLICES,
+    budget: Budget = FULL,
+    slices: int = SLICES,
 ) -> DataFrame:
     """Score requests as they arrive, exactly as `score_requests` does. The model is loaded once, first.
 
     Without a `model_dir`, the first run trains the boosted model and a restart goes on with that same one.
     """
-    with _job(spark, out_dir) as job:
-        if not model_dir and ModelStore(job.out / SERVED).metadata():
-            model_dir = (job.out / SERVED).path
-        predictions = requests.start_scoring(job, served_model(data_dir, job.out, model_dir, budget))
-        _replay_requests(job, data_dir, slices)
+    out = output_folder(spark, out_dir)
+    model = served_model(data_dir, out, model_dir or _earlier_model(out), budget)
+    with _replaying(_REQUESTS, spark, data_dir, out.path, slices) as job:
+        predictions = requests.start_scoring(job, model)
     return predictions.read()
 
 
+def stream_score_feed(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    model_dir: str | None = None,
+    budget: Budget = FULL,
+    slices: int = SLICES,
+) -> DataFrame:
+    """The whole live job: drop repeats, validate, continue each card's stored history, and score every transaction.
+
+    Without a `model_dir`, the first run trains the history model and a restart goes on with that same one. Writes
+    'predictions' and 'quarantine'; the last day's verdicts, which a late delivery may still change, go to
+    'predictions_tail'.
+    """
+    out, past = output_folder(spark, out_dir), clean_files(spark, data_dir)
+    model = served_history_model(past, out, model_dir or _earlier_model(out), budget)
+    with _replaying(_FEED, spark, data_dir, out.path, slices) as job:
+        scoring = start_feed_scoring(job, feed.start_accepting(job), model, past)
+    return scoring.settled.read().union(job.out.write_table("predictions_tail", scoring.provisional()))
+
+
 def stream_request_outcomes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slices: int = REPLAY_SLICES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slices: int = SLICES
 ) -> DataFrame:
     """Keep daily counts of accepted, faulty and unreadable requests."""
-    with _job(spark, out_dir) as job:
+    with _replaying(_REQUESTS, spark, data_dir, out_dir, slices) as job:
         counts = requests.start_outcome_counts(job)
-        _replay_requests(job, data_dir, slices)
     return counts.read()
 
 
 def stream_dedup(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slices: int = REPLAY_SLICES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slices: int = SLICES
 ) -> DataFrame:
     """Pass each transaction of the feed on exactly once. 'set_aside.csv' counts the unusable deliveries."""
-    with _job(spark, out_dir) as job:
+    with _replaying(_FEED, spark, data_dir, out_dir, slices) as job:
         accepted, quarantine = feed.start_accepting(job), feed.start_quarantine(job)
-        _replay_feed(job, data_dir, slices)
     job.out.write_report("set_aside", quarantine.read().groupBy("outcome").count())
     return accepted.read().select("trans_num", "delivery_id", "arrived_at", TIME, CARD, "merchant", "category", "amt")
 
 
 def stream_delivery_audit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slices: int = REPLAY_SLICES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slices: int = SLICES
 ) -> DataFrame:
     """Account for every delivery by day: accepted, repeat, late, future or incomplete."""
-    with _job(spark, out_dir) as job:
+    with _replaying(_FEED, spark, data_dir, out_dir, slices) as job:
         counts = feed.start_delivery_counts(job, feed.start_accepting(job))
         feed.start_quarantine(job)
-        _replay_feed(job, data_dir, slices)
     return counts.read().where("n_deliveries > 0")
 
 
 def stream_card_history(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slices: int = REPLAY_SLICES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slices: int = SLICES
 ) -> DataFrame:
     """Card history features of the feed's transactions. Those of its last day go to 'card_history_tail'."""
-    with _job(spark, out_dir) as job:
-        history = LiveCardHistory(job, feed.start_accepting(job))
-        _replay_feed(job, data_dir, slices)
+    with _replaying(_FEED, spark, data_dir, out_dir, slices) as job:
+        history = LiveCardHistory(job, usable_transactions(feed.start_accepting(job)))
     return history.settled.read().union(job.out.write_table("card_history_tail", history.provisional()))
 
 
 def stream_card_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slices: int = REPLAY_SLICES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slices: int = SLICES
 ) -> DataFrame:
     """Each card's bursts of activity, from 'closed_sessions' and 'open_sessions' together."""
-    with _job(spark, out_dir) as job:
+    with _replaying(_FEED, spark, data_dir, out_dir, slices) as job:
         sessions = CardSessions(job, feed.start_accepting(job))
-        _replay_feed(job, data_dir, slices)
     return sessions.closed.read().union(job.out.write_table("open_sessions", sessions.still_open()))
 
 
 def stream_hourly_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slices: int = REPLAY_SLICES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slices: int = SLICES
 ) -> DataFrame:
     """The share of the feed's transactions that the served model flags, hour by hour."""
     return _watch_alerts(spark, data_dir, out_dir, slices, alerts.start_hourly_alerts)
 
 
 def stream_sliding_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slices: int = REPLAY_SLICES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, slices: int = SLICES
 ) -> DataFrame:
     """The alert rate per category over 24 hours, for a window starting at every full hour."""
     return _watch_alerts(spark, data_dir, out_dir, slices, alerts.start_sliding_alerts)
@@ -121,26 +145,27 @@ def _watch_alerts(
     slices: int,
     start: Callable[[StreamingJob, DataFrame], KeyedTable],
 ) -> DataFrame:
-    chosen, probabilities = together(
-        spark,
-        lambda: evaluate_models(spark, data_dir, models=[SERVED_MODEL]).select("threshold").dropna().collect(),
-        lambda: materialize(served_probabilities(read_table(spark, data_dir, "model_scores"))),
-    )
+    chosen = evaluate_models(spark, data_dir, models=[SERVED_MODEL]).select("threshold").dropna().collect()
     threshold = chosen[0].threshold if chosen else FALLBACK_THRESHOLD
-    with _job(spark, out_dir) as job:
+    with (
+        alerts.ready_to_join(served_probabilities(read_table(spark, data_dir, "model_scores"))) as probabilities,
+        _replaying(_FEED, spark, data_dir, out_dir, slices) as job,
+    ):
         windows = start(job, alerts.judge_transactions(feed.start_accepting(job), probabilities, threshold))
-        _replay_feed(job, data_dir, slices)
     return windows.read()
 
 
-def _job(spark: SparkSession, out_dir: str | None) -> StreamingJob:
-    out = output_folder(spark, out_dir)
-    return StreamingJob(out / "landing", out)
-
-
-def _replay_feed(job: StreamingJob, data_dir: str, slices: int) -> None:
-    job.replay(read_table(job.out.spark, data_dir, "txn_feed"), "arrived_at", slices)
+@contextmanager
+def _replaying(
+    archive: tuple[str, str, str], spark: SparkSession, data_dir: str, out_dir: str | None, slices: int
+) -> Iterator[StreamingJob]:
+    """Yield a job to start queries on. After the block they are given the archive's new rows, and stopped."""
+    table, *order = archive
+    backfill = Backfill.plan(output_folder(spark, out_dir), read_table(spark, data_dir, table), *order)
+    with backfill.job:
+        yield backfill.job
+        backfill.run(slices)
 
 
-def _replay_requests(job: StreamingJob, data_dir: str, slices: int) -> None:
-    job.replay(read_table(job.out.spark, data_dir, "api_requests"), "received_at", slices)
+def _earlier_model(out: Folder) -> str | None:
+    return (out / SERVED).path if ModelStore(out / SERVED).metadata() else None

@@ -1,26 +1,44 @@
-"""Training the classifiers. `budget` limits model size; pass `FULL` for the full-size models."""
+"""Training the classifiers, at full size unless a `budget` limits them.
 
-from collections.abc import Sequence
+`settings` replaces fields of a job's learner (see `ml.learners`), as in {"learning_rate": 0.1, "rounds": 1000}.
+"""
+
+from collections.abc import Mapping, Sequence
+from typing import Any
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.ml.config import TrainingConfig
 from cardsieve.ml.dataset import ROW_IDENTITY, Dataset
-from cardsieve.ml.learners import QUICK, Budget, Logistic
+from cardsieve.ml.learners import FULL, PATIENCE, Budget, Logistic
 from cardsieve.ml.model import FraudModel, ModelStore
 from cardsieve.ml.preprocessor import DEFAULT_SCHEME
-from cardsieve.ml.training import BOOSTED, CANDIDATES, FOREST, LEAFWISE, LOGISTIC, Candidate, best_of, train, train_all
+from cardsieve.ml.training import (
+    BOOSTED,
+    CANDIDATES,
+    DEFAULT_SETTINGS,
+    FOREST,
+    LEAFWISE,
+    LOGISTIC,
+    Candidate,
+    best_of,
+    train,
+    train_all,
+)
 from cardsieve.ml.voting import vote
-from cardsieve.names import DEFAULT_SEED, LABEL, TEST, TRAIN, VALIDATION
+from cardsieve.names import DEFAULT_SEED, LABEL, ROW_FEATURES, TEST, TRAIN, VALIDATION
 from cardsieve.operators.ranking import METRICS
-from cardsieve.plans.inputs import ONLY_TRAINING_FILE, load_dataset
-from cardsieve.plans.results import best_first, model_record, result_table
+from cardsieve.operators.splits import in_split
+from cardsieve.plans.inputs import MODEL_INPUTS, ONLY_TRAINING_FILE, clean_files, featured_splits, load_dataset
+from cardsieve.plans.results import best_first, model_record, result_table, timed_report
 from cardsieve.session import concurrently
 from cardsieve.sources.folder import Folder
+from cardsieve.sources.schemas import TRANSACTION
 from cardsieve.sources.scratch import output_folder
-from cardsieve.sources.tables import small_table
+from cardsieve.sources.tables import small_table, union_all
 
 SERVED = "served_model"
 
@@ -30,10 +48,11 @@ def boosted_model(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = DEFAULT_SEED,
     scheme: str = DEFAULT_SCHEME,
     stopping_share: float = 0.0,
+    settings: Mapping[str, Any] = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train class-weighted boosted trees with early stopping, save them, and score the later periods.
 
@@ -43,32 +62,89 @@ def boosted_model(
     dataset = load_dataset(spark, data_dir, scheme=scheme)
     if stopping_share:
         dataset = dataset.with_stopping_slice(stopping_share)
-    model, scored = _train_save_and_score(BOOSTED.sized(budget, seed), dataset, out_dir)
+    model, scored = _train_save_and_score(BOOSTED.configured(settings).sized(budget, seed), dataset, out_dir)
     return scored.withColumn("threshold", F.lit(model.threshold).cast("double"))
 
 
 def leafwise_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, budget: Budget = QUICK, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    budget: Budget = FULL,
+    seed: int = DEFAULT_SEED,
+    settings: Mapping[str, Any] = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train boosted trees of at most 64 leaves with 20 rows each, save them, and score the later periods."""
-    return _train_save_and_score(LEAFWISE.sized(budget, seed), load_dataset(spark, data_dir), out_dir)[1]
+    candidate = LEAFWISE.configured(settings).sized(budget, seed)
+    return _train_save_and_score(candidate, load_dataset(spark, data_dir), out_dir)[1]
 
 
 def forest_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, budget: Budget = QUICK, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    budget: Budget = FULL,
+    seed: int = DEFAULT_SEED,
+    settings: Mapping[str, Any] = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train a random forest on a balanced under-sample, save it, and score the later periods."""
-    return _with_rows_seen(*_train_save_and_score(FOREST.sized(budget, seed), load_dataset(spark, data_dir), out_dir))
+    candidate = FOREST.configured(settings).sized(budget, seed)
+    return _with_rows_seen(*_train_save_and_score(candidate, load_dataset(spark, data_dir), out_dir))
 
 
 def logistic_smote_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, budget: Budget = QUICK, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    budget: Budget = FULL,
+    seed: int = DEFAULT_SEED,
+    settings: Mapping[str, Any] = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train a logistic regression on over-sampled rows, save it, and score the later periods."""
-    return _with_rows_seen(*_train_save_and_score(LOGISTIC.sized(budget, seed), load_dataset(spark, data_dir), out_dir))
+    candidate = LOGISTIC.configured(settings).sized(budget, seed)
+    return _with_rows_seen(*_train_save_and_score(candidate, load_dataset(spark, data_dir), out_dir))
+
+
+def train_from_config(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    config_path: str | None = None,
+    budget: Budget = FULL,
+) -> DataFrame:
+    """Train the learner, settings and encoding that a JSON configuration names, and score the later periods.
+
+    Without a `config_path`: boosted trees on all blocks, with each target column's smoothing chosen on the data.
+    Returns every row with the target values that the model sees. Writes 'models/<learner>' and 'validation.csv'.
+    """
+    out, config = output_folder(spark, out_dir), TrainingConfig.read(spark, config_path)
+    candidate, targets = config.candidate(), config.encoded_columns()
+    if unusable := set(config.target_columns) - (set(TRANSACTION.names) - {LABEL, *ROW_FEATURES}):
+        raise ValueError(f"no such column to encode: {', '.join(sorted(unusable))}")
+    featured = featured_splits(clean_files(spark, data_dir, list(dict.fromkeys([*MODEL_INPUTS, *targets]))))
+    smoothing = config.smoothing_by_column(in_split(featured, TRAIN))
+    dataset = Dataset.build(featured, config.scheme, smoothing=smoothing)
+    fitted = train(candidate.sized(budget, candidate.learner.seed), dataset)
+    encoding = {"target_columns": targets, "smoothing": smoothing, "prior": dataset.preprocessor.levels.prior}
+    model = ModelStore(out / "models" / fitted.name).serve(fitted.with_metadata(**encoding))
+    timed_report(out, "validation", [model_record(model, model=model.name)], ["model", "n_features", *METRICS])
+
+    later = model.score(model.preprocessor.assemble(dataset.rows(VALIDATION, TEST)))
+    shown = [*ROW_IDENTITY, *(f"{name}_target" for name in targets)]
+    return union_all([dataset.rows(TRAIN).select(*shown), later.select(*shown, "probability")]).select(
+        *shown,
+        *(F.lit(value).alias(f"{name}_smoothing") for name, value in smoothing.items()),
+        F.lit(model.preprocessor.width).alias("n_features"),
+        "probability",
+        F.lit(model.threshold).cast("double").alias("threshold"),
+    )
 
 
-def voting_model(spark: SparkSession, data_dir: str, *, budget: Budget = QUICK, seed: int = DEFAULT_SEED) -> DataFrame:
+def voting_model(spark: SparkSession, data_dir: str, *, budget: Budget = FULL, seed: int = DEFAULT_SEED) -> DataFrame:
     """Train the three tree models and let them vote on the test period."""
     dataset = load_dataset(spark, data_dir)
     models = train_all([candidate.sized(budget, seed) for candidate in (BOOSTED, LEAFWISE, FOREST)], dataset)
@@ -82,18 +158,21 @@ def train_and_promote(
     data_dir: str,
     out_dir: str | None = None,
     *,
-    budget: Budget = QUICK,
+    budget: Budget = FULL,
     seed: int = DEFAULT_SEED,
     sample_share: float = 1.0,
     scheme: str = DEFAULT_SCHEME,
+    settings: Mapping[str, Mapping[str, Any]] = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Train the four candidates, each with its imbalance remedy, and serve the best on validation.
 
-    Writes 'models/<name>', 'served_model' and 'model_comparison.csv'.
+    `settings` are given by candidate name. Writes 'models/<name>', 'served_model' and 'model_comparison.csv'.
     """
+    if unknown := settings.keys() - {candidate.name for candidate in CANDIDATES}:
+        raise ValueError(f"no such candidate: {', '.join(sorted(unknown))}")
+    candidates = [own.configured(settings.get(own.name, {})).sized(budget, seed) for own in CANDIDATES]
     dataset = load_dataset(spark, data_dir, ONLY_TRAINING_FILE, sample_share, seed, scheme)
-    models = train_all([candidate.sized(budget, seed) for candidate in CANDIDATES], dataset)
-    return promote_best(models, output_folder(spark, out_dir))
+    return promote_best(train_all(candidates, dataset), output_folder(spark, out_dir))
 
 
 def promote_best(models: Sequence[FraudModel], out: Folder) -> DataFrame:
@@ -103,15 +182,14 @@ def promote_best(models: Sequence[FraudModel], out: Folder) -> DataFrame:
     concurrently(out.spark, lambda entry: ModelStore(entry[0]).publish(entry[1]), stores)
     records = best_first(model_record(model, model=model.name, promoted=model is winner) for model in models)
     columns = ["model", "n_features", "n_train_rows", "n_valid_rows", "n_valid_fraud", *METRICS, "promoted"]
-    comparison = result_table(out.spark, records, [*columns, "fit_seconds"])
-    return out.write_report("model_comparison", comparison).select(*columns)
+    return timed_report(out, "model_comparison", records, columns)
 
 
 def early_stopping_curve(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, budget: Budget = QUICK, seed: int = DEFAULT_SEED
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, budget: Budget = FULL, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """Validation average precision after every boosting round. The saved model ends at the best one."""
-    candidate = BOOSTED.sized(budget, seed)
+    candidate = BOOSTED.configured({"patience": PATIENCE}).sized(budget, seed)
     model = train(candidate, load_dataset(spark, data_dir, ONLY_TRAINING_FILE))
     ModelStore(output_folder(spark, out_dir) / "models" / model.name).publish(model)
     curve = model.metadata["validation_curve"]

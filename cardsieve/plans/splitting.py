@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.ml.preprocessor import PACKED_FEATURES
 from cardsieve.ml.training import STRATEGIES, Smote, enlarged_matrix
 from cardsieve.names import CARD, DEFAULT_SEED, LABEL, TIME, TRAIN
 from cardsieve.operators import sampling, splits
@@ -110,7 +111,8 @@ def smote_oversample(
     """Synthesise frauds between neighbouring real ones. Writes them with the real rows as 'training_matrix'."""
     dataset = load_dataset(spark, data_dir, ONLY_TRAINING_FILE)
     synthetic = materialize(Smote(ratio, reach_share, blend_levels).synthesize(dataset, seed))
-    output_folder(spark, out_dir).write_table("training_matrix", enlarged_matrix(dataset, synthetic))
+    matrix = enlarged_matrix(dataset, synthetic).drop(PACKED_FEATURES)
+    output_folder(spark, out_dir).write_table("training_matrix", matrix)
     return synthetic.drop("one_hot")
 
 

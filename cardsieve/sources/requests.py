@@ -17,37 +17,47 @@ from pyspark.sql.types import (
 )
 
 from cardsieve.functions.parsing import parse_date, parse_decimal, parse_time, parse_whole_number
+from cardsieve.session import overridden
 from cardsieve.sources.schemas import RECORD
+from cardsieve.sources.scratch import materialize
 
 REQUEST_KEY = ("request_id", "record_no")
 UNREADABLE_BODY = -1
 
-# Text fields stay variants until their JSON type is checked; the others are read from their spelling.
+# JSON may repeat a key, and the last value counts. Without this, Spark calls such a body malformed.
+PARSER_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
+# Text and whole numbers stay variants until their JSON type is checked; the others are read from their spelling.
 _UNTYPED_RECORD = StructType([
-    StructField(field.name, VariantType() if field.dataType == StringType() else StringType()) for field in RECORD
+    StructField(field.name, VariantType() if field.dataType in (StringType(), LongType()) else StringType())
+    for field in RECORD
 ])
 # A JSON number with an exponent is parsed as a double, which cannot hold a card number. Quoted, it stays exact.
 _WHOLE_FIELD_WITH_EXPONENT = r'("(?:cc_num|city_pop)"\s*:\s*)(-?(?:0|[1-9]\d*+)(?:\.\d++)?[eE][+-]?\d++)'
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
-    """One typed row per record, with `received_at`. An unreadable body gives one row, with record_no -1."""
+    """One typed row per record, with `received_at`. An unreadable body gives one row, with record_no -1.
+
+    A batch is parsed at once and stored. A stream is parsed by its query, which must run with `PARSER_SETTINGS`.
+    """
     elements = with_elements(requests).select(
         "request_id", "received_at", F.posexplode_outer("elements").alias("record_no", "element")
     )
-    return elements.select(
+    records = elements.select(
         "request_id",
         F.coalesce("record_no", F.lit(UNREADABLE_BODY)).alias("record_no"),
         "received_at",
         *typed_fields(F.col("element")),
     )
+    if requests.isStreaming:
+        return records
+    with overridden(requests.sparkSession, PARSER_SETTINGS):
+        return materialize(records)
 
 
 def with_elements(requests: DataFrame) -> DataFrame:
     """Replace `body` by `elements`, its untyped records: null or empty if the body is unreadable."""
-    # JSON may repeat a key, and the last value counts. Without this Spark calls such a body malformed.
-    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
     body = F.regexp_replace("body", _WHOLE_FIELD_WITH_EXPONENT, '$1"$2"')
 
     # The parser ignores whatever follows the first value. Inside a list that ends with the body's own
@@ -59,7 +69,9 @@ def with_elements(requests: DataFrame) -> DataFrame:
     listed = F.try_variant_get("sealed", "$[0].transactions", f"array<{record_type}>")
     single = F.array_compact(F.array(F.try_variant_get("sealed", "$[0]", record_type)))
     elements = F.when(intact, F.when(F.col("endpoint") == "batch", listed).otherwise(single))
-    return requests.withColumn("sealed", sealed).withColumn("elements", elements).drop("body", "sealed")
+    # Spark reads the parser's settings both when it analyses a plan and when it runs it.
+    with overridden(requests.sparkSession, PARSER_SETTINGS):
+        return requests.withColumn("sealed", sealed).withColumn("elements", elements).drop("body", "sealed")
 
 
 def typed_fields(element: Column) -> list[Column]:
@@ -71,10 +83,15 @@ def _json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
 
 
+def _json_whole_number(value: Column) -> Column:
+    """A number that the parser could hold only as a double may have lost digits, so it does not count."""
+    return parse_whole_number(F.when(F.schema_of_variant(value) != "DOUBLE", value.cast("string")))
+
+
 _READERS = {
     StringType(): _json_string,
     DoubleType(): parse_decimal,
-    LongType(): parse_whole_number,
+    LongType(): _json_whole_number,
     DateType(): parse_date,
     TimestampNTZType(): parse_time,
 }

@@ -3,16 +3,30 @@
 Windows are written whenever they change, so the tables are current; the watermark only frees their state.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cardsieve.functions.clock import from_event_time
 from cardsieve.operators.encoding import as_level
+from cardsieve.session import task_count
+from cardsieve.sources.scratch import cached
 from cardsieve.streaming.feed import EVENT_TIME, with_watermark
 from cardsieve.streaming.job import StreamingJob
 from cardsieve.streaming.sinks import AppendedTable, KeyedTable
 
 
+@contextmanager
+def ready_to_join(probabilities: DataFrame) -> Iterator[DataFrame]:
+    """Hold stored scores partitioned and sorted by trans_num, so that a micro-batch shuffles only its own rows."""
+    tasks = task_count(probabilities.sparkSession)
+    with cached(probabilities.repartition(tasks, "trans_num").sortWithinPartitions("trans_num")) as held:
+        held.count()
+        yield held
+
+
 def judge_transactions(accepted: AppendedTable, probabilities: DataFrame, threshold: float) -> DataFrame:
     """The accepted stream with `is_alert`, which is null for a transaction without a stored score."""
     scored = with_watermark(accepted.follow()).join(probabilities, "trans_num", "left")

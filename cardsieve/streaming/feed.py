@@ -7,6 +7,7 @@ from cardsieve.functions.clock import to_event_time
 from cardsieve.names import TIME
 from cardsieve.operators.deliveries import first_in_arrival_order
 from cardsieve.sources.schemas import DELIVERY
+from cardsieve.sources.tables import union_all
 from cardsieve.streaming.job import StreamingJob
 from cardsieve.streaming.sinks import AppendedTable, KeyedTable
 
@@ -29,25 +30,37 @@ def with_watermark(timely: DataFrame) -> DataFrame:
 def start_accepting(job: StreamingJob, repeats_keep_their_time: bool = False) -> AppendedTable:
     """Append the first timely delivery of every trans_num to the table 'accepted'.
 
-    `dropDuplicates` would keep any one of a micro-batch's copies and shuffle them all; an aggregation keeps
-    the first and combines them early. Every trans_num is remembered for good, unless the feed promises that
-    a repeat has the time of its original: then a day of state is enough.
+    The state holds keys only: an aggregation tells which are new, and each micro-batch picks the first of its own
+    deliveries for those. Unlike `dropDuplicates`, both steps combine copies before the shuffle. Every trans_num is
+    remembered for good, unless the feed promises that a repeat has the time of its original: then a day is enough.
     """
+    timely = job.arrivals(DELIVERY).where(_timeliness() == _TIMELY)
     # In a stream, current_timestamp is that of the micro-batch, also when the batch is redone.
-    timely = job.arrivals(DELIVERY).where(_timeliness() == _TIMELY).withColumn("batch", F.current_timestamp())
+    stamped = timely.withColumn("batch", F.current_timestamp())
     if repeats_keep_their_time:
-        transactions = with_watermark(timely).groupBy("trans_num", EVENT_TIME)
+        transactions = with_watermark(stamped).groupBy("trans_num", EVENT_TIME)
     else:
-        transactions = timely.groupBy("trans_num")
-    is_new = F.min("batch") == F.max("batch")
-    firsts = transactions.agg(first_in_arrival_order(DELIVERY.names).alias("delivery"), is_new.alias("is_new"))
-    return job.append("accepted", firsts.where("is_new").select("delivery.*"), mode="update")
+        transactions = stamped.groupBy("trans_num")
+    new_keys = transactions.agg((F.min("batch") == F.max("batch")).alias("is_new")).select("trans_num", "is_new")
+    accepted = AppendedTable(job.out / "accepted", DELIVERY)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = first_in_arrival_order(DELIVERY.names, among=F.isnull("is_new"))
+        firsts = batch.groupBy("trans_num").agg(first.alias("delivery"), F.bool_or("is_new").alias("is_new"))
+        accepted.write(firsts.where("is_new").select("delivery.*"), batch_id)
+
+    job.start("accepted", union_all([timely, new_keys]), write, "update")
+    return accepted
+
+
+def untimely(job: StreamingJob) -> DataFrame:
+    """The stream of incomplete, future and late deliveries, with that `outcome`."""
+    return job.arrivals(DELIVERY).withColumn("outcome", _timeliness()).where(F.col("outcome") != _TIMELY)
 
 
 def start_quarantine(job: StreamingJob) -> AppendedTable:
     """Append incomplete, future and late deliveries, with their `outcome`, to the table 'quarantine'."""
-    judged = job.arrivals(DELIVERY).withColumn("outcome", _timeliness())
-    return job.append("quarantine", judged.where(F.col("outcome") != _TIMELY))
+    return job.append("quarantine", untimely(job))
 
 
 def start_delivery_counts(job: StreamingJob, accepted: AppendedTable) -> KeyedTable:

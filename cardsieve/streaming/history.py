@@ -4,19 +4,21 @@ A per-card state function would give a busy card to a single task. Instead, ever
 operator, which splits such cards, against a stored card state.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.geo import is_place
 from cardsieve.functions.numeric import is_positive
-from cardsieve.names import CARD, HISTORY_FEATURES, TIME
+from cardsieve.names import BOTH_FILES, CARD, HISTORY_FEATURES, TIME
 from cardsieve.operators.card_events import HISTORY_INPUTS, as_events
 from cardsieve.operators.card_state import condense
 from cardsieve.operators.encoding import as_level
 from cardsieve.operators.history import add_card_history
-from cardsieve.operators.splits import aggregate_time
+from cardsieve.operators.splits import aggregate_time, file_order
 from cardsieve.session import together
-from cardsieve.sources.scratch import cached
+from cardsieve.sources.scratch import cached, materialize
 from cardsieve.sources.tables import union_all
 from cardsieve.sources.versions import Versions
 from cardsieve.streaming.feed import max_delay
@@ -26,30 +28,60 @@ from cardsieve.streaming.sinks import AppendedTable
 # A micro-batch stores the digests of its own rows only. One in this many folds all earlier ones in as well.
 CONDENSE_EVERY = 16
 
-_FEATURE_SCHEMA = (
+_ORDER = "tie_break"
+
+FEATURE_COLUMNS = ("trans_num", CARD, *HISTORY_FEATURES)
+FEATURE_SCHEMA = (
     "trans_num string, cc_num bigint, card_txn_1h bigint, card_txn_24h bigint, card_amt_ratio double, "
     "card_amt_dev double, card_hours_since_last double, card_dist_from_home_km double, "
     "card_category_seen int, card_is_new int"
 )
 
 
+def usable_transactions(accepted: AppendedTable) -> DataFrame:
+    """The stream of accepted deliveries that have a card, an amount and a place."""
+    usable = accepted.follow().where(
+        F.col(CARD).isNotNull() & is_positive(F.col("amt")) & is_place("merch_lat", "merch_long")
+    )
+    named = usable.withColumn("category", as_level("category"))
+    return named.select("trans_num", "delivery_id", "arrived_at", *HISTORY_INPUTS)
+
+
 class LiveCardHistory:
-    """A transaction waits until no older one can still arrive in time; then its features are appended for good."""
+    """A transaction waits until no older one can still arrive in time; then its row is appended for good.
 
-    def __init__(self, job: StreamingJob, accepted: AppendedTable):
-        self._spark = job.out.spark
+    Cards start from their `past`, clean transactions of the files, if that is given. `finish` turns transactions
+    with their features into rows of `schema` for the table `name`; by default it keeps just the features.
+    """
+
+    def __init__(
+        self,
+        job: StreamingJob,
+        transactions: DataFrame,
+        past: DataFrame | None = None,
+        name: str = "card_history",
+        schema: str = FEATURE_SCHEMA,
+        finish: Callable[[DataFrame], DataFrame] = lambda featured: featured.select(*FEATURE_COLUMNS),
+    ):
+        self._spark, self._past, self._finish = job.out.spark, past, finish
         self._snapshots = Versions(job.out / "card_state")
-        self.settled = AppendedTable(job.out / "card_history", _FEATURE_SCHEMA)
-        usable = accepted.follow().where(
-            F.col(CARD).isNotNull() & is_positive(F.col("amt")) & is_place("merch_lat", "merch_long")
-        )
-        named = usable.withColumn("category", as_level("category"))
-        job.start("card_history", named.select("trans_num", "delivery_id", "arrived_at", *HISTORY_INPUTS), self._settle)
+        self.settled = AppendedTable(job.out / name, schema)
+        after_the_files = F.struct(F.lit(len(BOTH_FILES)).alias("file"), F.col("delivery_id").alias("row"))
+        job.start(name, transactions.withColumn(_ORDER, after_the_files), self._settle)
 
     def provisional(self) -> DataFrame:
-        """The features of the waiting transactions as they stand, which are final if the feed has ended."""
+        """The rows of the waiting transactions as they stand, which are final if the feed has ended."""
         state, waiting = self._stored()
-        return self.settled.read().where(F.lit(False)) if waiting is None else _features(waiting, state)
+        return self.settled.read().where(F.lit(False)) if waiting is None else self._finished(waiting, state)
+
+    def _finished(self, transactions: DataFrame, state: DataFrame | None) -> DataFrame:
+        return self._finish(add_card_history(transactions, F.col(_ORDER), state).where(F.isnotnull("delivery_id")))
+
+    def _from_past(self, first_batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The past as a card state, but for those of its rows that a delivery could still precede: they wait."""
+        past = self._past.select(*HISTORY_INPUTS, file_order().alias(_ORDER))
+        is_old = _before(aggregate_time(first_batch, F.min("arrived_at") - max_delay()))
+        return materialize(condense(as_events(past.where(is_old), F.col(_ORDER)))), past.where(~is_old)
 
     def _stored(self) -> tuple[DataFrame | None, DataFrame | None]:
         """The card state and the waiting transactions after the last micro-batch."""
@@ -64,23 +96,24 @@ class LiveCardHistory:
         """Append the features of all that is due, add it to the card state, and keep the rest waiting."""
         if batch_id in self._snapshots:
             return
-        state, waiting = self._stored()
-        unsettled = batch if waiting is None else batch.unionByName(waiting)
+        state, waiting = self._from_past(batch) if batch_id == 0 and self._past is not None else self._stored()
+        unsettled = batch if waiting is None else union_all([batch, waiting])
         folded_in = [state] if state is not None and batch_id % CONDENSE_EVERY == 0 else []
 
         # The snapshot appears last. After a stop, the batch is redone from the one before, to the same effect.
         with cached(unsettled), self._snapshots.publish(batch_id) as draft:
-            is_due = F.col(TIME) < aggregate_time(unsettled, F.max("arrived_at") - max_delay())
+            is_due = _before(aggregate_time(unsettled, F.max("arrived_at") - max_delay()))
             due = unsettled.where(is_due)
-            digests = condense(union_all([as_events(due, F.col("delivery_id")), *folded_in]))
+            digests = condense(union_all([as_events(due, F.col(_ORDER)), *folded_in]))
             together(
                 self._spark,
-                lambda: self.settled.write(_features(due, state), batch_id),
+                lambda: self.settled.write(self._finished(due, state), batch_id),
                 lambda: draft.write_table("digests", digests),
                 lambda: draft.write_table("waiting", unsettled.where(~is_due)),
             )
         self._snapshots.drop_superseded(keep=CONDENSE_EVERY + 1)
 
 
-def _features(transactions: DataFrame, state: DataFrame | None) -> DataFrame:
-    return add_card_history(transactions, F.col("delivery_id"), state).select("trans_num", CARD, *HISTORY_FEATURES)
+def _before(time: Column) -> Column:
+    """False, and never null, if there is no such time."""
+    return F.coalesce(F.col(TIME) < time, F.lit(False))

@@ -1,25 +1,18 @@
-"""Running the queries of one streaming job together, live or over an archived table."""
+"""Running the queries of one streaming job together."""
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from cardsieve.functions.clock import to_micros
-from cardsieve.functions.constants import literal_array
-from cardsieve.operators.quantiles import OrderStatistics
 from cardsieve.session import SHUFFLE_PARTITIONS, overridden, task_count
 from cardsieve.sources.folder import Folder
-from cardsieve.sources.versions import Versions
+from cardsieve.sources.requests import PARSER_SETTINGS
 from cardsieve.streaming.sinks import AppendedTable, KeyedTable
 
-REPLAY_SLICES = 3
-
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,12 +54,12 @@ class StreamingJob:
         """Start a query with its own checkpoint. `write` must cope with being given a micro-batch twice."""
         spark = self.out.spark
         writer = stream.writeStream.outputMode(mode).trigger(processingTime=self._interval).foreachBatch(write)
-        with overridden(spark, {**_STATE_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(spark))}):
+        with overridden(spark, {**_STATE_SETTINGS, **PARSER_SETTINGS, SHUFFLE_PARTITIONS: str(task_count(spark))}):
             self._queries.append(writer.start(checkpointLocation=self.checkpoint(name).path))
 
-    def append(self, name: str, stream: DataFrame, mode: str = "append") -> AppendedTable:
+    def append(self, name: str, stream: DataFrame) -> AppendedTable:
         table = AppendedTable(self.out / name, stream.schema)
-        self.start(name, stream, table.write, mode)
+        self.start(name, stream, table.write)
         return table
 
     def upsert(self, name: str, aggregates: DataFrame, key: Sequence[str]) -> KeyedTable:
@@ -82,23 +75,6 @@ class StreamingJob:
         for query in self._queries:
             query.processAllAvailable()
 
-    def replay(self, archive: DataFrame, arrival_time: str, slices: int = REPLAY_SLICES) -> None:
-        """Backfill: land an archived table in equal slices of its arrival order, and catch up.
-
-        Slices that an earlier replay of the same table has landed are not landed again.
-        """
-        arrival = to_micros(F.col(arrival_time))
-        times = OrderStatistics(archive, {arrival_time: arrival})
-        n_rows = times.size(arrival_time)
-        ranks = [n_rows * number // slices for number in range(1, slices) if n_rows]
-        starts = literal_array(list(times.at({arrival_time: ranks})[arrival_time].values()), "bigint")
-        sliced = archive.withColumn("slice", F.size(F.filter(starts, lambda start: start <= arrival)))
-
-        landed, waiting = Versions(self.landing), self.landing.create_temporary(f"_replay-{uuid.uuid4().hex}")
-        waiting.write_table("rows", sliced.where(~F.col("slice").isin(landed.numbers())), partition_by="slice")
-        for number in range(slices):
-            part = waiting / "rows" / f"slice={number}"
-            if part.exists():
-                part.rename(landed[number])
-                self._queries[0].processAllAvailable()
-        self.catch_up()
+    def take_in(self) -> None:
+        """Wait until the first query has read everything that has landed."""
+        self._queries[0].processAllAvailable()

@@ -1,6 +1,6 @@
 """Exactly-once Parquet sinks. Each micro-batch is published under its own number, so a replayed one is skipped."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,11 @@ class AppendedTable:
 
 
 class KeyedTable:
-    """A table of aggregates with one row per key. Each micro-batch replaces the rows whose keys it has."""
+    """A table of aggregates with one row per key. Each micro-batch replaces the rows whose keys it has.
+
+    The first key column is a date or a time. A snapshot holds only the days that its micro-batch touched, and
+    'days.json', which names for every day the snapshot that has it.
+    """
 
     def __init__(self, folder: Folder, schema: StructType, key: Sequence[str]):
         self._folder, self._schema, self._key = folder, schema, key
@@ -42,17 +46,28 @@ class KeyedTable:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id in self._snapshots:
             return _discard(batch)
+        day, homes = F.col(self._key[0]).cast("date").cast("string"), self._homes()
         with cached(batch), self._snapshots.publish(batch_id) as draft:
+            touched = {row[0] for row in batch.select(day).distinct().collect()}
             changed = batch.select(F.struct(*self._key).alias("changed"))
-            untouched = self.read().join(changed, F.struct(*self._key) == F.col("changed"), "left_anti")
-            draft.write_table("rows", batch.unionByName(untouched))
-        self._snapshots.drop_superseded()
+            before = self._read({name: homes[name] for name in touched & homes.keys()})
+            rows = batch.unionByName(before.join(changed, F.struct(*self._key) == F.col("changed"), "left_anti"))
+            draft.write_table("rows", rows.withColumn("day", day).hint("rebalance", "day"), partition_by="day")
+            draft.write_json("days", homes | dict.fromkeys(touched, batch_id))
+        self._snapshots.drop_superseded(in_use=set(homes.values()))
 
     def read(self) -> DataFrame:
+        return self._read(self._homes())
+
+    def _homes(self) -> dict[str, int]:
         latest = self._snapshots.latest()
-        if latest is None:
+        return latest.read_json("days") if latest else {}
+
+    def _read(self, homes: Mapping[str, int]) -> DataFrame:
+        if not homes:
             return small_table(self._folder.spark, [], self._schema.toDDL())
-        return latest.read_table("rows", self._schema)
+        paths = [(self._snapshots[number] / "rows" / f"day={day}").path for day, number in homes.items()]
+        return self._folder.spark.read.schema(self._schema).parquet(*paths)
 
 
 def _discard(batch: DataFrame) -> None:

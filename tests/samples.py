@@ -85,6 +85,25 @@ def write_tables(folder, **rows_by_table):
     return str(folder)
 
 
+class GrowingTables:
+    """A copy of some tables in which the feed and the requests have only half of their rows at first."""
+
+    def __init__(self, data_dir, folder, in_arrival_order=True):
+        self.path, self._rest = str(folder), {}
+        for name in TABLES:
+            rows = pq.read_table(f"{data_dir}/{name}.parquet")
+            (folder / f"{name}.parquet").mkdir(parents=True)
+            if name in ("txn_feed", "api_requests"):
+                rows, half = rows.sort_by(rows.column_names[0]).sort_by(rows.column_names[1]), len(rows) // 2
+                rows, rest = (rows[:half], rows[half:]) if in_arrival_order else (rows[1::2], rows[::2])
+                self._rest[folder / f"{name}.parquet" / "rest.parquet"] = rest
+            pq.write_table(rows, folder / f"{name}.parquet" / "first.parquet")
+
+    def add_the_rest(self):
+        for path, rows in self._rest.items():
+            pq.write_table(rows, path)
+
+
 def odd_tables():
     chance = random.Random(5)
     feed = _odd_feed(chance)

@@ -1,3 +1,4 @@
+import inspect
 import re
 from pathlib import Path
 
@@ -24,3 +25,9 @@ def test_options_take_the_type_of_their_default():
 
     options = parse("full_analysis_run in --budget full --no-with-voting-study".split())
     assert (options.budget, options.with_voting_study) == (FULL, False)
+    assert parse(["boosted_model", "in", "--settings", '{"rounds": 1000}']).settings == {"rounds": 1000}
+
+
+def test_no_job_limits_its_models_unless_asked():
+    budgets = (inspect.signature(job).parameters.get("budget") for job in find_jobs().values())
+    assert {budget.default for budget in budgets if budget} == {FULL}

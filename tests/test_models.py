@@ -1,18 +1,32 @@
 """Trained models have no exact answer, so they are held to held-out quality and to exact round trips."""
 
+import json
+import os
 from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
+from pyspark.sql import functions as F
 
+from cardsieve.ml import early_stopping
 from cardsieve.ml.early_stopping import first_trees, follow_until_stop, quality_by_round
-from cardsieve.ml.learners import Boosting, Budget
+from cardsieve.ml.learners import QUICK, Boosting, Budget
 from cardsieve.ml.model import ModelStore
+from cardsieve.ml.preprocessor import LEVELS_PER_CODE
+from cardsieve.ml.scoring import predict
 from cardsieve.ml.training import Candidate, evaluate, train
+from cardsieve.names import TIME
+from cardsieve.operators.encoding import Levels
+from cardsieve.operators.out_of_fold import encode_out_of_fold
 from cardsieve.operators.splits import describe_splits
-from cardsieve.plans import live, models, serving
-from cardsieve.plans.inputs import clean_files, featured_splits, load_dataset
+from cardsieve.operators.validation import accepted, validate
+from cardsieve.plans import datasets, live, models, serving
+from cardsieve.plans.inputs import clean_files, featured_splits, load_dataset, train_split
+from cardsieve.session import SHUFFLE_PARTITIONS, overridden
 from cardsieve.sources.folder import Folder
+from cardsieve.sources.requests import parse_requests
+from cardsieve.sources.schemas import RECORD
 from tests.checks import assert_far_better_than_chance, average_precision, best_f1_threshold, by_key, records
 
 SMALL = Budget(rounds=3, depth=5, forest_trees=20, forest_depth=5)
@@ -30,16 +44,16 @@ def later_rows(spark, data_dir):
 
 @pytest.fixture(scope="module")
 def unstopped(dataset):
-    return train(Candidate("unstopped", Boosting(rounds=4, max_depth=3, patience=None)), dataset)
+    return train(Candidate("unstopped", Boosting(rounds=4, max_depth=3, stop_early=False)), dataset)
 
 
 @pytest.fixture(scope="module")
 def results(run_jobs):
-    """The four models at their default size, and smaller runs of the jobs built on them."""
+    """The boosted and linear models at full size, the others quickly, and small runs of the jobs built on them."""
     return run_jobs({
         models.boosted_model: {},
-        models.leafwise_model: {},
-        models.forest_model: {},
+        models.leafwise_model: {"budget": QUICK},
+        models.forest_model: {"budget": QUICK, "settings": {"min_leaf_rows": 2}},
         models.logistic_smote_model: {},
         models.early_stopping_curve: {"budget": SMALL},
         models.train_and_promote: {"budget": SMALL},
@@ -74,7 +88,8 @@ def test_a_model_finds_fraud_and_scores_alike_when_reloaded(results, dataset, la
     assert model.metadata["train_rows_seen"] == resampled.get(name, counts.rows)
 
 
-def test_each_point_of_the_curve_is_the_quality_of_the_trees_so_far(spark, dataset, unstopped):
+def test_each_point_of_the_curve_is_the_quality_of_the_trees_so_far(spark, dataset, unstopped, monkeypatch):
+    monkeypatch.setattr(early_stopping, "BLOCK_ROUNDS", 3)
     validation = dataset.matrix("validation")
     for count, quality in enumerate(quality_by_round(unstopped.classifier, validation), 1):
         shortened = replace(unstopped, classifier=first_trees(spark, unstopped.classifier, count))
@@ -95,6 +110,103 @@ def test_boosting_stops_long_before_its_limit(dataset):
     assert model.validation["pr_auc"] == pytest.approx(max(curve))
 
 
+def test_a_late_stop_takes_a_second_longer_fit(dataset, monkeypatch):
+    lengths, fit = [], GBTClassifier.fit
+    qualities = [0.1, 0.2, 0.3, 0.4, 0.5, 0.4, 0.9]
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, rows: lengths.append(self.getMaxIter()) or fit(self, rows))
+    monkeypatch.setattr("cardsieve.ml.learners.quality_by_round", lambda model, _: qualities[: model.getNumTrees])
+    model = train(Candidate("late", Boosting(max_depth=1, patience=1)), dataset)
+    assert (lengths, model.classifier.getNumTrees, len(model.metadata["validation_curve"])) == ([3, 12], 5, 6)
+
+
+def test_by_default_boosting_has_its_full_size_and_stops_by_itself(results):
+    classifier = ModelStore(results[models.boosted_model][1] / "models" / "boosted").load().classifier
+    assert (classifier.getMaxIter(), classifier.getMaxDepth()) == (600, 8) and 12 < classifier.getNumTrees < 600
+
+
+def test_settings_reach_the_learner(results):
+    forest = ModelStore(results[models.forest_model][1] / "models" / "forest").load().classifier
+    assert forest.getMinInstancesPerNode() == 2
+    with pytest.raises(ValueError, match="no setting depth"):
+        Candidate("boosted", Boosting()).configured({"depth": 3})
+
+
+def test_with_hundreds_of_frauds_average_precision_reaches_a_half(spark):
+    larger = load_dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    model = train(Candidate("boosted", Boosting().within(QUICK)), larger)
+    for metrics in (model.validation, evaluate(model, larger, "test")):
+        assert metrics["n_fraud"] >= 200 and metrics["pr_auc"] >= 0.5
+
+
+def test_a_model_does_not_depend_on_the_session(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(Boosting, "min_task_rows", 1000)
+
+    def probabilities(tasks):
+        with overridden(spark, {SHUFFLE_PARTITIONS: tasks}):
+            own = load_dataset(spark, data_dir)
+            model = train(Candidate("sampled", Boosting(rounds=3, max_depth=4, row_share=0.7)), own)
+            return dict(model.score(own.matrix("validation")).select("row_id", "probability").collect())
+
+    assert probabilities("4") == pytest.approx(probabilities("8"), abs=1e-12)
+
+
+def test_the_packed_matrix_holds_the_same_values(dataset):
+    preprocessor = dataset.preprocessor
+    n_dense, first_slots = len(preprocessor.dense_columns), []
+    start = n_dense
+    for summary in preprocessor.levels.columns.values():
+        first_slots += range(start, start + summary.n_levels, LEVELS_PER_CODE)
+        start += summary.n_levels
+    for row in dataset.matrix("test").collect():
+        packed, unpacked = row.packed_features.toArray(), np.zeros(preprocessor.width)
+        unpacked[:n_dense] = packed[:n_dense]
+        unpacked[[first + int(code) - 1 for first, code in zip(first_slots, packed[n_dense:], strict=True) if code]] = 1
+        assert (unpacked == row.features.toArray()).all()
+
+
+def test_a_configuration_carries_the_chosen_smoothing_into_the_model(spark, data_dir, dataset, later_rows, folder):
+    rows = by_key(models.train_from_config(spark, data_dir, folder.path, budget=SMALL), "source", "row_id")
+    chosen = datasets.choose_smoothing(spark, data_dir).where("chosen").select("column_name", "smoothing")
+    model = ModelStore(folder / "models" / "boosted").load()
+    assert model.preprocessor.smoothing == dict(chosen.collect()) == model.metadata["smoothing"]
+    assert {row["n_features"] for row in rows.values()} == {dataset.preprocessor.width + 3}
+    assert all((row["probability"] is None) == (row["split"] == "train") for row in rows.values())
+    assert_far_better_than_chance(pairs(rows.values(), split="test"))
+
+    train_rows, smoothing = train_split(spark, data_dir, ["category"]), model.preprocessor.smoothing["category"]
+    levels = Levels.fit(train_rows, ["category"])
+    own = encode_out_of_fold(train_rows, levels, ["category"], smoothing), levels.encode(later_rows, smoothing)
+    expected = {(row.source, row.row_id): row.category_target for part in own for row in part.collect()}
+    assert {key: row["category_target"] for key, row in rows.items()} == pytest.approx(expected)
+
+
+def test_a_configuration_chooses_learner_and_columns_and_refuses_unknown_ones(spark, odd_dir, tmp_path):
+    def run(**config):
+        (tmp_path / "config.json").write_text(json.dumps(config))
+        return models.train_from_config(spark, odd_dir, config_path=str(tmp_path / "config.json"))
+
+    settings = {"trees": 3, "max_depth": 2, "feature_share": 0.5}
+    row = run(learner="forest", settings=settings, scheme="target_only", target_columns=["job"], smoothing=7).first()
+    assert (row.n_features, row.job_smoothing) == (13, 7)
+    for fault in ({"scheme": "other"}, {"target_columns": ["absent"]}, {"learner": "other"}):
+        with pytest.raises(ValueError):
+            run(**fault)
+
+
+def test_a_request_gets_the_features_and_the_score_of_its_training_row(spark, dataset, later_rows, unstopped):
+    rows = later_rows.where("split = 'test'").withColumn(TIME, F.col(TIME).cast("string"))
+    requests = rows.select(
+        F.col("row_id").alias("request_id"),
+        F.lit("2030-01-01").cast("timestamp_ntz").alias("received_at"),
+        F.lit("single").alias("endpoint"),
+        F.to_json(F.struct(*RECORD.names)).alias("body"),
+    )
+    served = predict(unstopped, accepted(validate(parse_requests(requests))))
+    served = dict(served.select("request_id", "fraud_probability").collect())
+    trained = dict(unstopped.score(dataset.matrix("test")).select("row_id", F.round("probability", 6)).collect())
+    assert len(served) > 0.9 * len(trained) and served.items() <= trained.items()
+
+
 def test_a_stopping_slice_is_the_end_of_the_train_split(dataset):
     sliced = dataset.with_stopping_slice(0.25)
     assert sliced.counts["validation"] == dataset.counts["validation"]

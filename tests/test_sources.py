@@ -12,7 +12,7 @@ from cardsieve.operators.validation import validate
 from cardsieve.plans.ingestion import ingest_transaction_csv
 from cardsieve.plans.serving import validate_requests
 from cardsieve.sources.csv_export import parse_csv_lines
-from cardsieve.sources.requests import parse_requests
+from cardsieve.sources.requests import PARSER_SETTINGS, parse_requests
 from cardsieve.sources.schemas import RECORD, TRANSACTION
 from cardsieve.sources.scratch import materialize, shared_root
 from cardsieve.sources.tables import read_table
@@ -121,6 +121,16 @@ def test_a_card_number_with_an_exponent_stays_exact(spark):
     assert (card["cc_num"], text["merchant"]) == (9900000000000001, '"cc_num": 1e3')
 
 
+def test_a_whole_number_that_may_have_lost_digits_is_null(spark):
+    bodies = [r'{"cc_nu\u006d": 4.123456789012345678e18, "amt": 1}', '{"city_pop": 1.' + "0" * 40 + '1, "amt": 1}']
+    assert {(row["cc_num"], row["city_pop"], row["amt"]) for row in parsed_bodies(spark, bodies)} == {(None, None, 1)}
+
+
+def test_parsing_leaves_the_session_as_it_was(spark):
+    parsed_bodies(spark, ["{}"])
+    assert not any(spark.conf.get(setting, None) for setting in PARSER_SETTINGS)
+
+
 def test_validation_names_every_fault_and_includes_the_limits(spark):
     at_limits = record(amt=100_000, lat=-90, merch_long=180, city_pop=0, merchant="\U0001f6d2" * 200, dob="2024-04-08")
     beyond = record(

@@ -1,5 +1,6 @@
 """Streams give the batch answer however they are cut, stopped and restarted."""
 
+import json
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,14 +9,18 @@ import pytest
 
 from cardsieve.operators.deliveries import served_probabilities
 from cardsieve.plans import evaluation, live
+from cardsieve.session import concurrently, overridden
 from cardsieve.sources.folder import Folder
-from cardsieve.sources.tables import read_table
+from cardsieve.sources.schemas import DELIVERY
+from cardsieve.sources.tables import read_table, small_table
 from cardsieve.streaming import alerts, feed
-from cardsieve.streaming.history import LiveCardHistory
+from cardsieve.streaming.backfill import Backfill
+from cardsieve.streaming.history import LiveCardHistory, usable_transactions
 from cardsieve.streaming.job import StreamingJob
 from cardsieve.streaming.sessions import CardSessions
-from tests.checks import assert_matches_statement
-from tests.samples import START, delivery, frame, write_tables
+from cardsieve.streaming.sinks import KeyedTable
+from tests.checks import assert_matches_statement, physical_plan
+from tests.samples import START, GrowingTables, delivery, frame, record, request, write_tables
 
 MINUTE, HOUR, DAY = timedelta(minutes=1), timedelta(hours=1), timedelta(days=1)
 
@@ -46,7 +51,7 @@ def interrupted(spark, odd_dir, tmp_path_factory):
             quarantine, counts = feed.start_quarantine(job), feed.start_delivery_counts(job, accepted)
             judged = alerts.judge_transactions(accepted, probabilities, threshold)
             hourly, sliding = alerts.start_hourly_alerts(job, judged), alerts.start_sliding_alerts(job, judged)
-            sessions, history = CardSessions(job, accepted), LiveCardHistory(job, accepted)
+            sessions, history = CardSessions(job, accepted), LiveCardHistory(job, usable_transactions(accepted))
             job.catch_up()
 
     shown = ["trans_num", "delivery_id", "arrived_at", "trans_date_trans_time", "cc_num", "merchant", "category", "amt"]
@@ -79,7 +84,7 @@ def test_the_quarantine_holds_what_the_audit_counts(interrupted):
 def test_card_history_across_condensed_and_dropped_snapshots(spark, odd_dir, folder, monkeypatch):
     monkeypatch.setattr("cardsieve.streaming.history.CONDENSE_EVERY", 2)
     with StreamingJob(folder / "landing", folder) as job:
-        history = LiveCardHistory(job, feed.start_accepting(job))
+        history = LiveCardHistory(job, usable_transactions(feed.start_accepting(job)))
         for start in range(0, 500, 125):
             land(odd_dir, Path(job.landing.path), start, start + 125)
             job.catch_up()
@@ -104,10 +109,62 @@ def test_state_is_freed_if_repeats_keep_their_time(spark, folder):
     rows = [delivery(0, "a", START), delivery(1, "a", START, DAY), delivery(2, "b", START + 3 * DAY)]
     with StreamingJob(folder / "landing", folder) as job:
         accepted = feed.start_accepting(job, repeats_keep_their_time=True)
-        job.replay(frame(spark, "txn_feed", rows), "arrived_at")
+        Backfill(job, frame(spark, "txn_feed", rows), "arrived_at").run()
     remembered = spark.read.format("statestore").load(job.checkpoint("accepted").path)
     assert sorted(row.delivery_id for row in accepted.read().collect()) == [0, 2]
     assert [row.key.trans_num for row in remembered.collect()] == ["b"]
+    assert not set(remembered.select("key.*", "value.*").columns) & (set(DELIVERY.names) - {"trans_num"})
+    assert {kind for _, kind in remembered.select("value.*").dtypes} == {"timestamp"}
+
+
+def test_a_rerun_takes_in_a_new_file_however_it_is_sliced(spark, odd_dir, tmp_path):
+    jobs = [
+        live.stream_dedup, live.stream_delivery_audit, live.stream_hourly_alerts, live.stream_sliding_alerts,
+        live.stream_card_sessions, live.stream_card_history, live.stream_request_outcomes,
+    ]
+    tables = GrowingTables(odd_dir, tmp_path / "in")
+
+    def run_all(slices):
+        return concurrently(spark, lambda job: job(spark, tables.path, tmp_path / job.__name__, slices=slices), jobs)
+
+    run_all(slices=1)
+    tables.add_the_rest()
+    for job, result in zip(jobs, run_all(slices=2)):
+        assert_matches_statement(result, job.__name__, odd_dir)
+        assert not (tmp_path / job.__name__ / "rebuilt").exists()
+
+
+def test_rows_that_belong_before_those_already_taken_in_start_the_job_afresh(spark, odd_dir, tmp_path):
+    tables, out = GrowingTables(odd_dir, tmp_path / "in", in_arrival_order=False), tmp_path / "out"
+    live.stream_dedup(spark, tables.path, out, slices=1)
+    tables.add_the_rest()
+    for slices in (2, 5):
+        assert_matches_statement(live.stream_dedup(spark, tables.path, out, slices=slices), "stream_dedup", odd_dir)
+    assert len(list((out / "rebuilt").iterdir())) == 1
+
+
+def test_a_keyed_table_rewrites_only_the_days_that_change(spark, folder):
+    def counts(*entries):
+        return small_table(spark, [{"at": START + at, "n": n} for at, n in entries], "at timestamp_ntz, n int")
+
+    table = KeyedTable(folder, counts().schema, ["at"])
+    table.write(counts((HOUR, 1), (DAY, 1), (DAY + HOUR, 1)), 0)
+    for batch_id in range(1, 7):
+        table.write(counts((DAY, batch_id)), batch_id)
+    assert sorted(table.read().collect()) == [(START + HOUR, 1), (START + DAY, 6), (START + DAY + HOUR, 1)]
+    assert len(list(Path(folder.path).glob(f"*/rows/day={START.date()}"))) == 1 and len(folder.entries()) == 4
+
+
+def test_stored_scores_are_not_shuffled_for_a_join(spark, odd_dir):
+    scores = served_probabilities(read_table(spark, odd_dir, "model_scores"))
+    with alerts.ready_to_join(scores) as held, overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(read_table(spark, odd_dir, "txn_feed").join(held, "trans_num", "left"))
+    assert plan.partition("InMemoryTableScan")[0].count("Exchange") == 1
+
+
+def test_a_streamed_request_may_repeat_a_key(spark, tmp_path):
+    data_dir = write_tables(tmp_path, api_requests=[request(0, '{"amt": -1, ' + json.dumps(record())[1:])])
+    assert [row.outcome for row in live.stream_request_outcomes(spark, data_dir).collect()] == ["ok"]
 
 
 def test_replaying_the_same_table_again_changes_nothing(spark, odd_dir, tmp_path):

@@ -7,9 +7,9 @@ from cardsieve.ml.learners import Budget
 from cardsieve.ml.model import ModelStore
 from cardsieve.ml.preprocessor import Preprocessor
 from cardsieve.ml.search import SEARCH_SPACE, draw_settings, load_settings
-from cardsieve.plans import analysis, datasets, splitting, studies, tuning
+from cardsieve.plans import analysis, datasets, serving, splitting, studies, tuning
 from cardsieve.sources.folder import Folder
-from tests.checks import assert_far_better_than_chance, by_key, records
+from tests.checks import assert_far_better_than_chance, average_precision, best_f1_threshold, by_key, records
 from tests.samples import write_tables
 
 SMALL = Budget(rounds=2, depth=4, forest_trees=20, forest_depth=4)
@@ -94,10 +94,14 @@ def test_a_refit_serves_what_the_search_found_and_keeps_other_metadata(spark, da
     (baseline, *trials), folder = results[tuning.tune_random_search]
     best = max(trials, key=lambda row: row["pr_auc"])
     assert best["is_best"] and not baseline["is_best"] and best["tuning_helped"] == (best["gain"] > 0.002)
-    assert all(getattr(load_settings(folder)["tuned"], name) == best[name] for name in SEARCH_SPACE)
+    saved = load_settings(folder)["tuned"]
+    assert {name: getattr(saved, name) for name in SEARCH_SPACE}.items() <= (best | {"rounds": SMALL.rounds}).items()
 
     served = ModelStore(folder / "served_model")
-    served.publish(ModelStore(folder / "models" / "tuned").load().with_metadata(owner="risk team", n_train_rows=-1))
+    tuning.refit_final_model(spark, data_dir, folder.path, budget=SMALL)
+    assert served.metadata()["search"]["trials"] == 2
+
+    served.publish(served.load().with_metadata(owner="risk team", n_train_rows=-1))
     validation, test = records(tuning.refit_final_model(spark, data_dir, folder.path, budget=SMALL))
     metadata = served.metadata()
     assert validation["threshold"] == test["threshold"] == metadata["threshold"]
@@ -106,6 +110,45 @@ def test_a_refit_serves_what_the_search_found_and_keeps_other_metadata(spark, da
     assert min(baseline["pr_auc"], best["pr_auc"], validation["pr_auc"]) >= floor
 
 
+@pytest.mark.parametrize(("margin", "winner"), [(-1.0, "tuned"), (1.0, "untuned")])
+def test_the_tuned_model_is_served_only_if_it_gains_enough(spark, data_dir, folder, margin, winner):
+    rows = records(tuning.select_final_model(spark, data_dir, folder.path, budget=SMALL, margin=margin))
+    untuned, tuned, own = (
+        [(row["is_fraud"], row[f"p_{name}"]) for row in rows if row["split"] == "validation"]
+        for name in ("untuned", "tuned", winner)
+    )
+    metadata = ModelStore(folder / "served_model").metadata()
+    assert rows[0]["gain"] == pytest.approx(average_precision(tuned) - average_precision(untuned))
+    assert rows[0]["served"] == metadata["name"] == metadata["selection"]["served"] == winner
+    assert rows[0]["threshold"] == metadata["threshold"] == best_f1_threshold(own)
+    assert all(row["flagged_for_review"] == (row[f"p_{winner}"] >= row["threshold"]) for row in rows)
+
+
+@pytest.mark.parametrize("adopts", [True, False])
+def test_the_model_that_the_sweep_settles_on_scores_requests(spark, data_dir, odd_dir, folder, monkeypatch, adopts):
+    monkeypatch.setattr(studies, "SMALLER_SET_MARGIN", -1.0 if adopts else 1.0)
+    monkeypatch.setattr(studies, "best_of", lambda models: models[0])
+    rows = records(studies.refit_on_top_features(spark, data_dir, folder.path, sizes=[20], budget=SMALL))
+    scored, first = [(row["is_fraud"], row["probability"]) for row in rows if row["split"] == "validation"], rows[0]
+    assert (first["decision"] == "adopt", first["k"]) == (adopts, 20 if adopts else first["n_features"])
+    assert average_precision(scored) == pytest.approx(first["full_pr_auc"] + adopts * first["gain"])
+    catalog = ModelStore(folder / "served_model").load().preprocessor.catalog()
+    assert catalog.count() == first["k"] and ("full_slot" in catalog.columns) == adopts
+    explained = serving.score_requests(spark, odd_dir, model_dir=(folder / "served_model").path, explain=True).collect()
+    assert explained and all(row.explanation.count("|") == row.reasons.count(",") for row in explained)
+
+
+def test_written_studies_give_the_time_of_each_fit(spark, results):
+    reports = {
+        studies.top_k_feature_sweep: "feature_sweep",
+        tuning.tune_random_search: "trials",
+        tuning.cross_validate_tuning: "cv_tuning/per_fold",
+    }
+    for job, name in reports.items():
+        rows, folder = results[job]
+        assert spark.read.csv((folder / f"{name}.csv").path, header=True).columns == [*rows[0], "fit_seconds"]
+
+
 @pytest.mark.parametrize(("job", "report", "configs", "more_features"), [
     (tuning.cross_validate_tuning, "cv_tuning", ("untuned", "tuned"), 0),
     (tuning.cross_validate_history, "cv_history", ("row_level", "history"), 8),
