@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.chance import uniform_fraction
 from cardsieve.functions.numeric import snap
 from cardsieve.operators import neighbour_cells
+from cardsieve.operators.groups import Groups
 from cardsieve.operators.neighbour_cells import TIE_DECIMALS, CellTree
 from cardsieve.session import task_count, together
 from cardsieve.sources.scratch import materialize
@@ -67,8 +68,8 @@ def nearest_neighbours(
     if not n_heaps:
         return found
     of_heap = searched.where(F.col("copy_no") > k).join(found, "row_id").withColumnRenamed("row_id", "stand_in")
-    later_copies = points.join(of_heap, "point").where(F.col("row_id") > F.col("stand_in"))
-    return found.union(later_copies.select(*found.columns))
+    copies = Groups(points, ["point"], ["row_id"]).look_up(of_heap)
+    return found.union(copies.where(F.col("row_id") > F.col("stand_in")).select(*found.columns))
 
 
 def _candidate_pairs(points: DataFrame, n_points: int, n_numeric: int, k: int, reach_share: float) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.numeric import is_probability, ratio_or_zero, sum_or_zero, varies
 from cardsieve.names import LABEL
+from cardsieve.operators.groups import join_per_key
 from cardsieve.operators.ordering import running_totals
 from cardsieve.sources.scratch import materialize
 
@@ -81,7 +82,8 @@ class Ranking:
         """
         points = self._points.withColumnRenamed("threshold", "score")
         if isinstance(threshold, DataFrame):
-            points, given = points.join(threshold, self.by), threshold.drop(*self.by, "threshold").columns
+            points = join_per_key(points, threshold, self.by, spread=["score"])
+            given = threshold.drop(*self.by, "threshold").columns
         else:
             points, given = points.withColumn("threshold", F.lit(threshold)), []
         flagged = F.col("score") >= F.col("threshold")

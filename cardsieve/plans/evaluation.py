@@ -11,6 +11,7 @@ from cardsieve.functions.verdicts import reasons, reasons_in_words, verdict_colu
 from cardsieve.names import LABEL, TEST, TIME, VALIDATION
 from cardsieve.operators import fold_statistics, voting
 from cardsieve.operators.deliveries import first_deliveries, served_probabilities
+from cardsieve.operators.groups import join_per_key
 from cardsieve.operators.ranking import Ranking, estimate_areas, report_classes, usable_scores
 from cardsieve.operators.splits import in_split
 from cardsieve.sources.scratch import materialize, output_folder
@@ -69,7 +70,7 @@ def verdicts_and_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """Verdict, review flag and risk band of every test score, at its model's validation threshold."""
     logged = in_split(read_table(spark, data_dir, "model_scores"), TEST).where(is_probability(F.col("probability")))
     scores = logged.select("trans_num", "model", "probability").distinct()
-    judged = scores.join(_thresholds(spark, data_dir), "model")
+    judged = join_per_key(scores, _thresholds(spark, data_dir), ["model"], spread=["trans_num"])
     return judged.select("trans_num", "model", *verdict_columns(F.col("probability"), F.col("threshold")))
 
 

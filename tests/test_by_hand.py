@@ -60,7 +60,9 @@ def test_rates_by_time(purchases):
 
 def test_rates_by_level_and_holder(purchases):
     ranked = risk_factors.rank_levels(purchases, "category")
-    assert_rows(ranked, "rate_rank category count_rank rate_to_lowest", [(1, "a", 2, 2), (2, "b", 1, 1), (3, "c", 3, 0)])
+    assert_rows(ranked, "rate_rank category count_rank rate_to_lowest", [
+        (1, "a", 2, 2), (2, "b", 1, 1), (3, "c", 3, 0),
+    ])
     assert_rows(risk_factors.spread_of_rates(purchases, "category"), "*", [(3, 1, 0, 1, 0.5)])
     assert_rows(risk_factors.describe_cardholders(purchases), "level fraud_rate median_age", [
         ("F", 0.5, 6), ("M", 1, 12), ("fraud", 1, 8), ("legit", 0, 8),
