@@ -13,11 +13,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.llm.arrays import PrefixHashes, bounds_of, mix, ranges, union_of
+from cardsieve.llm.arrays import PrefixHashes, mix, ranges, union_of
 from cardsieve.llm.batches import Columns, add_columns, as_lists
-from cardsieve.llm.frames import KEY, Groups, store, texts_of, with_key, without_keys
+from cardsieve.llm.frames import KEY, store, texts_of, with_key, without_keys
 from cardsieve.llm.tiling import greedy_tiles
 from cardsieve.llm.words import Characters, Words
+from cardsieve.operators.groups import Groups
 
 MIN_MATCH = 5
 MIN_COVERAGE = 0.5

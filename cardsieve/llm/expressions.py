@@ -61,14 +61,14 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
         def uncovered(end: Column, place: Column) -> Column:
             length = parts["starts"][place] - end
             is_gap = (length > 0) | (place == 0) | (place == F.size(parts["ends"]) - 1)
-            return F.when(is_gap, F.array_join(F.slice(parts["characters"], end + 1, length), ""))
+            return F.when(is_gap, _stretch(parts["blocks"], end, length))
 
         return F.array_join(F.transform(parts["ends"], uncovered), replacement)
 
     def of(found: Column) -> Column:
         # With starts and ends sorted apart, text is uncovered exactly where an end falls short of the next start.
         parts = F.struct(
-            F.split(text, "").alias("characters"),
+            F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), 0).alias("blocks"),
             F.array_prepend(F.sort_array(found["end"]), 0).alias("ends"),
             F.array_append(F.sort_array(found["start"]), F.length(text)).alias("starts"),
         )
@@ -77,5 +77,12 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     return let(spans, of)
 
 
+def _stretch(blocks: Column, start: Column, length: Column) -> Column:
+    """A substring of a text that is cut into blocks. On the whole text, each would be sought from its beginning."""
+    skipped = start % _BLOCK
+    touched = F.slice(blocks, (start / _BLOCK).cast("int") + 1, ((skipped + length) / _BLOCK).cast("int") + 1)
+    return F.substring(F.array_join(touched, ""), skipped + 1, length)
+
+
 def _span(token: Column, end: Column) -> Column:
     return F.struct(token.alias("token"), (end - F.length(token)).alias("start"), end.alias("end"))

@@ -1,7 +1,4 @@
-"""DataFrame steps that the text operators share: identity, stored results, hot groups and bounded samples."""
-
-from collections.abc import Sequence
-from dataclasses import dataclass
+"""DataFrame steps that the text operators share: identity, stored results and bounded samples."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +11,6 @@ from cardsieve.sources.tables import require_columns
 KEY = ["key_id", "key_hash"]
 KEY_SCHEMA = "key_id bigint, key_hash bigint"
 
-SALTS = 64
-
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -40,11 +35,6 @@ def without_keys(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     return documents.join(keys, [part == keys[name] for name, part in zip(KEY, _key_parts(documents))], "anti")
 
 
-def _key_parts(frame: DataFrame, id_column: str = "doc_id") -> tuple[Column, Column]:
-    number = frame[id_column].cast("bigint")
-    return F.coalesce(number, F.lit(0)), F.xxhash64(number, F.coalesce(frame["text"].cast("string"), F.lit("")))
-
-
 def store(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder, free the shuffles behind it, and continue from the written copy."""
     with overridden(frame.sparkSession, _FREE_SHUFFLES):
@@ -56,49 +46,13 @@ def gathered(frame: DataFrame, key: str) -> DataFrame:
     return frame.repartition(task_count(frame.sparkSession), key).sortWithinPartitions(key)
 
 
-@dataclass(frozen=True)
-class Groups:
-    """Rows grouped by non-null `keys`, where one group may hold a large share of them.
-
-    Summaries are aggregated before the shuffle and joined back under a salt taken from the `spread` columns. Each
-    notes in a bit mask which salts its group has, so a large group goes to 64 tasks and a single row to one.
-    """
-
-    rows: DataFrame
-    keys: Sequence[str]
-    spread: Sequence[str]
-
-    @property
-    def mask(self) -> str:
-        """The column of a summary that `attach` needs beside the keys."""
-        return "_".join(["_salts_of", *self.keys])
-
-    def summarise(self, **aggregates: Column) -> DataFrame:
-        """One row per group. It may be filtered or extended before it goes to `attach`."""
-        salts = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), self._salt()))
-        named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-        return self.rows.groupBy(*self.keys).agg(salts.alias(self.mask), *named)
-
-    def attach(self, summary: DataFrame, how: str = "inner") -> DataFrame:
-        """Give each row the columns of its group's summary."""
-        present = F.filter(F.sequence(F.lit(0), F.lit(SALTS - 1)), lambda salt: F.bit_get(self.mask, salt) == 1)
-        copies = summary.withColumn("_salt", F.explode_outer(present)).drop(self.mask)
-        return self.rows.withColumn("_salt", self._salt()).join(copies, [*self.keys, "_salt"], how).drop("_salt")
-
-    def with_totals(self, **aggregates: Column) -> DataFrame:
-        """What a window over each whole group would give."""
-        return self.attach(self.summarise(**aggregates))
-
-    def look_up(self, table: DataFrame, how: str = "inner") -> DataFrame:
-        """Join a table that has few rows per key."""
-        return self.attach(self.summarise().join(table, list(self.keys)), how)
-
-    def _salt(self) -> Column:
-        return F.pmod(F.xxhash64(*self.spread), F.lit(SALTS)).cast("int")
-
-
 def bounded_sample(frame: DataFrame, id_column: str, max_rows: int) -> DataFrame:
     """At most `max_rows` rows, chosen by a hash of the id, so the same ones in every session."""
     lot = F.xxhash64(id_column) / 2.0**64 + 0.5
     generous_share = (2 * max_rows + 100) / max(frame.count(), 1)
     return frame.where(lot <= generous_share).orderBy(lot, id_column).limit(max_rows)
+
+
+def _key_parts(frame: DataFrame, id_column: str = "doc_id") -> tuple[Column, Column]:
+    number = frame[id_column].cast("bigint")
+    return F.coalesce(number, F.lit(0)), F.xxhash64(number, F.coalesce(frame["text"].cast("string"), F.lit("")))

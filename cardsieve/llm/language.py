@@ -16,11 +16,12 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.constants import literal_array
+from cardsieve.functions.constants import literal_array, literal_map
 from cardsieve.llm.expressions import let, total
-from cardsieve.llm.frames import KEY, Groups, store, with_key, without_keys
+from cardsieve.llm.frames import KEY, store, with_key, without_keys
 from cardsieve.llm.language_model import UNSEEN_SHARE, LanguageModel
 from cardsieve.llm.markup import declared_language, domain_of, host_of, suffix_of, visible_text
+from cardsieve.operators.groups import Groups
 from cardsieve.sources.tables import require_columns
 
 UNDETERMINED = "und"
@@ -70,12 +71,14 @@ def identify_languages(rows: DataFrame, model: LanguageModel, ids: list[str], fu
 
     The language is the likeliest of the model's, the first in order of equals, and the confidence its posterior;
     text_language is what the text alone says. A text without letters (null and empty ones too) or without fit to any
-    known language is 'und', with confidence 0. A null host or declaration is no evidence, nor is a declared language
-    that the model lacks. Ids may be null or repeat, other columns are ignored, and no rows give no rows.
+    known language is 'und', with confidence 0, as is every text if the model knows none. A null host or declaration
+    is no evidence, nor is a declared language that the model lacks. Long texts are read whole, ids may be null or
+    repeat, other columns are ignored, and no rows give no rows.
     """
     require_columns(rows, [*ids, "text", "host", "declared"])
     if not model.languages:
-        raise ValueError("the model knows no language")
+        unknown = {"language": UNDETERMINED, "confidence": 0.0, "accepted": False, "text_language": UNDETERMINED}
+        return rows.select(*ids, *(F.lit(value).alias(name) for name, value in unknown.items()))
     languages, host = F.lit(model.languages), F.coalesce("host", F.lit(""))
     inputs = rows.select(
         F.struct(*ids).alias("ids"),
@@ -144,7 +147,7 @@ def _with_priors(scored: DataFrame, languages: list[str], overall: np.ndarray, f
     domains = Groups(domains, ["suffix"], ["domain"]).with_totals(of_suffix=_summed("of_domain", size))
 
     corpus = literal_array(overall.tolist(), "double")
-    hints = F.create_map(*(F.lit(part) for pair in {"": "", **fusion.suffix_languages}.items() for part in pair))
+    hints = literal_map({"": "", **fusion.suffix_languages})
     hinted = F.transform(F.lit(languages), lambda name: name.eqNullSafe(F.try_element_at(hints, "suffix")).cast("int"))
     for_suffix = refined(_normalised(_plus(corpus, hinted)), "of_suffix", "of_domain")
     for_domain = refined(for_suffix, "of_domain", "of_host")

@@ -25,8 +25,9 @@ from cardsieve.llm.arrays import bounds_of, draw, mix, run_bounds, sums
 from cardsieve.llm.bag_minhash import bag_minhash
 from cardsieve.llm.batches import Columns, add_columns, as_lists, chunks, map_chunks, map_stream, whole_groups
 from cardsieve.llm.components import connected_components
-from cardsieve.llm.frames import Groups, gathered, store, texts_of
+from cardsieve.llm.frames import gathered, store, texts_of
 from cardsieve.llm.overlap import occurrences, shingle_bags, similar_sets
+from cardsieve.operators.groups import Groups
 
 _DIGEST = ["digest_high", "digest_low"]
 _SKETCH = "digest_high bigint, digest_low bigint, size bigint, buckets array<bigint>"

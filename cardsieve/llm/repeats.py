@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import bounds_of, owners, ranges, run_bounds, true_runs, union_of
 from cardsieve.llm.batches import Columns, as_lists, flat_bytes, map_chunks, map_stream, whole_groups
-from cardsieve.llm.frames import KEY, KEY_SCHEMA, Groups, gathered, store, texts_of, with_key
+from cardsieve.llm.frames import KEY, KEY_SCHEMA, gathered, store, texts_of, with_key
 from cardsieve.llm.suffix_sort import Suffixes
+from cardsieve.operators.groups import Groups
 from cardsieve.sources.tables import union_all
 
 MIN_LENGTH = 200

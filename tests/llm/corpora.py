@@ -32,8 +32,8 @@ def table(spark, rows, schema="doc_id bigint, text string"):
 def odd_rows(first_id: int = 9000) -> list[tuple]:
     """Null, empty, blank, very long and repeated texts, and ids that are null, extreme or repeated."""
     rng = random.Random(first_id)
-    twice = prose(rng, 70)
-    texts = [None, "", " \n\t\n", "x", "naïve 😀 日本語\0\r\n", "a" * 5000, "\n".join(prose(rng, 40) for _ in range(5000))]
+    twice, long = prose(rng, 70), "\n".join(prose(rng, 40) for _ in range(5000))
+    texts = [None, "", " \n\t\n", "x", "naïve 😀 日本語\0\r\n", "a" * 5000, long]
     return [
         *enumerate(texts, first_id),
         *[(first_id + 50, twice)] * 2,

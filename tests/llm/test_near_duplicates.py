@@ -4,13 +4,11 @@ from itertools import combinations
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cardsieve.llm import near_duplicates
 from cardsieve.llm.arrays import mix
 from cardsieve.llm.bag_minhash import bag_minhash
 from cardsieve.llm.components import connected_components
-from cardsieve.llm.frames import Groups
 from cardsieve.llm.jobs import near_duplicate_classes
 from cardsieve.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
 from tests.llm.corpora import odd_rows, prose, stored_rows, table, words
@@ -112,13 +110,6 @@ def test_components_of_chains_stars_and_random_links(spark):
     assert dict(found) == smallest_connected({node for link in links for node in link}, links)
 
 
-def test_a_hot_group_is_joined_back_under_many_salts(spark):
-    rows = spark.range(3000).withColumn("key", F.when(F.col("id") < 1000, -1).otherwise(F.col("id")))
-    groups = Groups(rows, ["key"], ["id"])
-    assert Counter(row[0] for row in groups.summarise().select(F.bit_count(groups.mask)).collect()) == {64: 1, 1: 2000}
-    assert Counter(row.size for row in groups.with_totals(size=F.count("*")).collect()) == {1000: 1000, 1: 2000}
-
-
 def test_the_job_equals_brute_force(spark, data_dir):
     found = near_duplicate_classes(spark, data_dir).select("doc_id", "class_id").collect()
     assert dict(found) == brute_force(stored_rows(data_dir, "documents", "doc_id", "text"))
