@@ -18,6 +18,8 @@ from cardsieve.sources.folder import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_WORKING_SPACE = "cardsieve.workingSpace"
+
 _run_folders: dict[tuple[str, str], str] = {}
 _run_folders_lock = threading.Lock()
 
@@ -33,6 +35,29 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> Folder:
+    """An unused path that lasts until the enclosing `working_space` ends, or else the application."""
+    enclosing = spark.sparkContext.getLocalProperty(_WORKING_SPACE)
+    return Folder(spark, enclosing) / uuid.uuid4().hex if enclosing else lasting_folder(spark)
+
+
+@contextmanager
+def working_space(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables of a block when it ends, so that a long-lived application does not pile them up.
+
+    This covers the calling thread and those that it starts with `concurrently`. Write results elsewhere in the block.
+    """
+    context, folder = spark.sparkContext, lasting_folder(spark).create()
+    enclosing = context.getLocalProperty(_WORKING_SPACE)
+    context.setLocalProperty(_WORKING_SPACE, folder.path)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_WORKING_SPACE, enclosing)
+        file_system, location = folder.resolve()
+        file_system.delete(location, True)
+
+
+def lasting_folder(spark: SparkSession) -> Folder:
     """An unused path in this application's own working space, which goes when the application ends."""
     root = shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
@@ -55,7 +80,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 def enable_checkpoints(spark: SparkSession) -> None:
     """Let MLlib cut the lineage of long fits. A configured shared folder has already seen to this."""
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(scratch_folder(spark).path)
+        spark.sparkContext.setCheckpointDir(lasting_folder(spark).path)
 
 
 @contextmanager

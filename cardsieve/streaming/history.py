@@ -18,7 +18,7 @@ from cardsieve.operators.encoding import as_level
 from cardsieve.operators.history import add_card_history
 from cardsieve.operators.splits import aggregate_time, file_order
 from cardsieve.session import together
-from cardsieve.sources.scratch import cached, materialize
+from cardsieve.sources.scratch import cached, materialize, working_space
 from cardsieve.sources.tables import union_all
 from cardsieve.sources.versions import Versions
 from cardsieve.streaming.feed import max_delay
@@ -101,7 +101,7 @@ class LiveCardHistory:
         folded_in = [state] if state is not None and batch_id % CONDENSE_EVERY == 0 else []
 
         # The snapshot appears last. After a stop, the batch is redone from the one before, to the same effect.
-        with cached(unsettled), self._snapshots.publish(batch_id) as draft:
+        with working_space(self._spark), cached(unsettled), self._snapshots.publish(batch_id) as draft:
             is_due = _before(aggregate_time(unsettled, F.max("arrived_at") - max_delay()))
             due = unsettled.where(is_due)
             digests = condense(union_all([as_events(due, F.col(_ORDER)), *folded_in]))

@@ -11,10 +11,12 @@ import pytest
 from cardsieve.operators.validation import validate
 from cardsieve.plans.ingestion import ingest_transaction_csv
 from cardsieve.plans.serving import validate_requests
+from cardsieve.session import together
 from cardsieve.sources.csv_export import parse_csv_lines
+from cardsieve.sources.folder import Folder
 from cardsieve.sources.requests import PARSER_SETTINGS, parse_requests
 from cardsieve.sources.schemas import RECORD, TRANSACTION
-from cardsieve.sources.scratch import materialize, shared_root
+from cardsieve.sources.scratch import materialize, shared_root, working_space
 from cardsieve.sources.tables import read_table
 from cardsieve.sources.versions import Versions
 from tests.checks import by_key, records
@@ -153,6 +155,15 @@ def test_working_space_lies_in_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_working_space_frees_its_own_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3))
+    with working_space(spark):
+        own = [materialize(spark.range(3)), *together(spark, lambda: materialize(spark.range(3)))]
+        files = [Folder(spark, path) for table in own for path in table.inputFiles()]
+    assert files and not any(file.exists() for file in files)
+    assert earlier.count() == materialize(spark.range(3)).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
