@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsieve.llm.arrays import bounds_of, run_bounds
-from cardsieve.sources.scratch import scratch_folder
+from cardsieve.sources.scratch import lasting_folder
 
 CHUNK_BYTES = 1 << 20
 
@@ -137,7 +137,7 @@ def _supply_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
                 archive.writestr(name, source)
-        target = scratch_folder(spark) / f"{_PACKAGE}-tasks.zip"
+        target = lasting_folder(spark) / f"{_PACKAGE}-tasks.zip"
         target.write_bytes(content.getvalue())
         spark.sparkContext.addPyFile(target.uri())
         _supplied_applications.add(spark.sparkContext.applicationId)
