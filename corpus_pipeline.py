@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm.decontamination import drop_contaminated
-from cardsieve.llm.frames import store, texts_of
+from cardsieve.llm.frames import texts_of
 from cardsieve.llm.jobs import read_corpus_table
 from cardsieve.llm.language import drop_unidentified
 from cardsieve.llm.language_model import LanguageModel
 from cardsieve.llm.near_duplicates import drop_near_duplicates
 from cardsieve.llm.pieces import PieceTokenizer
 from cardsieve.llm.secret_scan import redact_secrets
+from cardsieve.sources.scratch import output_folder, working_space
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,9 +57,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each result is written as Parquet to the shared folder and read again."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the documents. Each result is written as Parquet, under its stage's name, and read again.
+
+    Without an `out_dir` the results go to the shared folder and last as long as the application.
+    """
+    out, docs = output_folder(spark, out_dir), read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        with working_space(spark):
+            docs = out.write_table(name, stage(spark, docs, sf_dir))
     return docs
