@@ -11,16 +11,19 @@ from cardsieve.ml.learners import FULL, Budget
 from cardsieve.ml.model import TOP_FEATURES, FraudModel
 from cardsieve.ml.training import CANDIDATES, as_metrics, best_of, train_all
 from cardsieve.ml.voting import as_members, vote
-from cardsieve.names import DEFAULT_SEED, LABEL, TEST, VALIDATION
+from cardsieve.names import BOTH_FILES, DEFAULT_SEED, LABEL, TEST, TRAIN_FILE, VALIDATION
+from cardsieve.operators import cleaning
+from cardsieve.operators.distributions import report_outliers
 from cardsieve.operators.ranking import Ranking, report_classes
 from cardsieve.operators.voting import TREE_MODELS, compare_votings
-from cardsieve.plans import ingestion, profiles
-from cardsieve.plans.inputs import clean_files, featured_splits
+from cardsieve.plans import profiles
+from cardsieve.plans.inputs import MODEL_INPUTS, featured_splits, per_source
 from cardsieve.plans.models import promote_best
 from cardsieve.plans.studies import WIDEST_SCHEME, EncodingChoice, compare_resampling
 from cardsieve.session import concurrently, together
 from cardsieve.sources.folder import Folder
 from cardsieve.sources.scratch import materialize, output_folder
+from cardsieve.sources.tables import read_table
 
 _PROFILES = (
     profiles.file_summary,
@@ -36,8 +39,6 @@ _PROFILES = (
     profiles.cardholder_demographics,
     profiles.age_histogram,
     profiles.label_correlations,
-    ingestion.clean_audit,
-    profiles.amount_outliers,
 )
 
 
@@ -60,7 +61,7 @@ def full_analysis_run(
     boosted, *others = (candidate.sized(budget, seed) for candidate in CANDIDATES)
 
     def choose_encoding() -> tuple[EncodingChoice, Dataset]:
-        widest = Dataset.build(featured_splits(clean_files(spark, data_dir)), WIDEST_SCHEME)
+        widest = Dataset.build(featured_splits(_clean_and_report(data_dir, out / "profiles")), WIDEST_SCHEME)
         choice = EncodingChoice.make(boosted, widest)
         choice.report(out)
         return choice, widest.with_scheme(choice.scheme)
@@ -86,6 +87,23 @@ def full_analysis_run(
     return predictions.select("row_id", LABEL, *described, "probability", "predicted")
 
 
+def _clean_and_report(data_dir: str, out: Folder) -> DataFrame:
+    """The clean rows. They, the audit and the outlier report come from one screening of each file."""
+
+    def screen(source: str) -> DataFrame:
+        return materialize(cleaning.screen(read_table(out.spark, data_dir, source)))
+
+    def clean(source: str) -> DataFrame:
+        kept = cleaning.kept_rows(screened[source], MODEL_INPUTS)
+        return cleaning.fill_gaps(kept, cleaning.fit_medians(kept))
+
+    screened = dict(zip(BOTH_FILES, concurrently(out.spark, screen, BOTH_FILES)))
+    rows = per_source(out.spark, clean)
+    out.write_report("clean_audit", per_source(out.spark, lambda source: cleaning.audit(screened[source])))
+    out.write_report("amount_outliers", report_outliers(rows.where(F.col("source") == TRAIN_FILE)))
+    return rows
+
+
 def _write_profiles(data_dir: str, out: Folder) -> None:
     def write(profile: Callable[[SparkSession, str], DataFrame]) -> None:
         out.write_report(profile.__name__, profile(out.spark, data_dir), one_file=False)
