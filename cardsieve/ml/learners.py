@@ -128,7 +128,7 @@ class Boosting:
         can_split = child_share < _MAX_WEIGHT_FRACTION
         depth = _at_most(self.max_depth, self.max_leaves and self.max_leaves.bit_length() - 1)
         return GBTClassifier(
-            featuresCol=self.reads(train.counts.rows),
+            featuresCol=PACKED_FEATURES if PACKED_FEATURES in train.matrix.columns else FEATURES,
             labelCol=LABEL,
             weightCol="weight",
             maxIter=self.rounds,

@@ -52,7 +52,7 @@ class Undersampling:
         return counts.undersampled(self.ratio)
 
     def matrix(self, dataset: Dataset, seed: int) -> DataFrame:
-        return dataset.preprocessor.assemble(undersample(dataset.rows(TRAIN), self.ratio, seed))
+        return replace(dataset, encoded=undersample(dataset.rows(TRAIN), self.ratio, seed)).matrix(TRAIN)
 
 
 @dataclass(frozen=True)
