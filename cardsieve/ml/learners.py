@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.ml.early_stopping import CurvePoint, first_trees, follow_until_stop, quality_by_round
-from cardsieve.ml.preprocessor import FEATURES, LEVELS_PER_CODE, PACKED_FEATURES
+from cardsieve.ml.preprocessor import FEATURES, LEVELS_PER_CODE, MAX_NOMINAL_LEVELS, PACKED_FEATURES
 from cardsieve.names import DEFAULT_SEED, LABEL
 from cardsieve.operators.resampling import ClassCounts
 
@@ -100,7 +100,7 @@ class Boosting:
 
     def reads(self, n_rows: int) -> str:
         """The packed form of the matrix, unless there are too few rows for MLlib to accept its nominal columns."""
-        return PACKED_FEATURES if n_rows >= SPLIT_BINS else FEATURES
+        return PACKED_FEATURES if n_rows > MAX_NOMINAL_LEVELS else FEATURES
 
     def fit(self, train: TrainingRows, validation: DataFrame) -> Fit:
         # Watched rows keep a weight of 1, so that the loss to stop on is that of transactions as they come.

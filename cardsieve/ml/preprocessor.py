@@ -26,10 +26,13 @@ from cardsieve.sources.tables import require_columns, small_table
 
 FEATURES = "features"
 
-# The same matrix with every run of up to 127 one-hot columns packed into one nominal column, in which 0 stands for
+# The same matrix with every run of up to 127 one-hot columns packed into one column of codes, in which 0 stands for
 # none of them. MLlib's trees visit every column of every row, so this form makes them many times cheaper.
 PACKED_FEATURES = "packed_features"
 LEVELS_PER_CODE = 127
+# A tree may split nominal codes into any two sets, and with many levels it would learn the rows by heart. Those of
+# larger columns are therefore plain numbers, of which two splits single out a level.
+MAX_NOMINAL_LEVELS = 31
 
 # The blocks that follow the numeric one in each encoding scheme, in matrix order.
 SCHEMES = {
@@ -182,7 +185,7 @@ class Preprocessor:
         positions = F.transform("one_hot.slot", lambda slot: slot - offset)
         vector = _sparse_vector(size, positions, F.col("one_hot.value"))
         sized = vector.alias("_one_hot", metadata=_vector_size(size))
-        # A nominal column cannot blend, so it gets the heavier level, as a split at one half would.
+        # A code cannot blend, so it gets the heavier level, as a split at one half would.
         heavier = F.filter("one_hot", lambda entry: entry["value"] >= 0.5)["slot"]
         slots = {f"{name}_slot": _lowest_from(heavier, first) for name, first in self._first_slots.items()}
         return self._concatenate(blended.select("*", sized).withColumns(slots), ["_one_hot"])
@@ -190,7 +193,7 @@ class Preprocessor:
     def unpack(self, packed_weights: np.ndarray) -> np.ndarray:
         """Spread a weight per packed column over the matrix columns.
 
-        A nominal column's goes to its levels, in proportion to the variance of the label that each explains.
+        That of a column of codes goes to its levels, by how much of the label's variance each explains.
         """
         n_dense = len(self._kept(range(len(self.dense_blocks))))
         weights = [packed_weights[:n_dense]]
@@ -219,7 +222,7 @@ class Preprocessor:
 
     @cached_property
     def _packed_slots(self) -> list[tuple[str, Sequence[int]]]:
-        """For each nominal column of the packed form: the text column that it is part of, and its slots."""
+        """For each column of codes in the packed form: the text column that it is part of, and its slots."""
         kept = {name: self._kept(range(at, at + self._level_counts[name])) for name, at in self._first_slots.items()}
         return [
             (name, slots[start : start + LEVELS_PER_CODE])
@@ -247,7 +250,8 @@ class Preprocessor:
         codes, nominal = [], []
         for place, (name, slots) in enumerate(self._packed_slots, len(dense)):
             codes.append(F.zeroifnull(F.array_position(literal_array(list(slots), "int"), F.col(f"{name}_slot"))))
-            nominal.append({"idx": place, "num_vals": len(slots) + 1})
+            if self._level_counts[name] <= MAX_NOMINAL_LEVELS:
+                nominal.append({"idx": place, "num_vals": len(slots) + 1})
         attributes = {"num_attrs": len(dense) + len(codes)} | ({"attrs": {"nominal": nominal}} if nominal else {})
         vector = array_to_vector(F.array(*dense, *codes).cast("array<double>"))
         return vector.alias(PACKED_FEATURES, metadata={"ml_attr": attributes})
