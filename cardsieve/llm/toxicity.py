@@ -68,8 +68,8 @@ def fit_toxicity(
     """Learn from documents (doc_id, text), of which those `confirmed` (doc_id) are known to be toxic.
 
     `prior` is the share of all documents that is toxic. The fit uses at most `max_positives` confirmed documents and
-    `max_unlabelled` of all. Spark counts their terms and picks the `max_terms` most telling; only those counts reach
-    the driver. Without a confirmed document, or with a prior of 0, every text gets a score of 0.
+    `max_unlabelled` of all. Spark counts their terms and picks the `max_terms` most telling; only those counts are
+    collected. Without a confirmed document, or with a prior of 0, every text gets a score of 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must lie between 0 and 1")
