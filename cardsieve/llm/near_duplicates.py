@@ -7,8 +7,11 @@ No step lists the pairs of a bucket, and no bucket is capped:
    *families*, so that a text travels about once and not once per band.
 3. A family is verified in one task, which returns only a spanning star of each class. A *crowded* family is cut
    into blocks that each get a copy of its most central member; those who prove connected to it are its *core*.
-4. The other members of a crowded family, its *strays*, are compared with all its blocks, unless too many of their
-   shingles are their own to reach the threshold. Only this step is more than linear: strays times blocks.
+4. The other members of a crowded family are its *strays*. Those with too many shingles of their own to reach the
+   threshold are set aside. If a few blocks of strays remain, they are compared with all blocks of the family.
+5. A family with more strays, such as two large classes or many small ones with a common passage, is broken up by
+   its members' rarest shingles, which loses no link. The parts go through steps 3 and 4, however many their strays.
+   Only there can work be more than linear: strays times blocks, among texts that no rare shingle tells apart.
 """
 
 from collections.abc import Iterator
@@ -23,11 +26,16 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import bounds_of, draw, mix, run_bounds, sums
 from cardsieve.llm.bag_minhash import bag_minhash
-from cardsieve.llm.batches import Columns, add_columns, as_lists, chunks, map_chunks, map_stream, whole_groups
+from cardsieve.llm.batches import Columns, add_columns, as_lists, chunks, map_stream, whole_groups
 from cardsieve.llm.components import connected_components
 from cardsieve.llm.frames import gathered, store, texts_of
 from cardsieve.llm.overlap import occurrences, shingle_bags, similar_sets
+from cardsieve.llm.rare_shingles import rarest_shingles, viable_members
 from cardsieve.operators.groups import Groups
+from cardsieve.sources.tables import union_all
+
+# Sending a family's texts this many times costs about as much as ranking all their shingles.
+FEW_STRAY_BLOCKS = 4
 
 _DIGEST = ["digest_high", "digest_low"]
 _SKETCH = "digest_high bigint, digest_low bigint, size bigint, buckets array<bigint>"
@@ -74,11 +82,8 @@ def find_near_duplicates(documents: DataFrame, likeness: Likeness = STANDARD) ->
     copies = Groups(sketches, _DIGEST, ["doc_id"])
     originals = store(copies.summarise(original=F.min("doc_id"), size=F.min("size"), buckets=F.first("buckets")))
 
-    members = _family_members(originals.withColumnRenamed("original", "doc_id"))
-    verified = _verify(_blocks(members, likeness).hint("shuffle_hash").join(named, "doc_id"), likeness)
-    crowd = verified.where(F.isnotnull("text"))
-    if not crowd.where(~F.col("in_core")).isEmpty():
-        verified = verified.union(_verify(_stray_tiles(_viable(crowd, likeness), likeness), likeness))
+    members = _banded_families(originals.withColumnRenamed("original", "doc_id"))
+    verified = union_all(_verify_families(members, named, likeness, may_break_up=True))
 
     of_copies = copies.attach(originals.drop("size", "buckets")).select("doc_id", "original")
     links = verified.select("doc_id", "root").union(of_copies).toDF("node", "other")
@@ -97,17 +102,53 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = STANDARD) ->
     return kept.union(rows.where(F.isnull("doc_id"))).select("row.*")
 
 
-def _family_members(originals: DataFrame) -> DataFrame:
+def _banded_families(originals: DataFrame) -> DataFrame:
+    """The members of the families that the bands of the signatures give."""
+    entries = Groups(originals.select("doc_id", "size", F.explode("buckets").alias("bucket")), ["bucket"], ["doc_id"])
+    buckets = entries.summarise(pivot=F.min("doc_id"), pull=F.count("*"))
+    return _gather_buckets(entries.attach(buckets.where(F.col("pull") > 1)), apart=[])
+
+
+def _broken_up_families(crowd: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members of the smaller families that result if each rare shingle of a stray is a bucket.
+
+    Small buckets are gathered apart from large ones, or a chance likeness of two texts would reunite their classes.
+    """
+    rare = rarest_shingles(crowd, likeness.shingle_words, keep=["size", "in_core"])
+    entries = Groups(rare, ["family", "element"], ["doc_id"])
+    buckets = entries.summarise(pivot=F.min("doc_id"), pull=F.count("*"), settled=F.bool_and("in_core"))
+    shared = entries.attach(buckets.where((F.col("pull") > 1) & ~F.col("settled")))
+    scope = F.xxhash64("family", F.col("pull") > likeness.block_documents)
+    return _gather_buckets(shared.withColumn("scope", scope), apart=["scope"])
+
+
+def _gather_buckets(entries: DataFrame, apart: list[str]) -> DataFrame:
     """family, doc_id, size, and as `pull` the summed size of the buckets that bring the document there.
 
-    A bucket's smallest member is its pivot. The bucket joins the family of the smallest pivot that this one meets.
+    A bucket's smallest member is its pivot. The bucket joins the family of the smallest pivot that this one meets
+    in any bucket with the same values of `apart`.
     """
-    entries = Groups(originals.select("doc_id", "size", F.explode("buckets").alias("bucket")), ["bucket"], ["doc_id"])
-    shared = entries.attach(entries.summarise(pivot=F.min("doc_id"), pull=F.count("*")).where(F.col("pull") > 1))
     merged = F.sum("pull").alias("pull"), F.max("size").alias("size")
-    meetings = store(shared.groupBy("pivot", "doc_id").agg(*merged))
-    homes = meetings.groupBy("doc_id").agg(F.min("pivot")).toDF("pivot", "family")
-    return store(Groups(meetings, ["pivot"], ["doc_id"]).look_up(homes).groupBy("family", "doc_id").agg(*merged))
+    meetings = store(entries.groupBy(*apart, "pivot", "doc_id").agg(*merged))
+    homes = meetings.groupBy(*apart, "doc_id").agg(F.xxhash64(*apart, F.min("pivot"))).toDF(*apart, "pivot", "family")
+    housed = Groups(meetings, [*apart, "pivot"], ["doc_id"]).look_up(homes)
+    return store(housed.groupBy("family", "doc_id").agg(*merged))
+
+
+def _verify_families(members: DataFrame, texts: DataFrame, likeness: Likeness, may_break_up: bool) -> list[DataFrame]:
+    """Tables whose pairs of doc_id and root, taken together, connect all linked members of each family."""
+    verified = [_verify(_blocks(members, likeness).hint("shuffle_hash").join(texts, "doc_id"), likeness)]
+    crowd = verified[0].where(F.isnotnull("text"))
+    if crowd.where(~F.col("in_core")).isEmpty():
+        return verified
+
+    crowd = _with_block_counts(viable_members(crowd, likeness.threshold, likeness.shingle_words), likeness)
+    has_few = F.col("stray_blocks") <= FEW_STRAY_BLOCKS
+    if may_break_up and not (tangled := crowd.where(~has_few)).isEmpty():
+        parts, their_texts = _broken_up_families(tangled, likeness), tangled.select("doc_id", "text").distinct()
+        verified += _verify_families(parts, their_texts, likeness, may_break_up=False)
+        crowd = crowd.where(has_few)
+    return [*verified, _verify(_stray_tiles(crowd), likeness)]
 
 
 def _blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -123,31 +164,20 @@ def _blocks(members: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _viable(crowd: DataFrame, likeness: Likeness) -> DataFrame:
-    """The members of crowded families that share enough shingles with the rest of the family to have a link."""
-    count = partial(_count_holders, shingle_words=likeness.shingle_words)
-    texts = crowd.select("family", "doc_id", "text")
-    counted = map_chunks(texts, count, "family bigint, element bigint, doc_id bigint, holders bigint")
-    elements = counted.groupBy("family", "element").agg(F.sum("holders").alias("n"), F.min("doc_id").alias("doc_id"))
-    own = elements.where(F.col("n") == 1).groupBy("family", "doc_id").agg(F.count("*").alias("own"))
-    single_texts = crowd.groupBy("family", "doc_id").count().where(F.col("count") == 1)
-
-    sized = Groups(crowd, ["family"], ["doc_id"]).with_totals(smallest=F.min("size"))
-    least_partner = F.greatest("smallest", F.col("size") * likeness.threshold)
-    needed = (F.col("size") + least_partner) * likeness.threshold / (1 + likeness.threshold) - 1e-6
-    judged = sized.join(own.join(single_texts, ["family", "doc_id"], "semi"), ["family", "doc_id"], "left")
-    return store(judged.where(F.col("size") - F.coalesce("own", F.lit(0)) >= needed).select(*crowd.columns))
+def _with_block_counts(crowd: DataFrame, likeness: Likeness) -> DataFrame:
+    """The members of the families that have strays, with the numbers of blocks that strays and core fill."""
+    in_core, families = F.col("in_core"), Groups(crowd, ["family"], ["doc_id"])
+    counts = families.summarise(stray_blocks=likeness.blocks(~in_core), core_blocks=likeness.blocks(in_core))
+    return families.attach(store(counts.where(F.col("stray_blocks") > 0)))
 
 
-def _stray_tiles(crowd: DataFrame, likeness: Likeness) -> DataFrame:
+def _stray_tiles(crowd: DataFrame) -> DataFrame:
     """Pair each block of strays with every other block of its family. Blocks of the core need not meet."""
     in_core, strays, cores = F.col("in_core"), F.col("stray_blocks"), F.col("core_blocks")
-    families = Groups(crowd, ["family"], ["doc_id"])
-    counts = families.summarise(stray_blocks=likeness.blocks(~in_core), core_blocks=likeness.blocks(in_core))
     lot = F.xxhash64("doc_id")
     block = F.when(in_core, strays + F.pmod(lot, cores)).otherwise(F.pmod(lot, strays))
     partners = F.sequence(F.lit(0), F.when(in_core, strays).otherwise(strays + cores) - 1)
-    paired = families.attach(counts.where(strays > 0)).withColumn("partner", F.explode(partners))
+    paired = crowd.withColumn("partner", F.explode(partners))
     tile = F.xxhash64("family", F.least(block, "partner"), F.greatest(block, "partner"))
     return paired.where((F.col("partner") != block) | (strays + cores == 1)).select(
         "family", "doc_id", F.col("family").alias("centre"), tile.alias("tile"), F.lit(False).alias("keep_text"), "text"
@@ -194,19 +224,3 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iter
             "in_core": np.isin(roots, roots[ids == rows["centre"].to_numpy()]),
             "text": pc.if_else(rows["keep_text"], rows["text"], None),
         }
-
-
-def _count_holders(rows: pa.RecordBatch, shingle_words: int) -> Columns:
-    """How many texts of a family in this chunk hold each element, and one of them."""
-    elements, row = occurrences(rows["text"], shingle_words)
-    families = rows["family"].to_numpy()
-    keys = mix(elements) + mix(families.view(np.uint64))[row]
-    order = np.argsort(keys)
-    runs = run_bounds(keys[order])
-    chosen = order[runs[:-1]]
-    return {
-        "family": families[row[chosen]],
-        "element": elements[chosen].view(np.int64),
-        "doc_id": rows["doc_id"].to_numpy()[row[chosen]],
-        "holders": np.diff(runs),
-    }

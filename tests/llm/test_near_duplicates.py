@@ -69,14 +69,20 @@ def test_classes_equal_brute_force(spark, likeness):
     assert dict(find_near_duplicates(table(spark, rows), likeness).collect()) == brute_force(rows)
 
 
-def test_a_large_group_and_a_common_passage_cost_linear_work(spark, monkeypatch):
-    sent, verify = [], near_duplicates._verify
+@pytest.fixture
+def sent(monkeypatch):
+    """The number of texts in each tile that is verified."""
+    sizes, verify = [], near_duplicates._verify
 
     def counting(tiles, likeness):
-        sent.extend(row[1] for row in tiles.groupBy("tile").count().collect())
+        sizes.extend(row[1] for row in tiles.groupBy("tile").count().collect())
         return verify(tiles, likeness)
 
     monkeypatch.setattr(near_duplicates, "_verify", counting)
+    return sizes
+
+
+def test_a_large_group_and_a_common_passage_cost_linear_work(spark, sent):
     rng = random.Random(3)
     base, passage = words(rng, 200), prose(rng, 70)
     texts = [" ".join(edited(rng, base, 1)) for _ in range(600)] + [f"{passage} {prose(rng, 30)}" for _ in range(600)]
@@ -85,6 +91,19 @@ def test_a_large_group_and_a_common_passage_cost_linear_work(spark, monkeypatch)
     assert sum(sent) < 1.5 * len(texts) and max(sent) < 3 * 32
 
 
+def test_two_large_classes_and_many_twins_under_one_passage_cost_linear_work(spark, sent):
+    rng = random.Random(5)
+    layout, passage = words(rng, 160), words(rng, 150)
+    versions = [layout + words(rng, 40) for _ in range(2)]
+    texts = [edited(rng, version, 1) for version in versions for _ in range(500)]
+    for article in (passage + words(rng, 50) for _ in range(500)):
+        texts += [article, [*article, "again"]]
+    rows = [(number, " ".join(text)) for number, text in enumerate(texts)]
+    classes = dict(find_near_duplicates(table(spark, rows), Likeness(block_documents=32)).collect())
+    assert classes == {number: number - number % (500 if number < 1000 else 2) for number, _ in rows}
+    assert sum(sent) < 3 * len(texts) and max(sent) < 3 * 32
+
+
 def test_odd_rows(spark):
     rows = [(1, "One two"), (2, "one  TWO\n"), (3, "one two three"), *odd_rows(9000)]
     documents = table(spark, rows)
