@@ -164,7 +164,9 @@ class Forest:
         return FEATURES
 
     def fit(self, train: TrainingRows, validation: DataFrame) -> Fit:
+        # Rows remember the nodes they have reached. Otherwise every task would get all trees, and walk them anew.
         forest = RandomForestClassifier(
+            cacheNodeIds=True,
             labelCol=LABEL,
             numTrees=self.trees,
             maxDepth=self.max_depth,
