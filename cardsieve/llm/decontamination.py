@@ -40,9 +40,11 @@ def find_contamination(
     """For each row of documents (doc_id, text), the benchmark items (item_id, text) that it gives away.
 
     An item's coverage is the share of its words under tiles of at least `min_match` words, wherever these lie in
-    the document. Words are runs of letters and digits, in any case. Returns doc_id, contaminated, and for the items
-    with `min_coverage` or more: matches (item_id, coverage, and the tiles as spans of code points in the document),
-    best first and then by id, and the item_id and coverage of the best, which are null and 0 if there is none.
+    the document. Words are runs of letters and digits, in any case, or single kana or Han characters.
+
+    Returns doc_id, contaminated, and for the items with `min_coverage` or more: matches (item_id, coverage, and the
+    tiles as spans of code points in the document), best first and then by id, and the item_id and coverage of the
+    best, which are null and 0 if there is none.
 
     Null texts are empty, and an item with fewer than `min_match` words matches nothing. Ids may be null or repeat;
     repeated documents each get their row, and repeated items count once. Other columns are ignored. Either table

@@ -70,7 +70,8 @@ def find_near_duplicates(documents: DataFrame, likeness: Likeness = STANDARD) ->
     """For each row (doc_id, text): doc_id, and as class_id the smallest doc_id of its class.
 
     Two documents are linked if the weighted Jaccard similarity of their bags of shingles reaches the threshold, and
-    a class is all that is connected by links. Words are parted by white space, and case is ignored.
+    a class is all that is connected by links. Words are parted by white space, a kana or Han character is a word of
+    its own, and case is ignored.
 
     A text with too few words is a single shingle, so it matches only the same words. Null and empty texts form one
     class. Rows with one id are one document, linked through any of its texts. A row without an id is not compared,

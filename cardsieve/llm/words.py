@@ -19,6 +19,9 @@ SPACE, SYMBOL, PUNCTUATION, DIGIT, UPPER, LOWER = range(6)
 # The marks of running prose. Every other mark is a symbol.
 PROSE_MARKS = ".,;:?'\"()-–—‘’“”«»¿…。、，？"
 
+# The Unicode blocks of kana and Han characters, which are written without spaces: start and exclusive end.
+UNSPACED_BLOCKS = ((0x3040, 0x3100), (0x3400, 0x4DC0), (0x4E00, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000))
+
 _FIRST_PLANES = 0x20000
 
 
@@ -41,8 +44,17 @@ class Characters:
         return _tables()[1].take(self.points)
 
     def words(self, with_marks: bool = False) -> Words:
-        """Runs of letters and digits or, `with_marks`, of anything but white space. Case is ignored."""
-        starts, ends = true_runs(self.kinds >= (SYMBOL if with_marks else DIGIT))
+        """Runs of letters and digits or, `with_marks`, of anything but white space. Case is ignored.
+
+        A kana or Han character is a word of its own, as these scripts do not show where their words end.
+        """
+        in_word, edges = self.kinds >= (SYMBOL if with_marks else DIGIT), np.ravel(UNSPACED_BLOCKS)
+        high = np.flatnonzero(self.points >= UNSPACED_BLOCKS[0][0])
+        alone = high[in_word[high] & (np.searchsorted(edges, self.points[high], "right") % 2 == 1)]
+        in_word[alone] = False
+        starts, ends = true_runs(in_word)
+        if len(alone):
+            starts, ends = np.sort(np.append(starts, alone)), np.sort(np.append(ends, alone + 1))
         spelling = PrefixHashes(self.folded() + 1)
         return Words(mix(spelling.between(starts, ends)), starts, ends, np.searchsorted(starts, self.bounds), spelling)
 

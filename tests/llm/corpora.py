@@ -21,6 +21,11 @@ def prose(rng: random.Random, count: int, letters: str = "abcdefghiklmnoprstuvw"
     return " ".join(words(rng, count, letters))
 
 
+def unspaced(rng: random.Random, count: int) -> str:
+    """Random Han characters and kana."""
+    return "".join(map(chr, rng.choices([*range(0x3041, 0x3097), *range(0x4E00, 0x5000)], k=count)))
+
+
 def table(spark, rows, schema="doc_id bigint, text string"):
     """Rows in several partitions, with a clashing column for every name in `CLASHING` that they lack."""
     names = [field.split()[0] for field in schema.split(", ")]

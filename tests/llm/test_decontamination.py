@@ -11,7 +11,7 @@ from cardsieve.llm.decontamination import drop_contaminated, find_contamination
 from cardsieve.llm.jobs import benchmark_contamination
 from cardsieve.llm.tiling import greedy_tiles
 from tests.checks import by_key
-from tests.llm.corpora import odd_rows, prose, stored_rows, table, words
+from tests.llm.corpora import odd_rows, prose, stored_rows, table, unspaced, words
 
 ITEMS = "item_id bigint, text string"
 TOKENS = st.lists(st.integers(1, 3), max_size=30)
@@ -87,6 +87,14 @@ def test_reordered_passages_are_caught_among_odd_rows(spark):
     assert clean.columns == documents.columns and clean.count() == len(rows) - 3
 
 
+def test_an_item_without_spaces_is_found_inside_a_sentence(spark):
+    rng = random.Random(3)
+    item = unspaced(rng, 40)
+    rows = [(1, unspaced(rng, 25) + item + unspaced(rng, 25)), (2, item[:10] + unspaced(rng, 80))]
+    found = by_key(find_contamination(table(spark, rows), table(spark, [(7, item)], ITEMS)), "doc_id")
+    assert [(found[doc_id]["item_id"], found[doc_id]["coverage"]) for doc_id in (1, 2)] == [(7, 1.0), (None, 0.0)]
+
+
 def test_empty_tables(spark):
     some = [(1, "one two three four five six")]
     assert find_contamination(table(spark, []), table(spark, some, ITEMS)).collect() == []

@@ -11,7 +11,7 @@ from cardsieve.llm.bag_minhash import bag_minhash
 from cardsieve.llm.components import connected_components
 from cardsieve.llm.jobs import near_duplicate_classes
 from cardsieve.llm.near_duplicates import Likeness, drop_near_duplicates, find_near_duplicates
-from tests.llm.corpora import odd_rows, prose, stored_rows, table, words
+from tests.llm.corpora import odd_rows, prose, stored_rows, table, unspaced, words
 
 
 def smallest_connected(nodes, links):
@@ -104,6 +104,13 @@ def test_two_large_classes_and_many_twins_under_one_passage_cost_linear_work(spa
     assert sum(sent) < 3 * len(texts) and max(sent) < 3 * 32
 
 
+def test_texts_without_spaces_are_compared_by_their_characters(spark):
+    rng = random.Random(6)
+    text = unspaced(rng, 200)
+    rows = [(1, text), (2, f"{text[:100]}ABC{text[101:]}"), (3, text[:100] + unspaced(rng, 100))]
+    assert dict(find_near_duplicates(table(spark, rows)).collect()) == {1: 1, 2: 1, 3: 3}
+
+
 def test_odd_rows(spark):
     rows = [(1, "One two"), (2, "one  TWO\n"), (3, "one two three"), *odd_rows(9000)]
     documents = table(spark, rows)
