@@ -20,6 +20,8 @@ from cardsieve.llm.arrays import bounds_of, run_bounds
 from cardsieve.sources.scratch import lasting_folder
 
 CHUNK_BYTES = 1 << 20
+# For work that needs many arrays per character and gains nothing from seeing many texts at once.
+SMALL_CHUNK_BYTES = 1 << 18
 
 Columns = Mapping[str, Any]
 

@@ -12,6 +12,8 @@ KEY = ["key_id", "key_hash"]
 KEY_SCHEMA = "key_id bigint, key_hash bigint"
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A batch on its way to Python is held on both sides, outside the heap, and the work needs only a chunk at a time.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 def texts_of(frame: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -37,7 +39,7 @@ def without_keys(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def store(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder, free the shuffles behind it, and continue from the written copy."""
-    with overridden(frame.sparkSession, _FREE_SHUFFLES):
+    with overridden(frame.sparkSession, _FREE_SHUFFLES | _SMALL_BATCHES):
         return materialize(frame)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import sums
-from cardsieve.llm.batches import Columns, add_columns, as_lists, chunks, map_stream
+from cardsieve.llm.batches import SMALL_CHUNK_BYTES, Columns, add_columns, as_lists, chunks, map_stream
 from cardsieve.llm.words import UPPER, Characters
 
 SLOT_BITS = 16
@@ -61,7 +61,8 @@ class LanguageModel:
         """
         work = partial(_weigh, log_ratios=frame.sparkSession.sparkContext.broadcast(self.log_ratios))
         others = [name for name in frame.columns if name != "text"]
-        return add_columns(frame, ["text"], work, "letters bigint, evidence array<double>, fit double", others)
+        added = "letters bigint, evidence array<double>, fit double"
+        return add_columns(frame, ["text"], work, added, others, SMALL_CHUNK_BYTES)
 
 
 def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -76,7 +77,7 @@ def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _count_trigrams(batches: Iterator[pa.RecordBatch], n_languages: int) -> Iterator[Columns]:
     counts = np.zeros(n_languages << SLOT_BITS, np.int64)
-    for rows in chunks(batches):
+    for rows in chunks(batches, SMALL_CHUNK_BYTES):
         slots, bounds = _trigrams(rows["text"])
         np.add.at(counts, np.repeat(rows["language"].to_numpy() << SLOT_BITS, np.diff(bounds)) + slots, 1)
     cells = np.flatnonzero(counts)

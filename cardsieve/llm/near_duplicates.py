@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import bounds_of, draw, mix, run_bounds, sums
 from cardsieve.llm.bag_minhash import bag_minhash
-from cardsieve.llm.batches import Columns, add_columns, as_lists, chunks, map_stream, whole_groups
+from cardsieve.llm.batches import SMALL_CHUNK_BYTES, Columns, add_columns, as_lists, chunks, map_stream, whole_groups
 from cardsieve.llm.components import connected_components
 from cardsieve.llm.frames import gathered, store, texts_of
 from cardsieve.llm.overlap import occurrences, shingle_bags, similar_sets
@@ -79,7 +79,8 @@ def find_near_duplicates(documents: DataFrame, likeness: Likeness = STANDARD) ->
     """
     texts = texts_of(documents)
     named, unnamed = texts.where(F.isnotnull("doc_id")), texts.where(F.isnull("doc_id"))
-    sketches = store(add_columns(named, ["text"], partial(_sketch, likeness=likeness), _SKETCH, keep=["doc_id"]))
+    sketch = partial(_sketch, likeness=likeness)
+    sketches = store(add_columns(named, ["text"], sketch, _SKETCH, keep=["doc_id"], chunk_bytes=SMALL_CHUNK_BYTES))
     copies = Groups(sketches, _DIGEST, ["doc_id"])
     originals = store(copies.summarise(original=F.min("doc_id"), size=F.min("size"), buckets=F.first("buckets")))
 
@@ -208,7 +209,7 @@ def _verify_tiles(batches: Iterator[pa.RecordBatch], likeness: Likeness) -> Iter
     """For each member of a tile: the smallest id connected to it there, and whether the centre is connected to it."""
     for rows in whole_groups(batches, "tile"):
         rows = rows.sort_by([("tile", "ascending"), ("doc_id", "ascending")])
-        parts = (occurrences(chunk["text"], likeness.shingle_words) for chunk in chunks([rows]))
+        parts = (occurrences(chunk["text"], likeness.shingle_words) for chunk in chunks([rows], SMALL_CHUNK_BYTES))
         elements, sizes = map(np.concatenate, zip(*((part, np.bincount(text)) for part, text in parts)))
         bounds, tiles = bounds_of(sizes), run_bounds(rows["tile"].to_numpy())
         roots = np.empty(rows.num_rows, np.int64)
