@@ -37,6 +37,9 @@ from cardsieve.sources.tables import union_all
 # Sending a family's texts this many times costs about as much as ranking all their shingles.
 FEW_STRAY_BLOCKS = 4
 
+# Blocks are dealt by id, so they can grow by this factor before the rows need numbers of their own.
+FEW_ROWS_OF_AN_ID = 2
+
 _DIGEST = ["digest_high", "digest_low"]
 _SKETCH = "digest_high bigint, digest_low bigint, size bigint, buckets array<bigint>"
 _VERIFIED = "family bigint, doc_id bigint, root bigint, size bigint, in_core boolean, text string"
@@ -74,34 +77,61 @@ def find_near_duplicates(documents: DataFrame, likeness: Likeness = STANDARD) ->
     its own, and case is ignored.
 
     A text with too few words is a single shingle, so it matches only the same words. Null and empty texts form one
-    class. Rows with one id are one document, linked through any of its texts. A row without an id is not compared,
-    and its class_id is null. Other columns are ignored, and no rows give no rows.
+    class. Rows with one id, however many, are one document, linked through any of its texts. A row without an id is
+    not compared, and its class_id is null. Other columns are ignored, and no rows give no rows.
     """
     texts = texts_of(documents)
-    named, unnamed = texts.where(F.isnotnull("doc_id")), texts.where(F.isnull("doc_id"))
+    ids, classes = texts.select("doc_id"), _classes(texts, _most_rows_of_an_id(texts), likeness)
+    classed = ids.dropna().join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id"))
+    return classed.union(ids.where(F.isnull("doc_id")).select("doc_id", "doc_id")).toDF("doc_id", "class_id")
+
+
+def drop_near_duplicates(documents: DataFrame, likeness: Likeness = STANDARD) -> DataFrame:
+    """One row, with all its columns, of the first document of each class; and the rows without an id."""
+    texts = texts_of(documents)
+    most_rows = _most_rows_of_an_id(texts)
+    redundant = _classes(texts, most_rows, likeness).where(F.col("doc_id") != F.col("class_id")).select("doc_id")
+    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.struct("*").alias("row"))
+    named = rows.where(F.isnotnull("doc_id"))
+    if most_rows > 1:
+        named = named.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+    kept = named.join(store(redundant).hint("shuffle_hash"), "doc_id", "anti")
+    return kept.union(rows.where(F.isnull("doc_id"))).select("row.*")
+
+
+def _most_rows_of_an_id(texts: DataFrame) -> int:
+    return texts.select("doc_id").dropna().groupBy("doc_id").count().agg(F.max("count")).first()[0] or 0
+
+
+def _classes(texts: DataFrame, most_rows: int, likeness: Likeness) -> DataFrame:
+    """doc_id and class_id of the documents that have a link."""
+    search = _links if most_rows <= FEW_ROWS_OF_AN_ID else _links_of_numbered_texts
+    return connected_components(search(texts.where(F.isnotnull("doc_id")), likeness)).toDF("doc_id", "class_id")
+
+
+def _links(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """Pairs of ids (node, other) that span every class."""
     sketch = partial(_sketch, likeness=likeness)
-    sketches = store(add_columns(named, ["text"], sketch, _SKETCH, keep=["doc_id"], chunk_bytes=SMALL_CHUNK_BYTES))
+    sketches = store(add_columns(texts, ["text"], sketch, _SKETCH, keep=["doc_id"], chunk_bytes=SMALL_CHUNK_BYTES))
     copies = Groups(sketches, _DIGEST, ["doc_id"])
     originals = store(copies.summarise(original=F.min("doc_id"), size=F.min("size"), buckets=F.first("buckets")))
 
     members = _banded_families(originals.withColumnRenamed("original", "doc_id"))
-    verified = union_all(_verify_families(members, named, likeness, may_break_up=True))
+    verified = union_all(_verify_families(members, texts, likeness, may_break_up=True))
 
     of_copies = copies.attach(originals.drop("size", "buckets")).select("doc_id", "original")
     links = verified.select("doc_id", "root").union(of_copies).toDF("node", "other")
-    classes = connected_components(store(links.where(F.col("node") != F.col("other")))).toDF("doc_id", "class_id")
-    classed = sketches.join(classes, "doc_id", "left").select("doc_id", F.coalesce("class_id", "doc_id"))
-    return classed.union(unnamed.select("doc_id", "doc_id")).toDF("doc_id", "class_id")
+    return store(links.where(F.col("node") != F.col("other")))
 
 
-def drop_near_duplicates(documents: DataFrame, likeness: Likeness = STANDARD) -> DataFrame:
-    """One row, with all its columns, of the first document of each class; and the rows without an id."""
-    classes = find_near_duplicates(documents, likeness)
-    firsts = classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    rows = documents.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.struct("*").alias("row"))
-    chosen = rows.join(store(firsts).hint("shuffle_hash"), "doc_id", "semi").groupBy("doc_id")
-    kept = chosen.agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
-    return kept.union(rows.where(F.isnull("doc_id"))).select("row.*")
+def _links_of_numbered_texts(texts: DataFrame, likeness: Likeness) -> DataFrame:
+    """`_links` where the rows of one id would overfill a block: each distinct row is searched under its own number."""
+    numbered = store(texts.distinct().withColumn("number", F.monotonically_increasing_id()))
+    links = _links(numbered.select(F.col("number").alias("doc_id"), "text"), likeness)
+    for end, far_end in (("node", "other"), ("other", "node")):
+        named = Groups(links, [end], [far_end]).look_up(numbered.select(F.col("number").alias(end), "doc_id"))
+        links = store(named.select(F.col("doc_id").alias(end), far_end).distinct())
+    return links.where(F.col("node") != F.col("other"))
 
 
 def _banded_families(originals: DataFrame) -> DataFrame:

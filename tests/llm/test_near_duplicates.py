@@ -104,6 +104,19 @@ def test_two_large_classes_and_many_twins_under_one_passage_cost_linear_work(spa
     assert sum(sent) < 3 * len(texts) and max(sent) < 3 * 32
 
 
+def test_an_id_with_a_third_of_the_rows_overfills_no_block(spark, sent):
+    rng = random.Random(7)
+    repeated, under_one_id = prose(rng, 80), [prose(rng, 80) for _ in range(300)]
+    rows = [(5, repeated)] * 300 + [(7, text) for text in under_one_id] + [(8, prose(rng, 80))]
+    rows += [(6, f"{repeated} more"), (2, f"{under_one_id[0]} more"), (9, under_one_id[1])]
+    documents, likeness = table(spark, rows), Likeness(block_documents=8)
+    classes = {2: 2, 5: 5, 6: 5, 7: 2, 8: 8, 9: 2}
+    found = Counter(map(tuple, find_near_duplicates(documents, likeness).collect()))
+    assert found == Counter((doc_id, classes[doc_id]) for doc_id, _ in rows)
+    assert sorted(row.doc_id for row in drop_near_duplicates(documents, likeness).collect()) == [2, 5, 8]
+    assert max(sent) <= 8
+
+
 def test_texts_without_spaces_are_compared_by_their_characters(spark):
     rng = random.Random(6)
     text = unspaced(rng, 200)
