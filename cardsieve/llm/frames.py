@@ -1,5 +1,6 @@
 """DataFrame steps that the text operators share: identity, stored results and bounded samples."""
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,9 +12,17 @@ from cardsieve.sources.tables import require_columns
 KEY = ["key_id", "key_hash"]
 KEY_SCHEMA = "key_id bigint, key_hash bigint"
 
+# As a hash table, so many keys take about 20 MB.
+MAX_BROADCAST_KEYS = 1 << 18
+
+# Spark's batches are sized for narrow rows. One of texts takes tens of MB in the reader, and again on both sides of
+# the way to Python, where the work needs only a chunk at a time.
+SMALL_BATCHES = {
+    "spark.sql.parquet.columnarReaderBatchSize": "64",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
+
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-# A batch on its way to Python is held on both sides, outside the heap, and the work needs only a chunk at a time.
-_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20)}
 
 
 def texts_of(frame: DataFrame, id_column: str = "doc_id") -> DataFrame:
@@ -29,20 +38,29 @@ def with_key(frame: DataFrame, id_column: str = "doc_id") -> DataFrame:
 
 
 def without_keys(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The documents, with all their columns, whose key is not among the `unwanted`.
-
-    The keys are stored first, so that Spark knows their size and leaves the texts in place if they are few.
-    """
-    keys = store(unwanted.select(*KEY))
+    """The documents, with all their columns, whose key is not among the `unwanted`."""
+    keys = as_key_table(unwanted.select(*KEY).distinct())
     return documents.join(keys, [part == keys[name] for name, part in zip(KEY, _key_parts(documents))], "anti")
 
 
+def as_key_table(keys: DataFrame) -> DataFrame:
+    """Store distinct keys for a join with texts. These stay in place if the keys prove few, and are never sorted."""
+    stored = store(keys)
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_KEYS else stored.hint("shuffle_hash")
+
+
 def store(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder, free the shuffles behind it, and continue from the written copy."""
-    with overridden(frame.sparkSession, _FREE_SHUFFLES | _SMALL_BATCHES):
+    with overridden(frame.sparkSession, _FREE_SHUFFLES | SMALL_BATCHES):
         return materialize(frame)
 
 
+def fetch(summary: DataFrame) -> pa.Table:
+    """Collect a summary of texts whose size is bounded."""
+    with overridden(summary.sparkSession, SMALL_BATCHES):
+        return summary.toArrow()
+
+
 def gathered(frame: DataFrame, key: str) -> DataFrame:
     """Bring the rows of each value of `key` together, one after the other, using all tasks."""
     return frame.repartition(task_count(frame.sparkSession), key).sortWithinPartitions(key)

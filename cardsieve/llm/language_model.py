@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import sums
 from cardsieve.llm.batches import SMALL_CHUNK_BYTES, Columns, add_columns, as_lists, chunks, map_stream
+from cardsieve.llm.frames import fetch
 from cardsieve.llm.words import UPPER, Characters
 
 SLOT_BITS = 16
@@ -49,7 +50,7 @@ class LanguageModel:
             number = F.array_position(F.lit(languages), F.col("label")) - 1
             work = partial(_count_trigrams, n_languages=len(languages))
             counted = map_stream(labelled.select(number.alias("language"), "text"), work, "cell int, count bigint")
-            totals = counted.groupBy("cell").agg(F.sum("count")).toArrow()
+            totals = fetch(counted.groupBy("cell").agg(F.sum("count")))
             counts.reshape(-1)[totals[0].to_numpy()] = totals[1].to_numpy()
         shares = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
         return cls(languages, np.log(UNSEEN_SHARE + (1 - UNSEEN_SHARE) * shares * 2**SLOT_BITS).astype(np.float32))

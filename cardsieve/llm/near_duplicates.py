@@ -28,7 +28,7 @@ from cardsieve.llm.arrays import bounds_of, draw, mix, run_bounds, sums
 from cardsieve.llm.bag_minhash import bag_minhash
 from cardsieve.llm.batches import SMALL_CHUNK_BYTES, Columns, add_columns, as_lists, chunks, map_stream, whole_groups
 from cardsieve.llm.components import connected_components
-from cardsieve.llm.frames import gathered, store, texts_of
+from cardsieve.llm.frames import as_key_table, gathered, store, texts_of
 from cardsieve.llm.overlap import occurrences, shingle_bags, similar_sets
 from cardsieve.llm.rare_shingles import rarest_shingles, viable_members
 from cardsieve.operators.groups import Groups
@@ -95,7 +95,7 @@ def drop_near_duplicates(documents: DataFrame, likeness: Likeness = STANDARD) ->
     named = rows.where(F.isnotnull("doc_id"))
     if most_rows > 1:
         named = named.groupBy("doc_id").agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
-    kept = named.join(store(redundant).hint("shuffle_hash"), "doc_id", "anti")
+    kept = named.join(as_key_table(redundant), "doc_id", "anti")
     return kept.union(rows.where(F.isnull("doc_id"))).select("row.*")
 
 
