@@ -63,11 +63,13 @@ def fit_quality(
     Lines take their document's label, but for blank ones and the short ones of bad documents, which the fit infers.
     It uses at most `max_documents` labelled documents, and of those as many as have `max_lines` lines together.
     Other labels count as none, and of conflicting ones the lower counts. Without labels, every line scores 0.5.
+    An id with several rows counts once, with the last of its texts in byte order.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = texts_of(documents).join(F.broadcast(bounded_sample(known, "doc_id", max_documents)), "doc_id")
+    chosen = texts_of(documents).join(F.broadcast(bounded_sample(known, "doc_id", max_documents)), "doc_id")
+    sample = chosen.groupBy("doc_id", "quality").agg(F.max("text").alias("text"))
     added = "features array<double>, lengths array<bigint>"
-    described = store(add_columns(sample.dropDuplicates(["doc_id"]), ["text"], _describe, added, ["doc_id", "quality"]))
+    described = store(add_columns(sample, ["text"], _describe, added, ["doc_id", "quality"]))
     rows = _within_line_budget(described.withColumn("lot", F.xxhash64("doc_id")), max_lines).toArrow().sort_by("lot")
 
     features, lengths = (rows[name].combine_chunks().flatten().to_numpy() for name in ("features", "lengths"))

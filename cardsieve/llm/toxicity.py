@@ -69,7 +69,8 @@ def fit_toxicity(
 
     `prior` is the share of all documents that is toxic. The fit uses at most `max_positives` confirmed documents and
     `max_unlabelled` of all. Spark counts their terms and picks the `max_terms` most telling; only those counts are
-    collected. Without a confirmed document, or with a prior of 0, every text gets a score of 0.
+    collected. An id with several rows counts once, with the last of its texts in byte order. Without a confirmed
+    document, or with a prior of 0, every text gets a score of 0.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must lie between 0 and 1")
@@ -78,7 +79,8 @@ def fit_toxicity(
     positives = bounded_sample(ids.join(confirmed.select("doc_id"), "doc_id", "semi"), "doc_id", max_positives)
     unlabelled = bounded_sample(ids, "doc_id", max_unlabelled)
     roles = positives.withColumn("positive", F.lit(True)).union(unlabelled.withColumn("positive", F.lit(False)))
-    sample = store(texts.join(F.broadcast(roles.distinct()), "doc_id").dropDuplicates(["doc_id", "positive"]))
+    chosen = texts.join(F.broadcast(roles), "doc_id")
+    sample = store(chosen.groupBy("doc_id", "positive").agg(F.max("text").alias("text")))
     sizes = dict(sample.groupBy("positive").count().collect())
     if True not in sizes or not prior:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
