@@ -12,6 +12,9 @@ from cardsieve.sources.tables import require_columns
 KEY = ["key_id", "key_hash"]
 KEY_SCHEMA = "key_id bigint, key_hash bigint"
 
+# Work that is dealt out by id or key can grow by this factor before the rows need numbers of their own.
+FEW_ROWS_OF_AN_ID = 2
+
 # As a hash table, so many keys take about 20 MB.
 MAX_BROADCAST_KEYS = 1 << 18
 
@@ -37,6 +40,19 @@ def with_key(frame: DataFrame, id_column: str = "doc_id") -> DataFrame:
     return frame.withColumns(dict(zip(KEY, _key_parts(frame, id_column))))
 
 
+def with_spread_key(texts: DataFrame) -> DataFrame:
+    """Like `with_key`, but no more than a few rows share a key: those of a crowded id, or of none, are numbered.
+
+    The numbered rows are stored, so that a retried task meets the same numbers.
+    """
+    keyed = with_key(texts)
+    crowded = keyed.groupBy("key_id").count().where(F.col("count") > FEW_ROWS_OF_AN_ID).select("key_id")
+    if (crowded := as_key_table(crowded)).isEmpty():
+        return keyed
+    numbered = keyed.join(crowded, "key_id", "semi").withColumn("key_hash", F.monotonically_increasing_id())
+    return keyed.join(crowded, "key_id", "anti").unionByName(store(numbered))
+
+
 def without_keys(documents: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns, whose key is not among the `unwanted`."""
     keys = as_key_table(unwanted.select(*KEY).distinct())
@@ -67,10 +83,10 @@ def gathered(frame: DataFrame, key: str) -> DataFrame:
 
 
 def bounded_sample(frame: DataFrame, id_column: str, max_rows: int) -> DataFrame:
-    """At most `max_rows` rows, chosen by a hash of the id, so the same ones in every session."""
+    """At most `max_rows` distinct rows, chosen by a hash of the id, so the same ones in every session."""
     lot = F.xxhash64(id_column) / 2.0**64 + 0.5
     generous_share = (2 * max_rows + 100) / max(frame.count(), 1)
-    return frame.where(lot <= generous_share).orderBy(lot, id_column).limit(max_rows)
+    return frame.where(lot <= generous_share).distinct().orderBy(lot, id_column).limit(max_rows)
 
 
 def _key_parts(frame: DataFrame, id_column: str = "doc_id") -> tuple[Column, Column]:

@@ -28,7 +28,7 @@ from cardsieve.llm.arrays import bounds_of, draw, mix, run_bounds, sums
 from cardsieve.llm.bag_minhash import bag_minhash
 from cardsieve.llm.batches import SMALL_CHUNK_BYTES, Columns, add_columns, as_lists, chunks, map_stream, whole_groups
 from cardsieve.llm.components import connected_components
-from cardsieve.llm.frames import as_key_table, gathered, store, texts_of
+from cardsieve.llm.frames import FEW_ROWS_OF_AN_ID, as_key_table, gathered, store, texts_of
 from cardsieve.llm.overlap import occurrences, shingle_bags, similar_sets
 from cardsieve.llm.rare_shingles import rarest_shingles, viable_members
 from cardsieve.operators.groups import Groups
@@ -37,9 +37,6 @@ from cardsieve.sources.tables import union_all
 # Sending a family's texts this many times costs about as much as ranking all their shingles.
 FEW_STRAY_BLOCKS = 4
 
-# Blocks are dealt by id, so they can grow by this factor before the rows need numbers of their own.
-FEW_ROWS_OF_AN_ID = 2
-
 _DIGEST = ["digest_high", "digest_low"]
 _SKETCH = "digest_high bigint, digest_low bigint, size bigint, buckets array<bigint>"
 _VERIFIED = "family bigint, doc_id bigint, root bigint, size bigint, in_core boolean, text string"

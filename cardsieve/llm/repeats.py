@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import bounds_of, owners, ranges, run_bounds, true_runs, union_of
 from cardsieve.llm.batches import Columns, as_lists, flat_bytes, map_chunks, map_stream, whole_groups
-from cardsieve.llm.frames import KEY, KEY_SCHEMA, gathered, store, texts_of, with_key
+from cardsieve.llm.frames import KEY, KEY_SCHEMA, gathered, store, texts_of, with_spread_key
 from cardsieve.llm.suffix_sort import Suffixes
 from cardsieve.operators.groups import Groups
 from cardsieve.sources.tables import union_all
@@ -51,7 +51,7 @@ def remove_repeats(
     """
     if min_length < 2:
         raise ValueError("min_length must be at least 2")
-    texts = with_key(texts_of(documents)).withColumn("data", F.col("text").cast("binary")).drop("text")
+    texts = with_spread_key(texts_of(documents)).withColumn("data", F.col("text").cast("binary")).drop("text")
     repeated = _repeated_suffixes(_pieces(texts, min_length), min_length, bucket_fragments)
     by_text = repeated.groupBy(*KEY).agg(F.collect_set(F.struct("origin", "count")).alias("runs"))
     marked = texts.join(by_text.hint("shuffle_hash"), KEY, "left").select("doc_id", "data", "runs")

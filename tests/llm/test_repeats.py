@@ -74,3 +74,19 @@ def test_the_job_equals_brute_force(spark, data_dir):
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
         for doc_id, size, spans, kept in expected
     }
+
+
+def test_a_row_that_repeats_very_often_overfills_no_bucket(spark, monkeypatch):
+    sizes, gathered = [], repeats.gathered
+
+    def counting(fragments, key):
+        sizes.extend(row[1] for row in fragments.groupBy(key).count().collect())
+        return gathered(fragments, key)
+
+    monkeypatch.setattr(repeats, "gathered", counting)
+    rng = random.Random(8)
+    named, unnamed, own = (prose(rng, 60) for _ in range(3))
+    rows = [(1, named)] * 200 + [(None, unnamed)] * 200 + [(2, own + named), (3, own[:150])]
+    found = remove_repeats(table(spark, rows), bucket_fragments=16).collect()
+    assert len(found) == len(rows) and max(sizes) <= 16
+    assert {(row.doc_id, bytes(row.kept).decode()) for row in found} == {(1, ""), (None, ""), (2, own), (3, own[:150])}
