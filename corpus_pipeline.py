@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.llm.decontamination import drop_contaminated
-from cardsieve.llm.frames import texts_of
+from cardsieve.llm.frames import SMALL_BATCHES, texts_of
 from cardsieve.llm.jobs import read_corpus_table
 from cardsieve.llm.language import drop_unidentified
 from cardsieve.llm.language_model import LanguageModel
 from cardsieve.llm.near_duplicates import drop_near_duplicates
 from cardsieve.llm.pieces import PieceTokenizer
 from cardsieve.llm.secret_scan import redact_secrets
+from cardsieve.session import overridden
 from cardsieve.sources.scratch import output_folder, working_space
 
 
@@ -65,5 +66,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     out, docs = output_folder(spark, out_dir), read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with working_space(spark):
-            docs = out.write_table(name, stage(spark, docs, sf_dir))
+            result = stage(spark, docs, sf_dir)
+            with overridden(spark, SMALL_BATCHES):
+                docs = out.write_table(name, result)
     return docs
