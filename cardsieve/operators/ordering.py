@@ -41,13 +41,16 @@ class Segments:
     cuts: list[dict]
 
     @classmethod
-    def plan(cls, frame: DataFrame, by: Sequence[str], order: Sequence[str]) -> Segments:
-        """Sort a probe of the keys and cut at every 32nd, but only where one group fills the whole stride."""
+    def plan(cls, frame: DataFrame, by: Sequence[str], order: Sequence[str], min_rows: int | None = None) -> Segments:
+        """Sort a probe of the keys and cut at every 32nd, but only where one group fills the whole stride.
+
+        `min_rows` replaces `MIN_SEGMENT_ROWS`, for rows so wide that fewer of them are worth a segment.
+        """
         keys = frame.select(_key([*by, *order]).alias("key"))
         key_type = keys.schema["key"].dataType
         n_rows = frame.count()
         n_segments = min(MAX_SEGMENTS, SEGMENTS_PER_TASK * task_count(frame.sparkSession))
-        segment_rows = max(MIN_SEGMENT_ROWS, math.ceil(n_rows / n_segments))
+        segment_rows = max(min_rows or MIN_SEGMENT_ROWS, math.ceil(n_rows / n_segments))
         if n_rows <= segment_rows:
             return cls(key_type, [])
 

@@ -76,3 +76,9 @@ def test_listed_keys_without_a_result_rank_last(spark):
     results = small_table(spark, [{"key": key, "x": x} for key, x in merits.items()], "key string, x double")
     ranked = rank_listed(results, "key", list("abcd"), F.col("x"), "rank")
     assert [tuple(row) for row in ranked.collect()] == [("d", 2.0, 1), ("b", 1.0, 2), ("c", 1.0, 3), ("a", None, 4)]
+
+
+def test_wide_rows_can_ask_for_shorter_segments(spark):
+    rows = spark.range(3000)
+    assert Segments.plan(rows, [], ["id"]).cuts == []
+    assert len(Segments.plan(rows, [], ["id"], min_rows=256).cuts) >= 8
