@@ -4,9 +4,11 @@ Every long token is tested for being uniformly random in its encoding. Tokens th
 are dismissed, and the rest are reported. How small a p-value dismisses a token is settled over the whole corpus by
 the Benjamini-Hochberg procedure, apart for each encoding and class of length, since the tests gain power with length
 and the share of words falls with it. So at most `false_dismissals` of the dismissed tokens are expected to be random:
-the bar is strict where most tokens are words, and lenient where most are keys.
+the bar is strict where most tokens are words, and lenient where most are keys. However many words there are, no
+p-value above `false_dismissals` dismisses a token, so that rate also sets the share of keys that words can hide.
+Each distinct token counts once, since its copies are no further evidence.
 
-The texts are scanned twice and never shuffled; only a histogram of p-values is.
+The texts are scanned twice and never shuffled; only the distinct long tokens and a histogram of their p-values are.
 """
 
 import json
@@ -28,7 +30,7 @@ RANDOM = "random"
 KINDS = (*(rule[0] for rule in RULES), RANDOM)
 
 MIN_TOKEN_LENGTH = 20
-FALSE_DISMISSALS = 0.1
+FALSE_DISMISSALS = 0.001
 PLACEHOLDER = "[SECRET]"
 
 # A p-value's level is -log2(p) in eighths, rounded down. Rounding so keeps it a valid p-value.
@@ -69,7 +71,7 @@ def dismissal_levels(
     There are at most 64 length classes for each of nine encodings, and 401 levels.
     """
     tokens = documents.select(F.explode(F.regexp_extract_all("text", F.lit(_tokens(min_length)), 0)).alias("token"))
-    histogram = tokens.select(F.inline(F.array(_test(F.col("token"))))).groupBy("stratum", "level").count()
+    histogram = tokens.distinct().select(F.inline(F.array(_test(F.col("token"))))).groupBy("stratum", "level").count()
     stratum = Window.partitionBy("stratum")
     rank, tested = F.sum("count").over(stratum.orderBy(F.desc("level"))), F.sum("count").over(stratum)
     p_value = F.pow(2, -F.col("level") / _LEVELS_PER_HALVING)
