@@ -23,7 +23,6 @@ from cardsieve.llm.words import Characters
 
 MAX_POSITIVES = 5_000
 MAX_UNLABELLED = 20_000
-MAX_TERMS = 1024
 STEM_LENGTH = 5
 
 # A term is a feature if it is so many times commoner among the positives, with at least this G statistic.
@@ -63,12 +62,11 @@ def fit_toxicity(
     prior: float,
     max_positives: int = MAX_POSITIVES,
     max_unlabelled: int = MAX_UNLABELLED,
-    max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
     """Learn from documents (doc_id, text), of which those `confirmed` (doc_id) are known to be toxic.
 
     `prior` is the share of all documents that is toxic. The fit uses at most `max_positives` confirmed documents and
-    `max_unlabelled` of all. Spark counts their terms and picks the `max_terms` most telling; only those counts are
+    `max_unlabelled` of all. Spark counts their terms and keeps every telling one; only the counts of those are
     collected. An id with several rows counts once, with the last of its texts in byte order. Without a confirmed
     document, or with a prior of 0, every text gets a score of 0.
     """
@@ -85,7 +83,7 @@ def fit_toxicity(
     if True not in sizes or not prior:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), -np.inf)
 
-    terms, evidence = _telling_terms(sample, sizes[True], sizes[False], prior, max_terms)
+    terms, evidence = _telling_terms(sample, sizes[True], sizes[False], prior)
     encode, columns = partial(_encode, terms=terms), "slots array<int>, values array<float>"
     encoded = add_columns(sample, ["text"], encode, columns, keep=["doc_id", "positive"])
     rows = encoded.toArrow().sort_by([("doc_id", "ascending"), ("positive", "ascending")])
@@ -120,9 +118,9 @@ def minimise_risk(
 
 
 def _telling_terms(
-    sample: DataFrame, n_positive: int, n_unlabelled: int, prior: float, max_terms: int
+    sample: DataFrame, n_positive: int, n_unlabelled: int, prior: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The terms that are most surely commoner among the positives, and their G statistics."""
+    """All terms that are surely commoner among the positives, the surest first, and their G statistics."""
     counted = map_chunks(sample, _count_terms, "term bigint, positives bigint, documents bigint")
     counts = counted.groupBy("term").agg(F.sum("positives").alias("positives"), F.sum("documents").alias("documents"))
     positives, unlabelled = F.col("positives"), F.col("documents") - F.col("positives")
@@ -139,8 +137,8 @@ def _telling_terms(
     least_lift = min(MIN_LIFT, max(prior, 1e-9) ** -0.5)
     enriched = positives / n_positive >= least_lift * unlabelled / n_unlabelled
     telling = counts.where(enriched & (evidence >= MIN_EVIDENCE)).select("term", evidence.alias("evidence"))
-    best = telling.orderBy(F.desc("evidence"), "term").limit(max_terms).toArrow()
-    return best["term"].to_numpy(), best["evidence"].to_numpy()
+    ranked = telling.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])
+    return ranked["term"].to_numpy(), ranked["evidence"].to_numpy()
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

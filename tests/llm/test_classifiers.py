@@ -60,6 +60,22 @@ def test_toxicity_is_learnt_without_clean_examples_and_found_at_the_end_of_a_lon
     assert {row.doc_id for row in toxicity.score(table(spark, rows)).collect() if row.score >= 0.5} == {3, 4}
 
 
+def test_the_rarer_insults_of_a_large_vocabulary_are_learnt(spark):
+    rng = random.Random(7)
+    tirades = [" ".join("".join(rng.choices("jqxyzaeiou", k=9)) for _ in range(10)) for _ in range(70)]
+    toxic, known = tirades[:60] * 12 + tirades[60:] * 10, words(rng, 50)
+    texts = [" ".join([*rng.choices(known, k=10), tirade]) for tirade in toxic + [""] * 4 * len(toxic)]
+    model = fit_toxicity(table(spark, enumerate(texts)), table(spark, enumerate(toxic)), prior=0.2)
+    found = model.score(table(spark, enumerate([*tirades, " ".join(known)]))).collect()
+    assert {row.doc_id for row in found if row.score >= 0.5} == set(range(len(tirades)))
+
+
+def test_toxicity_without_a_telling_term(spark):
+    documents = table(spark, enumerate(["all the same"] * 20))
+    model = fit_toxicity(documents, documents.where("doc_id < 2"), prior=0.1)
+    assert len(model.terms) == 0 and model.score(documents).first().score < 0.5
+
+
 def test_the_risk_on_clean_text_is_kept_from_going_negative():
     """Each positive has a feature of its own. Learning them all by heart would take that risk to -prior."""
     size, prior = 50, 0.3
