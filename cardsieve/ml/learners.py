@@ -70,9 +70,10 @@ class Fit:
 class Boosting:
     """Class-weighted gradient-boosted trees. They grow level by level, so `max_leaves` acts as a limit on depth.
 
-    With `stop_early`, boosting ends at the first round that lowers the validation loss by less than the share
-    `min_progress` times the learning rate. With a `patience` as well, it ends instead once validation average
-    precision has not risen for that many rounds, which costs those rounds and may cost a second fit.
+    With `stop_early`, boosting goes on until the validation loss rises, and keeps the trees up to its lowest point.
+    A `min_progress` ends it sooner, once the loss falls by less than that share times the learning rate. With a
+    `patience`, it ends instead once validation average precision has not risen for that many rounds, which costs
+    those rounds and may cost a second fit.
     """
 
     rounds: int = 600
@@ -84,7 +85,7 @@ class Boosting:
     row_share: float = 1.0
     feature_share: float = 1.0
     stop_early: bool = True
-    min_progress: float = 0.1
+    min_progress: float = 0.0
     patience: int | None = None
     seed: int = DEFAULT_SEED
 

@@ -124,6 +124,15 @@ def test_by_default_boosting_has_its_full_size_and_stops_by_itself(results):
     assert (classifier.getMaxIter(), classifier.getMaxDepth()) == (600, 8) and 12 < classifier.getNumTrees < 600
 
 
+@pytest.mark.parametrize("depth", [1, 2], ids=["the loss turns", "the loss falls slowly"])
+def test_by_default_boosting_goes_on_while_the_validation_loss_falls(dataset, depth):
+    learner = Boosting(rounds=14, learning_rate=0.3, max_depth=depth)
+    whole = train(Candidate("whole", replace(learner, stop_early=False)), dataset).classifier
+    losses = whole.evaluateEachIteration(dataset.matrix("validation").withColumn("weight", F.lit(1.0)))
+    improving = next((count for count in range(1, len(losses)) if losses[count] > losses[count - 1]), len(losses))
+    assert train(Candidate("stopped", learner), dataset).classifier.getNumTrees == improving
+
+
 def test_settings_reach_the_learner(results):
     forest = ModelStore(results[models.forest_model][1] / "models" / "forest").load().classifier
     assert forest.getMinInstancesPerNode() == 2
