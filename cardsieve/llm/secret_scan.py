@@ -40,16 +40,22 @@ _LENGTH_CLASSES_PER_DOUBLING = 2
 
 
 def find_secrets(
-    documents: DataFrame, false_dismissals: float = FALSE_DISMISSALS, min_length: int = MIN_TOKEN_LENGTH
+    documents: DataFrame,
+    false_dismissals: float = FALSE_DISMISSALS,
+    min_length: int = MIN_TOKEN_LENGTH,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """For each row its doc_id and secrets: (kind, start, end) by start, then kind, in code points, end exclusive.
 
     The kinds are those of `RULES`, whose spans may overlap, and 'random' for a token of at least `min_length`
     characters that passes for random and is not itself a rule's span. A null or empty text has none. Each row
     is judged whole and on its own, whatever its id or length; other columns are ignored, and no rows give none.
+
+    An assignment's span is its value, or with `whole_matches` all that the rule matched, from the name on.
     """
     texts = texts_of(documents)
-    return texts.select("doc_id", _secrets(F.col("text"), texts, false_dismissals, min_length).alias("secrets"))
+    secrets = _secrets(F.col("text"), texts, false_dismissals, min_length, whole_matches)
+    return texts.select("doc_id", secrets.alias("secrets"))
 
 
 def redact_secrets(
@@ -95,7 +101,9 @@ def _test(token: Column) -> Column:
     return let(infer_encoding(token), of)
 
 
-def _secrets(text: Column, corpus: DataFrame, false_dismissals: float, min_length: int) -> Column:
+def _secrets(
+    text: Column, corpus: DataFrame, false_dismissals: float, min_length: int, whole_matches: bool = False
+) -> Column:
     levels = dict(dismissal_levels(corpus, false_dismissals, min_length).collect())
     dismissed_from = F.from_json(F.lit(json.dumps(levels)), "map<string, bigint>")
 
@@ -111,11 +119,15 @@ def _secrets(text: Column, corpus: DataFrame, false_dismissals: float, min_lengt
     def named(span: Column) -> Column:
         return F.struct(F.lit(list(KINDS))[span["kind"]].alias("kind"), *(span[n].alias(n) for n in ("start", "end")))
 
-    by_rule = F.concat(*(_numbered(_by_rule(text, *rule[1:]), number) for number, rule in enumerate(RULES)))
+    by_kind = (_by_rule(text, *rule[1:], whole_matches) for rule in RULES)
+    by_rule = F.concat(*(_numbered(spans, number) for number, spans in enumerate(by_kind)))
     return F.transform(let(by_rule, with_random), named)
 
 
-def _by_rule(text: Column, pattern: str, group: int, least: int) -> Column:
+def _by_rule(text: Column, pattern: str, group: int, least: int, whole_matches: bool) -> Column:
+    if whole_matches and group:
+        found = matches(text, pattern)
+        return F.filter(found, lambda span: F.length(F.regexp_extract(span["token"], pattern, group)) >= least)
     return F.filter(matches(text, pattern, group), lambda span: span["end"] - span["start"] >= least)
 
 
