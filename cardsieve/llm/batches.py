@@ -1,23 +1,18 @@
 """Running array code on the executors, over Arrow chunks of bounded size."""
 
-import io
-import threading
-import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import partial
-from importlib import resources
-from importlib.resources.abc import Traversable
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cardsieve.llm.arrays import bounds_of, run_bounds
-from cardsieve.sources.scratch import lasting_folder
+from cardsieve.sources.package import supply_package
 
 CHUNK_BYTES = 1 << 20
 # For work that needs many arrays per character and gains nothing from seeing many texts at once.
@@ -25,16 +20,12 @@ SMALL_CHUNK_BYTES = 1 << 18
 
 Columns = Mapping[str, Any]
 
-_PACKAGE = __name__.partition(".")[0]
-_supplied_applications: set[str] = set()
-_supply_lock = threading.Lock()
-
 
 def map_stream(
     frame: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str | StructType
 ) -> DataFrame:
     """Turn each partition's batches into rows of `schema`. A column that `work` leaves out is null."""
-    _supply_package(frame.sparkSession)
+    supply_package(frame.sparkSession)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return frame.mapInArrow(partial(_as_batches, work=work, schema=to_arrow_schema(fields)), fields)
 
@@ -128,26 +119,3 @@ def _as_batches(batches: Iterator[pa.RecordBatch], work: Callable, schema: pa.Sc
 
 def _as_array(values: Any, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
-
-
-def _supply_package(spark: SparkSession) -> None:
-    """Send this library's code to the executors once, through the shared folder, so it need not be installed."""
-    with _supply_lock:
-        if spark.sparkContext.applicationId in _supplied_applications:
-            return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
-            for name, source in _sources(resources.files(_PACKAGE), _PACKAGE):
-                archive.writestr(name, source)
-        target = lasting_folder(spark) / f"{_PACKAGE}-tasks.zip"
-        target.write_bytes(content.getvalue())
-        spark.sparkContext.addPyFile(target.uri())
-        _supplied_applications.add(spark.sparkContext.applicationId)
-
-
-def _sources(folder: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{path}/{entry.name}", entry.read_bytes()
