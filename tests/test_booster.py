@@ -1,5 +1,6 @@
 """The booster against MLlib's own, on rows made up for the test."""
 
+import gc
 import os
 from urllib.parse import urlparse
 
@@ -83,3 +84,16 @@ def test_boosting_takes_fewer_jobs_than_levels_and_leaves_nothing_behind(spark,
         context.setLocalProperty("spark.jobGroup.id", None)
     assert 0 < len(context.statusTracker().getJobIdsForGroup("boosting")) < learner.rounds * learner.max_depth
     assert set(os.listdir(checkpoints)) <= before
+
+
+def test_passes_spare_their_workers_a_search_of_all_imports_for_garbage(spark, rows, monkeypatch):
+    passes, searches, tally = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), booster.tally
+
+    def observed(*arguments):
+        passes.add(1)
+        searches.add(int(len(gc.get_objects()) > gc.get_freeze_count()))
+        return tally(*arguments)
+
+    monkeypatch.setattr(booster, "tally", observed)
+    HistogramBooster(**SETTINGS | {"maxIter": 1}).fit(rows)
+    assert passes.value > 0 and searches.value == 0
