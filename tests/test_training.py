@@ -1,9 +1,12 @@
+from threading import Barrier
 from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
-from cardsieve.ml.training import evaluate
-from cardsieve.names import LABEL
+from cardsieve.ml import training
+from cardsieve.ml.training import BOOSTED, evaluate, train_each
+from cardsieve.names import LABEL, TRAIN
+from cardsieve.operators.resampling import ClassCounts
 
 
 def test_evaluating_scores_each_row_once(spark):
@@ -18,3 +21,24 @@ def test_evaluating_scores_each_row_once(spark):
     model = SimpleNamespace(score=lambda own: own.withColumn("probability", probability("id")), decision_threshold=0.5)
     metrics = evaluate(model, SimpleNamespace(matrix=lambda split: rows), "test")
     assert (metrics["tp"], metrics["fp"], calls.value) == (3, 2, 10)
+
+
+def test_a_large_fit_runs_alone_and_the_small_ones_together(spark, monkeypatch):
+    capacity = spark.sparkContext.defaultParallelism * BOOSTED.learner.rows_per_core
+    shares, all_small_started, running = [0.45, 2.0, 0.1, 0.2], Barrier(3, timeout=10), []
+
+    def train(candidate, dataset):
+        running.append(dataset.share)
+        if dataset.share < 1:
+            all_small_started.wait()
+        else:
+            assert running == [dataset.share]
+        running.remove(dataset.share)
+        return dataset.share
+
+    def dataset(share):
+        counts = {TRAIN: ClassCounts(1, int(share * capacity))}
+        return SimpleNamespace(encoded=spark.range(0), counts=counts, share=share)
+
+    monkeypatch.setattr(training, "train", train)
+    assert train_each([(BOOSTED, dataset(share)) for share in shares]) == shares
