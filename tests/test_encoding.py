@@ -141,3 +141,17 @@ def test_impossible_fits_are_refused(train):
 def test_schemes_without_targets_need_no_labels(train):
     unlabelled = train.drop("is_fraud")
     assert Preprocessor.fit(unlabelled).encode(unlabelled).dropna(subset=["merchant_slot"]).count() == train.count()
+
+
+@pytest.mark.parametrize("step", [1, 2], ids=["all slots", "every other slot"])
+def test_level_codes_are_looked_up_without_a_search(spark, step):
+    levels = {name: F.format_string("%03d", "id") if name == "merchant" else F.lit("x") for name in CATEGORICAL}
+    rows = spark.range(301).withColumns({"amt": F.col("id") * 1.0, "is_fraud": F.lit(0), **levels})
+    fitted = Preprocessor.fit(rows.where("id < 300"), numeric=["amt"])
+    slots = [slot for slot, name in enumerate(feature_names(fitted)) if name[-3:].isdigit()][::step]
+    matrix = fitted.keeping(slots).assemble(fitted.encode(rows)).select("merchant_slot", "packed_features")
+    runs, found = [slots[start : start + 127] for start in range(0, len(slots), 127)], dict(matrix.collect())
+    assert len(found) == 301 and None in found
+    for slot, codes in found.items():
+        assert list(codes) == [run.index(slot) + 1 if slot in run else 0 for run in runs]
+    assert "array_position" not in physical_plan(matrix)
