@@ -97,3 +97,8 @@ def test_passes_spare_their_workers_a_search_of_all_imports_for_garbage(spark, r
     monkeypatch.setattr(booster, "tally", observed)
     HistogramBooster(**SETTINGS | {"maxIter": 1}).fit(rows)
     assert passes.value > 0 and searches.value == 0
+
+
+def test_the_nodes_of_a_model_never_become_part_of_a_query_plan(spark, rows, monkeypatch):
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda *_: pytest.fail("the nodes were made a local table"))
+    assert HistogramBooster(**SETTINGS).fit(rows.coalesce(1)).getNumTrees == SETTINGS["maxIter"]
