@@ -16,6 +16,7 @@ from cardsieve.ml.learners import WATCHED, Boosting, TrainingRows
 from cardsieve.ml.trees import Grower
 from cardsieve.names import LABEL
 from cardsieve.operators.resampling import ClassCounts
+from cardsieve.sources.scratch import cached
 
 # With leaves this large no two splits are equally good, so there is only one right tree.
 SETTINGS = {"labelCol": LABEL, "weightCol": "weight", "maxIter": 4, "maxDepth": 4, "minInstancesPerNode": 40, "seed": 1}
@@ -102,3 +103,16 @@ def test_passes_spare_their_workers_a_search_of_all_imports_for_garbage(spark, r
 def test_the_nodes_of_a_model_never_become_part_of_a_query_plan(spark, rows, monkeypatch):
     monkeypatch.setattr(type(spark), "createDataFrame", lambda *_: pytest.fail("the nodes were made a local table"))
     assert HistogramBooster(**SETTINGS).fit(rows.coalesce(1)).getNumTrees == SETTINGS["maxIter"]
+
+
+def test_the_cached_matrix_is_released_before_the_first_round(rows, monkeypatch):
+    held, boost = [], Grower.boost
+    with cached(rows.drop("weight")) as matrix:
+
+        def observed(grower, blocks):
+            held.append(matrix.storageLevel.useMemory)
+            return boost(grower, blocks)
+
+        monkeypatch.setattr(Grower, "boost", observed)
+        Boosting(rounds=2, max_depth=2).fit(TrainingRows(matrix, ClassCounts.of(matrix), 1.0), rows)
+    assert held == [False]
