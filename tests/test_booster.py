@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -116,3 +117,11 @@ def test_the_cached_matrix_is_released_before_the_first_round(rows, monkeypatch)
         monkeypatch.setattr(Grower, "boost", observed)
         Boosting(rounds=2, max_depth=2).fit(TrainingRows(matrix, ClassCounts.of(matrix), 1.0), rows)
     assert held == [False]
+
+
+def test_the_passes_of_a_round_share_one_rdd(spark, rows, monkeypatch):
+    collected, collect = [], RDD.collect
+    monkeypatch.setattr(RDD, "collect", lambda rdd: collected.append(rdd.id()) or collect(rdd))
+    HistogramBooster(**SETTINGS).fit(rows)
+    assert len(collected) > len(set(collected)) == SETTINGS["maxIter"]
+    assert spark.sparkContext.getLocalProperty(booster._REQUEST) is None
