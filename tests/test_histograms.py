@@ -8,6 +8,7 @@ import pytest
 
 from cardsieve.ml.bundles import bundle_features
 from cardsieve.ml.histograms import LOSS_UNIT, Block, Layout, Part, Split, add_up, tally
+from cardsieve.ml.indexing import pick
 
 N_ROWS = 40_003
 WIDTHS = (128, 128, 2, 24, 7, 101, 101, 101, 101, 50, 1)
@@ -72,3 +73,10 @@ def test_joining_partitions_changes_neither_draws_nor_sums(table):
         return sums.tolist(), loss
 
     assert summed([parts[::-1]]) == summed([[part] for part in parts])
+
+
+@pytest.mark.parametrize("kind", [np.uint8, np.uint16, np.intp])
+@pytest.mark.parametrize("positions", [[], [255, 0, 128, 0]])
+def test_picking_is_plain_indexing_for_codes_of_any_width(table, kind, positions):
+    for values in (table, table[0, :256]):
+        assert np.array_equal(pick(values, np.array(positions, kind)), values[..., positions])
