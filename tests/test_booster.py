@@ -2,6 +2,8 @@
 
 import gc
 import os
+import socket
+from contextlib import suppress
 from urllib.parse import urlparse
 
 import numpy as np
@@ -125,3 +127,17 @@ def test_the_passes_of_a_round_share_one_rdd(spark, rows, monkeypatch):
     HistogramBooster(**SETTINGS).fit(rows)
     assert len(collected) > len(set(collected)) == SETTINGS["maxIter"]
     assert spark.sparkContext.getLocalProperty(booster._REQUEST) is None
+
+
+def test_passes_send_their_histograms_without_waiting_for_acknowledgements(spark, rows, monkeypatch):
+    prompt, delayed, tally = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), booster.tally
+
+    def observed(*arguments):
+        for descriptor in map(int, os.listdir("/dev/fd")):
+            with suppress(OSError), socket.fromfd(descriptor, socket.AF_INET, socket.SOCK_STREAM) as connection:
+                (prompt if connection.getsockopt(socket.IPPROTO_TCP, socket.TCP_NODELAY) else delayed).add(1)
+        return tally(*arguments)
+
+    monkeypatch.setattr(booster, "tally", observed)
+    HistogramBooster(**SETTINGS | {"maxIter": 2}).fit(rows)
+    assert prompt.value > 0 and delayed.value == 0
