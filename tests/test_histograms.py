@@ -6,6 +6,7 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from cardsieve.ml import histograms
 from cardsieve.ml.bundles import bundle_features
 from cardsieve.ml.histograms import LOSS_UNIT, Block, Layout, Part, Split, add_up, tally
 from cardsieve.ml.indexing import pick
@@ -80,3 +81,19 @@ def test_joining_partitions_changes_neither_draws_nor_sums(table):
 def test_picking_is_plain_indexing_for_codes_of_any_width(table, kind, positions):
     for values in (table, table[0, :256]):
         assert np.array_equal(pick(values, np.array(positions, kind)), values[..., positions])
+
+
+@pytest.mark.parametrize("row_share", [1.0, 0.7])
+@pytest.mark.parametrize("watched_share", [0.0, 0.9, 1.0])
+def test_a_pass_routes_no_watched_row_and_counts_every_drawn_one(table, monkeypatch, watched_share, row_share):
+    layout, watched = replace(LAYOUT, row_share=row_share), np.random.default_rng(1).random(N_ROWS) < watched_share
+    block = Block.of([Part(3, np.vstack([table[:-1], watched]))], layout)
+    routed, is_among = set(), histograms._is_among
+    monkeypatch.setattr(histograms, "_is_among", lambda codes, left: routed.add(len(codes)) or is_among(codes, left))
+
+    drawn = ~watched & (layout.lots(0, 0, 3).random(N_ROWS) < row_share)
+    expected = np.concatenate([np.bincount(bins[drawn], minlength=width) for bins, width in zip(table, WIDTHS)])
+    for nodes in ([histograms.ROOT], LEAVES):
+        sums, _ = add_up([block.tally(layout, SPLITS, nodes)], len(nodes) * sum(WIDTHS))
+        assert np.array_equal(sums[:2].reshape(-1, sum(WIDTHS)).sum(axis=0), expected)
+    assert routed == {np.count_nonzero(~watched)}
