@@ -10,6 +10,7 @@ from cardsieve.ml import histograms
 from cardsieve.ml.bundles import bundle_features
 from cardsieve.ml.histograms import LOSS_UNIT, Block, Layout, Part, Split, add_up, tally
 from cardsieve.ml.indexing import pick
+from cardsieve.ml.trees import Grower
 
 N_ROWS = 40_003
 WIDTHS = (128, 128, 2, 24, 7, 101, 101, 101, 101, 50, 1)
@@ -97,3 +98,22 @@ def test_a_pass_routes_no_watched_row_and_counts_every_drawn_one(table, monkeypa
         sums, _ = add_up([block.tally(layout, SPLITS, nodes)], len(nodes) * sum(WIDTHS))
         assert np.array_equal(sums[:2].reshape(-1, sum(WIDTHS)).sum(axis=0), expected)
     assert routed == {np.count_nonzero(~watched)}
+
+
+@pytest.mark.parametrize("n_offered", [3, len(WIDTHS)])
+def test_only_the_offered_features_are_weighed_and_the_best_split_wins(table, monkeypatch, n_offered):
+    layout, starts = replace(LAYOUT, nominal=()), np.cumsum((0, *WIDTHS))
+    grower, weighed, gains = Grower(layout, 1, 0.1, 5, 1, 0.0, n_offered, 0, 0.0), [], Grower._gains
+    sums, _ = add_up([Block.of([Part(0, table)], layout).tally(layout, SPLITS, LEAVES)], len(LEAVES) * starts[-1])
+    sums, expected, n_cells = sums.reshape(3, len(LEAVES), -1), {}, 0
+    for at, leaf in enumerate(LEAVES):
+        for feature in np.flatnonzero(layout.lots(1, 0, leaf).permutation(len(WIDTHS)) < n_offered):
+            own = sums[:, at, starts[feature] : starts[feature + 1]]
+            found = gains(grower, own.cumsum(axis=1), own.sum(axis=1, keepdims=True) - own.cumsum(axis=1))
+            n_cells += np.count_nonzero(own[0] + own[1])
+            if found.max() > expected.get(leaf, [0])[0]:
+                expected[leaf] = found.max(), Split(feature, found.argmax())
+
+    monkeypatch.setattr(Grower, "_gains", lambda self, *sides: weighed.append(sides[0].shape[1]) or gains(self, *sides))
+    assert {node: (choice.gain, choice.split) for node, choice in grower._choose(sums, LEAVES, 0)} == expected
+    assert sum(weighed) == n_cells
