@@ -5,6 +5,7 @@ import os
 import socket
 from contextlib import suppress
 from urllib.parse import urlparse
+from weakref import ref
 
 import numpy as np
 import pytest
@@ -141,3 +142,22 @@ def test_passes_send_their_histograms_without_waiting_for_acknowledgements(spark
     monkeypatch.setattr(booster, "tally", observed)
     HistogramBooster(**SETTINGS | {"maxIter": 2}).fit(rows)
     assert prompt.value > 0 and delayed.value == 0
+
+
+def test_the_nodes_of_all_trees_are_never_python_records_at_once(rows, monkeypatch):
+    class Record(dict):
+        """Unlike a plain dict, this can be referred to weakly."""
+
+    roots, alive, saved = [], [], booster._saved
+
+    def observed(tree, borders, *below_the_root):
+        nodes = saved(tree, borders, *below_the_root)
+        if not below_the_root:
+            nodes[0] = Record(nodes[0])
+            roots.append(ref(nodes[0]))
+            alive.append(sum(root() is not None for root in roots))
+        return nodes
+
+    monkeypatch.setattr(booster, "_saved", observed)
+    HistogramBooster(**SETTINGS).fit(rows.coalesce(1))
+    assert max(alive) <= 2 < len(alive)
