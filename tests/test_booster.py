@@ -4,12 +4,14 @@ import gc
 import os
 import socket
 from contextlib import suppress
+from types import SimpleNamespace
 from urllib.parse import urlparse
 from weakref import ref
 
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
@@ -17,10 +19,11 @@ from pyspark.sql import functions as F
 from cardsieve.ml import booster
 from cardsieve.ml.booster import HistogramBooster
 from cardsieve.ml.learners import WATCHED, Boosting, TrainingRows
+from cardsieve.ml.model import FraudModel
 from cardsieve.ml.trees import Grower
 from cardsieve.names import LABEL
 from cardsieve.operators.resampling import ClassCounts
-from cardsieve.sources.scratch import cached
+from cardsieve.sources.scratch import cached, working_space
 
 # With leaves this large no two splits are equally good, so there is only one right tree.
 SETTINGS = {"labelCol": LABEL, "weightCol": "weight", "maxIter": 4, "maxDepth": 4, "minInstancesPerNode": 40, "seed": 1}
@@ -161,3 +164,20 @@ def test_the_nodes_of_all_trees_are_never_python_records_at_once(rows, monkeypat
     monkeypatch.setattr(booster, "_saved", observed)
     HistogramBooster(**SETTINGS).fit(rows.coalesce(1))
     assert max(alive) <= 2 < len(alive)
+
+
+def test_saving_encodes_a_model_anew_only_if_it_was_changed(spark, rows, folder, monkeypatch):
+    with working_space(spark):
+        classifier = HistogramBooster(**SETTINGS).fit(rows.coalesce(1))
+    encoded, save = [], PipelineModel.save
+    monkeypatch.setattr(PipelineModel, "save", lambda pipeline, path: encoded.append(path) or save(pipeline, path))
+
+    def saved_copy(name):
+        FraudModel(name, classifier, SimpleNamespace(save=lambda _: None), None, {}).save(folder / name)
+        return PipelineModel.load((folder / name / "classifier").path).stages[0]
+
+    assert scores(saved_copy("fitted"), rows) == scores(classifier, rows) and not encoded
+    with pytest.raises(FileExistsError):
+        saved_copy("fitted")
+    classifier.setThresholds([0.9, 0.1])
+    assert saved_copy("changed").getThresholds() == [0.9, 0.1]
