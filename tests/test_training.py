@@ -42,3 +42,17 @@ def test_a_large_fit_runs_alone_and_the_small_ones_together(spark, monkeypatch):
 
     monkeypatch.setattr(training, "train", train)
     assert train_each([(BOOSTED, dataset(share)) for share in shares]) == shares
+
+
+def test_the_largest_fits_start_first_and_the_models_keep_their_order(spark, monkeypatch):
+    sizes, started = [100, 200, 300, 100, 200, 300], []
+
+    def train(candidate, dataset):
+        started.append(dataset.counts[TRAIN].rows)
+        return started[-1]
+
+    monkeypatch.setattr(training, "train", train)
+    monkeypatch.setattr(training, "MAX_CONCURRENT_JOBS", 1)
+    datasets = [SimpleNamespace(encoded=spark.range(0), counts={TRAIN: ClassCounts(0, size)}) for size in sizes]
+    assert train_each([(BOOSTED, dataset) for dataset in datasets]) == sizes
+    assert started == sorted(sizes, reverse=True)
