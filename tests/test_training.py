@@ -4,9 +4,12 @@ from types import SimpleNamespace
 from pyspark.sql import functions as F
 
 from cardsieve.ml import training
+from cardsieve.ml.learners import Budget
+from cardsieve.ml.model import FraudModel, ModelStore
 from cardsieve.ml.training import BOOSTED, evaluate, train_each
 from cardsieve.names import LABEL, TRAIN
 from cardsieve.operators.resampling import ClassCounts
+from cardsieve.plans import tuning
 
 
 def test_evaluating_scores_each_row_once(spark):
@@ -56,3 +59,21 @@ def test_the_largest_fits_start_first_and_the_models_keep_their_order(spark, mon
     datasets = [SimpleNamespace(encoded=spark.range(0), counts={TRAIN: ClassCounts(0, size)}) for size in sizes]
     assert train_each([(BOOSTED, dataset) for dataset in datasets]) == sizes
     assert started == sorted(sizes, reverse=True)
+
+
+def test_the_final_selection_scores_each_test_row_once_per_candidate(spark, odd_dir, folder, monkeypatch):
+    calls, score = spark.sparkContext.accumulator(0), FraudModel.score
+
+    @F.udf("double")
+    def counted(probability, split):
+        calls.add(int(split == "test"))
+        return probability
+
+    def observed(model, matrix, name="probability"):
+        return score(model, matrix, name).withColumn(name, counted(name, "split"))
+
+    monkeypatch.setattr(FraudModel, "score", observed)
+    rows = tuning.select_final_model(spark, odd_dir, folder.path, budget=Budget(2, 2)).where("split = 'test'").collect()
+    test = ModelStore(folder / "served_model").metadata()["test"]
+    assert calls.value == 2 * len(rows) > 0
+    assert (test["n_rows"], test["n_fraud"]) == (len(rows), sum(row[LABEL] for row in rows))
