@@ -1,6 +1,7 @@
 """Scoring with the history model, for requests and for the live feed."""
 
 from datetime import timedelta
+from threading import Event
 
 import pyarrow.parquet as pq
 import pytest
@@ -79,3 +80,17 @@ def test_a_rerun_of_the_request_stream_scores_the_new_requests(spark, odd_dir, t
 def test_the_feed_is_not_scored_without_a_saved_model(spark, odd_dir, tmp_path):
     with pytest.raises(FileNotFoundError, match="no saved model"):
         live.stream_score_feed(spark, odd_dir, model_dir=str(tmp_path))
+
+
+def test_history_is_looked_up_while_the_model_is_awaited_and_nothing_is_written(spark, odd_dir, folder, monkeypatch):
+    begun, look_up, served = Event(), serving.add_history_as_of, serving.served_history_model
+
+    def awaited(*arguments):
+        assert begun.wait(10)
+        return served(*arguments)
+
+    monkeypatch.setattr(serving, "add_history_as_of", lambda *arguments: begun.set() or look_up(*arguments))
+    monkeypatch.setattr(serving, "served_history_model", awaited)
+    with pytest.raises(FileNotFoundError, match="no saved model"):
+        serving.score_requests_with_history(spark, odd_dir, folder.path, model_dir=(folder / "absent").path)
+    assert folder.entries() == []
