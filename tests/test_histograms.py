@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from cardsieve.ml import histograms
-from cardsieve.ml.bundles import bundle_features
+from cardsieve.ml.bundles import Bundle, bundle_features
 from cardsieve.ml.histograms import LOSS_UNIT, Block, Layout, Part, Split, add_up, tally
 from cardsieve.ml.indexing import pick
 from cardsieve.ml.trees import Grower
@@ -117,3 +117,10 @@ def test_only_the_offered_features_are_weighed_and_the_best_split_wins(table, mo
     monkeypatch.setattr(Grower, "_gains", lambda self, *sides: weighed.append(sides[0].shape[1]) or gains(self, *sides))
     assert {node: (choice.gain, choice.split) for node, choice in grower._choose(sums, LEAVES, 0)} == expected
     assert sum(weighed) == n_cells
+
+
+def test_unrelated_features_are_each_encoded_only_once(monkeypatch):
+    columns, encoded, extended = np.random.default_rng(0).integers(128, size=(8, N_ROWS)), [], Bundle.extended
+    monkeypatch.setattr(Bundle, "extended", lambda own, at, *more: encoded.append(at) or extended(own, at, *more))
+    assert len(bundle_features(columns.astype(np.uint8), [128] * 8)) == 8
+    assert encoded == list(range(8))
